@@ -120,7 +120,8 @@ def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int,
         pending = [t for t in state if cuts[t[0]][t[1]] is None]
         if not pending:
             break
-        small = [t for t in pending if state[t][3] <= collect_limit]
+        # an interval no larger than a sample is read whole
+        small = [t for t in pending if state[t][3] <= max(collect_limit, sample_size)]
         if small:
             cond = F.lit(False)
             for t in small:
@@ -147,7 +148,9 @@ def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int,
                           if _inside(key, lo, hi))
             s = len(keys)
             r = (positions[i] - below) / inside * s
-            d = widen * (3.0 * math.sqrt(max(s, 1)) + 2.0)
+            # about two standard deviations of the sampled rank, at most a quarter of the
+            # sample, so every verified round at least halves the interval
+            d = widen * min(2.0 * math.sqrt(max(s, 1)) + 1.0, max(s / 4.0, 1.0))
             lo_i, hi_i = math.floor(r - d), math.ceil(r + d)
             new_lo = keys[lo_i] if 0 <= lo_i < s else lo
             new_hi = keys[hi_i] if 0 <= hi_i < s else hi
