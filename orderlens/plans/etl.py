@@ -19,7 +19,7 @@ from orderlens.operators.quality import (check_duplicates, check_missing, check_
                                          orphan_count, validation_report)
 from orderlens.sources import schemas
 from orderlens.sources.store import merge_by_key, overwrite_table, row_counts
-from orderlens.sources.tables import read_raw_with_schema, read_shop_tables
+from orderlens.sources.tables import read_raw_with_schema, read_shop_tables, table_path
 
 CLEAN_NAMES = {"customers": schemas.CUSTOMERS, "orders": schemas.ORDERS,
                "order_items": schemas.ORDER_ITEMS, "products": schemas.PRODUCTS}
@@ -82,16 +82,17 @@ def sql_over_views(spark: SparkSession, raw_dir: str, sql: str = STATE_MONTH_REV
 def drop_repeated_rows(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Write each raw table without exact repeats; report ``table_name, rows_in, rows_out``.
 
+    Tables are written as ``<out_dir>/<table>.parquet``, so the output is itself a table folder.
     Rows differing in any value (case, blanks) stay distinct; nulls equal nulls.
     Running it on its own output changes nothing.
     """
     raw = read_shop_tables(spark, raw_dir)
     for name, df in raw.items():
-        overwrite_table(df.distinct(), os.path.join(out_dir, name))
+        overwrite_table(df.distinct(), table_path(out_dir, name))
     parts = []
     for name, df in raw.items():
         rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
-        rows_out = spark.read.parquet(os.path.join(out_dir, name)).agg(F.count(F.lit(1)).alias("rows_out"))
+        rows_out = spark.read.parquet(table_path(out_dir, name)).agg(F.count(F.lit(1)).alias("rows_out"))
         parts.append(rows_in.crossJoin(rows_out).select(F.lit(name).alias("table_name"), "rows_in", "rows_out"))
     out = parts[0]
     for p in parts[1:]:
