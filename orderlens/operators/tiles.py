@@ -18,7 +18,7 @@ keys at the cut positions are needed. They are found by exact selection:
    aggregation pass for all cuts of all orderings). A failed verification only
    costs another round; the answer never depends on the sample.
 3. Once an interval is small, bring its keys (at most ``collect_limit`` per
-   cut) to the driver, sort them and read off the key at the cut.
+   cut) to the driver as Arrow, sort them and read off the key at the cut.
 
 The final tiles are a narrow projection: a few comparisons per row, no window,
 no join back. Keys are made total by the id column, which must be unique.
@@ -29,6 +29,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +67,6 @@ def _key_columns(order: TileOrder, id_col: str) -> list[Column]:
     return [flag, value, F.col(id_col)]
 
 
-def _key_tuple(order: TileOrder, id_col: str, row) -> tuple:
-    """The same key as ``_key_columns``, computed on a collected row."""
-    v = row[order.column]
-    if order.descending:
-        return (0, 0, row[id_col]) if v is None else (1, -v, row[id_col])
-    return (1, 0, row[id_col]) if v is None else (0, v, row[id_col])
-
-
 def _cmp(cols: list[Column], vals: tuple, strict_op) -> Column:
     """Lexicographic comparison of a key with a constant key."""
     expr = strict_op(cols[-1], F.lit(vals[-1]))
@@ -102,8 +96,62 @@ def _inside(key: tuple, lo, hi) -> bool:
     return (lo is None or key >= lo) and (hi is None or key <= hi)
 
 
+class _SortedKeys:
+    """Collected rows of one ordering, sorted by Arrow; keys are built only where looked at."""
+
+    def __init__(self, table: pa.Table, order: TileOrder, id_col: str):
+        direction = "descending" if order.descending else "ascending"
+        idx = pc.sort_indices(table, sort_keys=[(order.column, direction), (id_col, "ascending")],
+                              null_placement="at_start" if order.descending else "at_end")
+        self.values = table.column(order.column).take(idx).to_pylist()
+        self.ids = table.column(id_col).take(idx).to_pylist()
+        self.descending = order.descending
+        self.n = len(self.ids)
+
+    def key(self, i: int) -> tuple:
+        v, ident = self.values[i], self.ids[i]
+        if self.descending:
+            return (0, 0, ident) if v is None else (1, -v, ident)
+        return (1, 0, ident) if v is None else (0, v, ident)
+
+    def first_at_least(self, lo) -> int:
+        """Index of the first key >= ``lo`` (binary search)."""
+        if lo is None:
+            return 0
+        a, b = 0, self.n
+        while a < b:
+            m = (a + b) // 2
+            if self.key(m) < lo:
+                a = m + 1
+            else:
+                b = m
+        return a
+
+    def in_interval(self, lo, hi) -> tuple[int, int]:
+        """Index range ``[start, end)`` of keys within ``[lo, hi]``."""
+        start = self.first_at_least(lo)
+        end = start
+        if hi is None:
+            end = self.n
+        else:
+            a, b = start, self.n
+            while a < b:
+                m = (a + b) // 2
+                if self.key(m) <= hi:
+                    a = m + 1
+                else:
+                    b = m
+            end = a
+        return start, end
+
+
+def _collect_sorted(df: DataFrame, cols: list[str], orders: list[TileOrder], id_col: str) -> dict[str, _SortedKeys]:
+    table = df.select(*cols).toArrow()
+    return {o.name: _SortedKeys(table, o, id_col) for o in orders}
+
+
 def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int, n: int,
-                  sample_size: int = 20_000, collect_limit: int = 50_000,
+                  sample_size: int = 20_000, collect_limit: int = 100_000,
                   seed: int = 17, max_rounds: int = 64) -> dict[str, list[tuple]]:
     """Exact keys at the ``NTILE(k)`` cut positions of every ordering, by distributed selection."""
     positions = cut_positions(n, k)
@@ -111,10 +159,9 @@ def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int,
     if not positions:
         return {o.name: [] for o in orders}
     key_cols = {o.name: _key_columns(o, id_col) for o in orders}
-    value_cols = [id_col] + [o.column for o in orders]
+    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
     # per target: [lo, hi, rows below lo, rows in [lo, hi], widening factor]
     state = {(o.name, i): [None, None, 0, n, 1.0] for o in orders for i in range(len(positions))}
-    by_name = {o.name: o for o in orders}
 
     for _ in range(max_rounds):
         pending = [t for t in state if cuts[t[0]][t[1]] is None]
@@ -126,12 +173,13 @@ def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int,
             cond = F.lit(False)
             for t in small:
                 cond = cond | _in_interval(key_cols[t[0]], state[t][0], state[t][1])
-            rows = base.where(cond).select(*value_cols).collect()
+            if all(state[t][0] is None and state[t][1] is None for t in small):
+                cond = F.lit(True)
+            got = _collect_sorted(base.where(cond), value_cols, orders, id_col)
             for name, i in small:
-                lo, hi, below = state[(name, i)][:3]
-                keys = sorted(key for key in (_key_tuple(by_name[name], id_col, r) for r in rows)
-                              if _inside(key, lo, hi))
-                cuts[name][i] = keys[positions[i] - below - 1]
+                lo, _, below = state[(name, i)][:3]
+                keys = got[name]
+                cuts[name][i] = keys.key(keys.first_at_least(lo) + positions[i] - below - 1)
             continue
         # Narrow every large interval around its cut with a sample, then verify exactly.
         cond = F.lit(False)
@@ -140,20 +188,20 @@ def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int,
             frac = min(1.0, sample_size / inside)
             cond = cond | (_in_interval(key_cols[t[0]], lo, hi) & (F.rand(seed) < frac))
         seed += 1
-        sample = base.where(cond).select(*value_cols).collect()
+        sample = _collect_sorted(base.where(cond), value_cols, orders, id_col)
         proposals = {}
         for name, i in pending:
             lo, hi, below, inside, widen = state[(name, i)]
-            keys = sorted(key for key in (_key_tuple(by_name[name], id_col, r) for r in sample)
-                          if _inside(key, lo, hi))
-            s = len(keys)
+            keys = sample[name]
+            start, end = keys.in_interval(lo, hi)
+            s = end - start
             r = (positions[i] - below) / inside * s
             # about two standard deviations of the sampled rank, at most a quarter of the
             # sample, so every verified round at least halves the interval
             d = widen * min(2.0 * math.sqrt(max(s, 1)) + 1.0, max(s / 4.0, 1.0))
             lo_i, hi_i = math.floor(r - d), math.ceil(r + d)
-            new_lo = keys[lo_i] if 0 <= lo_i < s else lo
-            new_hi = keys[hi_i] if 0 <= hi_i < s else hi
+            new_lo = keys.key(start + lo_i) if 0 <= lo_i < s else lo
+            new_hi = keys.key(start + hi_i) if 0 <= hi_i < s else hi
             proposals[(name, i)] = (new_lo, new_hi)
         aggs = []
         for j, (t, (new_lo, new_hi)) in enumerate(proposals.items()):
@@ -184,14 +232,27 @@ def tile_column(order: TileOrder, id_col: str, cut_keys: list[tuple]) -> Column:
 
 
 def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4,
-                sample_size: int = 20_000, collect_limit: int = 50_000, seed: int = 17,
+                sample_size: int = 20_000, collect_limit: int = 100_000, seed: int = 17,
                 materialized: bool = False) -> DataFrame:
     """Add one exact ``NTILE(k)`` column per ordering, computed without a global window.
 
-    ``df`` must have one row per ``id_col`` value. It is materialized once
-    (unless ``materialized``) because selection reads it several times.
+    ``df`` must have one row per ``id_col`` value and be deterministic. It is
+    materialized once because selection reads it several times, unless
+    ``materialized`` says it is already stored or cheap to recompute.
+    A population of at most ``collect_limit`` rows is settled by one bounded
+    read of its keys; larger ones go through distributed selection.
     """
     base = df if materialized else materialize(df)
-    n = base.count()
-    cuts = find_cut_keys(base, id_col, orders, k, n, sample_size, collect_limit, seed)
+    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
+    head = base.select(*value_cols).limit(collect_limit + 1).toArrow()
+    if head.num_rows <= collect_limit:
+        n = head.num_rows
+        positions = cut_positions(n, k)
+        cuts = {}
+        for o in orders:
+            keys = _SortedKeys(head, o, id_col)
+            cuts[o.name] = [keys.key(p - 1) for p in positions]
+    else:
+        n = base.count()
+        cuts = find_cut_keys(base, id_col, orders, k, n, sample_size, collect_limit, seed)
     return base.withColumns({o.name: tile_column(o, id_col, cuts[o.name]) for o in orders})

@@ -38,13 +38,17 @@ def monthly_activity(shop: Shop) -> DataFrame:
 
 
 def segments_as_of_activity(activity: DataFrame, as_of: dt.date) -> DataFrame:
-    """Segments as of a month start, from the per-(person, month) activity table."""
+    """Segments as of a month start, from the stored per-(person, month) activity table.
+
+    The metrics are a deterministic re-aggregation of stored rows, so scoring
+    reads them again instead of storing them per date.
+    """
     metrics = (activity.where(F.col("month") < F.lit(as_of)).groupBy(PERSON)
                .agg(F.max("_last").alias("_last"), F.sum("_orders").alias("frequency"), F.sum("_value").alias("monetary"))
                .select(PERSON,
                        F.datediff(F.lit(as_of), F.to_date("_last")).cast("int").alias("recency_days"),
                        F.col("frequency").cast("bigint"), F.col("monetary").cast(MONEY)))
-    scored = add_scores(metrics)
+    scored = add_scores(metrics, materialized=True)
     return scored.select(*SEGMENT_COLUMNS[:-1], segment_label().alias("rfm_segment"))
 
 
