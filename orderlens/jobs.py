@@ -126,6 +126,10 @@ def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.monthly_revenue(_shop(spark, base_dir))
 
 
+def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.daily_revenue(_shop(spark, base_dir))
+
+
 def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.category_monthly_revenue(_shop(spark, base_dir, with_products=True))
 

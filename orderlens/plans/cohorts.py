@@ -21,13 +21,24 @@ from orderlens.plans.shop import Shop
 PERSON = "customer_unique_id"
 
 
-def person_months(shop: Shop) -> DataFrame:
-    """``customer_unique_id, month, cohort_month, cohort_index``: distinct active months per person."""
-    pm = shop.activity().select(PERSON, "month").distinct()
+def person_months_of(activity: DataFrame) -> DataFrame:
+    """Distinct (person, month) pairs of an activity table with each person's cohort and month index."""
+    pm = activity.select(PERSON, "month").distinct()
     first = F.min("month").over(Window.partitionBy(PERSON))
     return pm.withColumn("cohort_month", first).withColumn("cohort_index", month_index("month", "cohort_month"))
 
 
+def active_counts_of(activity: DataFrame) -> DataFrame:
+    """``cohort_month, cohort_index, active_customers`` from an activity table (person, month)."""
+    return person_months_of(activity).groupBy("cohort_month", "cohort_index").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+
+
+def person_months(shop: Shop) -> DataFrame:
+    """``customer_unique_id, month, cohort_month, cohort_index``: distinct active months per person."""
+    return person_months_of(shop.activity())
+
+
 def customer_cohort(shop: Shop) -> DataFrame:
     """``customer_unique_id, cohort_month``: the month of each person's first order."""
     return shop.activity().groupBy(PERSON).agg(F.min("month").alias("cohort_month"))
@@ -40,8 +51,7 @@ def cohort_size(shop: Shop) -> DataFrame:
 
 def cohort_active_counts(shop: Shop) -> DataFrame:
     """``cohort_month, cohort_index, active_customers``: persons of a cohort active at each month index."""
-    return person_months(shop).groupBy("cohort_month", "cohort_index").agg(
-        F.count(F.lit(1)).alias("active_customers"))
+    return active_counts_of(shop.activity())
 
 
 def cohort_retention(shop: Shop) -> DataFrame:

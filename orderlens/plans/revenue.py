@@ -145,3 +145,17 @@ MULTI_STATE_PERSONS_SQL = """
 SELECT customer_unique_id, CAST(count(DISTINCT customer_state) AS BIGINT) AS state_count,
        CAST(count(*) AS BIGINT) AS customer_rows
 FROM shop_customers GROUP BY customer_unique_id HAVING count(DISTINCT customer_state) >= 2"""
+
+
+def daily_revenue(shop: Shop) -> DataFrame:
+    """Per purchase date: distinct delivered orders with lines and their revenue."""
+    lines = shop.delivered_orders().where(F.col("ts").isNotNull()).join(shop.valued_lines(), "order_id")
+    return lines.groupBy(F.to_date("ts").alias("purchase_date")).agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("line_value").cast(MONEY).alias("revenue"))
+
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(o.ts AS DATE) AS purchase_date, CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders,
+       CAST(sum({sq.value('i')}) AS DECIMAL(18,2)) AS revenue
+FROM {_O} o JOIN order_items i ON o.order_id = i.order_id
+WHERE o.order_status = 'delivered' AND o.ts IS NOT NULL GROUP BY 1"""
