@@ -27,12 +27,14 @@ no join back. Keys are made total by the id column, which must be unique.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import materialize
 
@@ -67,11 +69,12 @@ def _key_columns(order: TileOrder, id_col: str) -> list[Column]:
     return [flag, value, F.col(id_col)]
 
 
-def _cmp(cols: list[Column], vals: tuple, strict_op) -> Column:
-    """Lexicographic comparison of a key with a constant key."""
-    expr = strict_op(cols[-1], F.lit(vals[-1]))
+def _cmp(cols: list[Column], vals, strict_op) -> Column:
+    """Lexicographic comparison of a key with a constant key (values or columns)."""
+    vals = [v if isinstance(v, Column) else F.lit(v) for v in vals]
+    expr = strict_op(cols[-1], vals[-1])
     for c, v in zip(reversed(cols[:-1]), reversed(vals[:-1])):
-        expr = strict_op(c, F.lit(v)) | ((c == F.lit(v)) & expr)
+        expr = strict_op(c, v) | ((c == v) & expr)
     return expr
 
 
@@ -101,15 +104,16 @@ class _SortedKeys:
 
     def __init__(self, table: pa.Table, order: TileOrder, id_col: str):
         direction = "descending" if order.descending else "ascending"
-        idx = pc.sort_indices(table, sort_keys=[(order.column, direction), (id_col, "ascending")],
-                              null_placement="at_start" if order.descending else "at_end")
-        self.values = table.column(order.column).take(idx).to_pylist()
-        self.ids = table.column(id_col).take(idx).to_pylist()
+        self.idx = pc.sort_indices(table, sort_keys=[(order.column, direction), (id_col, "ascending")],
+                                   null_placement="at_start" if order.descending else "at_end")
+        self.values = table.column(order.column)
+        self.ids = table.column(id_col)
         self.descending = order.descending
-        self.n = len(self.ids)
+        self.n = len(self.idx)
 
     def key(self, i: int) -> tuple:
-        v, ident = self.values[i], self.ids[i]
+        row = self.idx[i].as_py()
+        v, ident = self.values[row].as_py(), self.ids[row].as_py()
         if self.descending:
             return (0, 0, ident) if v is None else (1, -v, ident)
         return (1, 0, ident) if v is None else (0, v, ident)
@@ -256,3 +260,76 @@ def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4,
         n = base.count()
         cuts = find_cut_keys(base, id_col, orders, k, n, sample_size, collect_limit, seed)
     return base.withColumns({o.name: tile_column(o, id_col, cuts[o.name]) for o in orders})
+
+
+def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int = 4,
+                         sample_size: int = 20_000, collect_limit: int = 100_000, seed: int = 17,
+                         materialized: bool = False, read_limit: int = 1_000_000) -> DataFrame:
+    """``exact_tiles`` computed separately within each value of ``group_col``.
+
+    The number of groups must be small (it is a parameter, such as a list of
+    dates). Group sizes come from one aggregate; groups of at most
+    ``collect_limit`` rows are read in batches of at most ``read_limit`` keys,
+    and a larger group goes through distributed selection of its own. The cut keys of every group form a small table
+    (one row per group) that is broadcast and compared column-wise, so the
+    tiles are still a projection without a window.
+    """
+    base = df if materialized else materialize(df)
+    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
+    sizes = {r[0]: r[1] for r in base.groupBy(group_col).count().collect()}
+    cuts: dict = {}
+    batch: list = []
+    batch_rows = 0
+
+    def settle(groups):
+        if not groups:
+            return
+        table = base.where(F.col(group_col).isin(groups)).select(group_col, *value_cols).toArrow()
+        for g in groups:
+            part = table.filter(pc.equal(table.column(group_col), pa.scalar(g, table.schema.field(group_col).type)))
+            positions = cut_positions(part.num_rows, k)
+            cuts[g] = {o.name: [_SortedKeys(part, o, id_col).key(p - 1) for p in positions] for o in orders}
+
+    for g, n in sorted(sizes.items()):
+        if n > collect_limit:
+            cuts[g] = find_cut_keys(base.where(F.col(group_col) == g), id_col, orders, k, n,
+                                    sample_size, collect_limit, seed)
+            continue
+        if batch_rows + n > read_limit:
+            settle(batch)
+            batch, batch_rows = [], 0
+        batch.append(g)
+        batch_rows += n
+    settle(batch)
+
+    width = k - 1
+    fields = [T.StructField(group_col, base.schema[group_col].dataType)]
+    for o in orders:
+        vtype = base.schema[o.column].dataType
+        for j in range(width):
+            fields += [T.StructField(f"_c_{o.name}_{j}_f", T.IntegerType()),
+                       T.StructField(f"_c_{o.name}_{j}_v", vtype),
+                       T.StructField(f"_c_{o.name}_{j}_i", base.schema[id_col].dataType)]
+    rows = []
+    for g, per in cuts.items():
+        row = [g]
+        for o in orders:
+            as_decimal = isinstance(base.schema[o.column].dataType, T.DecimalType)
+            keys = per[o.name] + [None] * (width - len(per[o.name]))
+            for key in keys:
+                if key is None:
+                    row += [None, None, None]
+                else:
+                    row += [key[0], Decimal(key[1]) if as_decimal else key[1], key[2]]
+        rows.append(tuple(row))
+    cut_table = base.sparkSession.createDataFrame(rows, T.StructType(fields))
+    joined = base.join(F.broadcast(cut_table), group_col)
+    tiles = {}
+    for o in orders:
+        cols = _key_columns(o, id_col)
+        expr = F.lit(1)
+        for j in range(width):
+            bound = [F.col(f"_c_{o.name}_{j}_f"), F.col(f"_c_{o.name}_{j}_v"), F.col(f"_c_{o.name}_{j}_i")]
+            expr = expr + F.when(bound[0].isNotNull() & _gt(cols, bound), 1).otherwise(0)
+        tiles[o.name] = expr.cast("int")
+    return joined.withColumns(tiles).select(*base.columns, *[o.name for o in orders])

@@ -1,19 +1,20 @@
 """Segments as they stood in the past: monthly snapshots and migration between two dates.
 
 Snapshots share one materialized table of per-(person, month) delivered
-activity; each as-of date only filters and re-aggregates it (no new pass over
-orders and lines), then scores with exact distributed tiles.
+activity; running totals per person turn it into metrics for every date in one
+pass, and exact tiles are computed within each date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, month_start
-from orderlens.plans.rfm import PERSON, SEGMENT_COLUMNS, add_scores, rfm_segmentation, segment_label
+from orderlens.operators.tiles import exact_tiles_by_group
+from orderlens.plans.rfm import PERSON, rfm_segmentation, score_orders, segment_label
 from orderlens.plans.shop import Shop
 from orderlens.session import materialize
 
@@ -37,19 +38,31 @@ def monthly_activity(shop: Shop) -> DataFrame:
         F.max("ts").alias("_last"), F.count_distinct("order_id").alias("_orders"), F.sum("_value").alias("_value"))
 
 
-def segments_as_of_activity(activity: DataFrame, as_of: dt.date) -> DataFrame:
-    """Segments as of a month start, from the stored per-(person, month) activity table.
+def metrics_as_of_each(activity: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Buyer metrics as of every month start from ``first`` to ``last``, in one pass.
 
-    The metrics are a deterministic re-aggregation of stored rows, so scoring
-    reads them again instead of storing them per date.
+    Running totals over each person's active months (a window over at most one
+    row per month of that person) give their state after each month; that row
+    is then repeated only for the dates it is current for (after its month, up
+    to the person's next active month). The output has one row per (date,
+    person with an earlier order), which is the result's own size.
     """
-    metrics = (activity.where(F.col("month") < F.lit(as_of)).groupBy(PERSON)
-               .agg(F.max("_last").alias("_last"), F.sum("_orders").alias("frequency"), F.sum("_value").alias("monetary"))
-               .select(PERSON,
-                       F.datediff(F.lit(as_of), F.to_date("_last")).cast("int").alias("recency_days"),
-                       F.col("frequency").cast("bigint"), F.col("monetary").cast(MONEY)))
-    scored = add_scores(metrics, materialized=True)
-    return scored.select(*SEGMENT_COLUMNS[:-1], segment_label().alias("rfm_segment"))
+    w = Window.partitionBy(PERSON).orderBy("month")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = activity.select(
+        PERSON, "month",
+        F.max("_last").over(running).alias("_last"),
+        F.sum("_orders").over(running).alias("frequency"),
+        F.sum("_value").over(running).alias("monetary"),
+        F.lead("month").over(w).alias("_next"))
+    start = F.greatest(F.add_months("month", 1), F.lit(first))
+    stop = F.least(F.coalesce("_next", F.lit(last)), F.lit(last))
+    dated = states.where(start <= stop).withColumn(
+        "as_of", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))))
+    return dated.select(
+        "as_of", PERSON,
+        F.datediff("as_of", F.to_date("_last")).cast("int").alias("recency_days"),
+        F.col("frequency").cast("bigint"), F.col("monetary").cast(MONEY))
 
 
 def monthly_segment_snapshots(shop: Shop, first: dt.date = dt.date(2021, 2, 1),
@@ -57,19 +70,15 @@ def monthly_segment_snapshots(shop: Shop, first: dt.date = dt.date(2021, 2, 1),
     """Segment sizes and spend as they stood at the start of every month from ``first`` to ``last``.
 
     Only orders purchased before each date take part; recency is measured from
-    that date. Equal to running ``rfm_segmentation(as_of=...)`` per date.
+    that date. Equal to running ``rfm_segmentation(as_of=...)`` per date, but
+    computed as one plan: metrics for all dates at once, then exact tiles
+    within each date.
     """
-    activity = materialize(monthly_activity(shop))
-    parts = []
-    for as_of in month_starts(first, last):
-        seg = segments_as_of_activity(activity, as_of)
-        parts.append(seg.groupBy("rfm_segment").agg(
-            F.count(F.lit(1)).alias("persons"), F.sum("monetary").cast(MONEY).alias("monetary"))
-            .select(F.lit(as_of).alias("as_of"), "rfm_segment", "persons", "monetary"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    metrics = metrics_as_of_each(materialize(monthly_activity(shop)), first, last)
+    scored = exact_tiles_by_group(metrics, "as_of", PERSON, score_orders())
+    seg = scored.withColumn("rfm_segment", segment_label())
+    return seg.groupBy("as_of", "rfm_segment").agg(
+        F.count(F.lit(1)).alias("persons"), F.sum("monetary").cast(MONEY).alias("monetary"))
 
 
 def segment_migration(shop: Shop, as_of: dt.date = dt.date(2023, 1, 1)) -> DataFrame:

@@ -6,7 +6,6 @@ import pytest
 
 from conftest import data_dir
 from orderlens import jobs
-from orderlens.plans.shop import Shop
 from orderlens.sources import schemas
 from orderlens.streaming import ingest, state
 from util import rows_of
@@ -56,8 +55,6 @@ def test_running_state_matches_batch_with_lines_arriving_before_orders(spark, sc
     state.run_available(spark, src[schemas.ORDERS], src[schemas.ORDER_ITEMS], src[schemas.CUSTOMERS], st)
     orders, customers = state.current_orders(spark, st), state.current_customers(spark, st)
     base = data_dir("odd")
-    shop = Shop.load(spark, base, with_products=False)
     assert rows_of(state.daily_revenue(orders)) == rows_of(jobs.daily_revenue(spark, base))
     assert rows_of(state.rfm_metrics(orders, customers)) == rows_of(jobs.rfm_metrics(spark, base))
     assert rows_of(state.cohort_active_counts(orders, customers)) == rows_of(jobs.cohort_active_counts(spark, base))
-    assert shop is not None

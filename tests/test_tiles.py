@@ -65,3 +65,22 @@ def test_tiles_need_no_global_window(spark):
     plan = exact_tiles(df, "id", ORDERS, k=4)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("collect_limit,read_limit", [(100_000, 1_000_000), (40, 60)])
+def test_grouped_tiles_match_ntile_per_group(spark, collect_limit, read_limit):
+    from orderlens.operators.tiles import exact_tiles_by_group
+    parts = [make(spark, n, seed=n).withColumn("g", F.lit(g)) for g, n in [(1, 3), (2, 57), (3, 120), (4, 1)]]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    got = exact_tiles_by_group(df, "g", "id", ORDERS, k=4, sample_size=25, collect_limit=collect_limit,
+                               read_limit=read_limit)
+    cols = {}
+    for o in ORDERS:
+        m = F.col(o.column)
+        order = m.desc_nulls_first() if o.descending else m.asc_nulls_last()
+        cols[o.name] = F.ntile(4).over(Window.partitionBy("g").orderBy(order, F.col("id").asc()))
+    want = df.withColumns(cols)
+    pick = ["g", "id", "t_int", "t_dec", "t_desc"]
+    assert sorted(got.select(*pick).collect()) == sorted(want.select(*pick).collect())
