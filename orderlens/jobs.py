@@ -229,6 +229,34 @@ def welcome_series_display(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.welcome_series_display(_welcome(spark, base_dir, "fraction"))
 
 
+# --- feed and models -------------------------------------------------------
+
+def late_order_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderlens.plans.feed import late_order_detection as detect
+    return detect(_shop(spark, base_dir).orders)
+
+
+def rfm_kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    from orderlens.plans.models import rfm_kmeans_clusters as clusters
+    return clusters(rfm.rfm_metrics(_shop(spark, base_dir)), k=k)
+
+
+def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeat-purchase probability of every buyer, with the model's held-out AUC as a column."""
+    from pyspark.sql import functions as F
+    from orderlens.plans.models import repeat_purchase_model as model
+    scores, auc = model(_shop(spark, base_dir))
+    return scores.withColumn("held_out_auc", F.lit(float(auc)))
+
+
+def clv_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast 12-month spend of every buyer, with the model's held-out mean absolute error as a column."""
+    from pyspark.sql import functions as F
+    from orderlens.plans.models import clv_forecast as forecast
+    scores, mae = forecast(_shop(spark, base_dir))
+    return scores.withColumn("held_out_mae", F.lit(float(mae)))
+
+
 # --- history ----------------------------------------------------------------
 
 def monthly_segment_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
