@@ -203,3 +203,9 @@ SELECT a.month,
   CAST(count(DISTINCT CASE WHEN coh.cohort_month < a.month THEN a.customer_unique_id END) AS BIGINT) AS returning_customers,
   CAST(count(DISTINCT a.order_id) AS BIGINT) AS orders
 FROM act a JOIN coh ON a.customer_unique_id = coh.customer_unique_id GROUP BY a.month"""
+
+COHORT_MATRIX_SQL = f"""WITH r AS ({COHORT_RETENTION_SQL})
+SELECT strftime(cohort_month, '%Y-%m') AS cohort, max(total_customers) AS new_customers,
+""" + ",\n".join(
+    f"  coalesce(max(retention_rate) FILTER (WHERE cohort_index = {m}), CAST(0 AS DECIMAL(5,2))) AS \"Month {m}\""
+    for m in range(1, 13)) + "\nFROM r GROUP BY cohort_month"

@@ -17,6 +17,7 @@ from orderlens.operators.cleaning import (clean_customers, clean_order_items, cl
                                           translate_categories)
 from orderlens.operators.quality import (check_duplicates, check_missing, check_sanity, check_types,
                                          orphan_count, validation_report)
+from orderlens.plans import sql_fragments as sq
 from orderlens.sources import schemas
 from orderlens.sources.store import merge_by_key, overwrite_table, row_counts
 from orderlens.sources.tables import read_raw_with_schema, read_shop_tables, table_path
@@ -214,3 +215,59 @@ UNION ALL
 SELECT 'products.product_category_name', CAST(count(*) AS BIGINT) FROM products p
   WHERE p.product_category_name IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM product_category t WHERE t.product_category_name = p.product_category_name)"""
+
+CLEAN_CUSTOMERS_SQL = """SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+FROM shop_customers"""
+
+CLEAN_ORDERS_SQL = f"""SELECT order_id, customer_id, order_status,
+  {sq.ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+  {sq.ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+  {sq.ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+  {sq.ts('order_estimated_delivery_date')} AS order_estimated_delivery_date
+FROM shop_orders"""
+
+CLEAN_ORDER_ITEMS_SQL = f"""SELECT order_id, order_item_id, product_id, seller_id,
+  {sq.ts('shipping_limit_date')} AS shipping_limit_date,
+  CAST(price AS DECIMAL(18,2)) AS price, CAST(freight_value AS DECIMAL(18,2)) AS freight_value
+FROM order_items"""
+
+_PRODUCT_MEASURES = ("product_photos_qty, product_weight_g, product_length_cm, product_height_cm, product_width_cm")
+
+CLEAN_PRODUCTS_SQL = f"""SELECT p.product_id, coalesce(t.product_category_name_english, 'unknown') AS product_category_name,
+  p.product_name_lenght AS product_name_length, p.product_description_lenght AS product_description_length,
+  {_PRODUCT_MEASURES}
+FROM products p LEFT JOIN product_category t ON p.product_category_name = t.product_category_name"""
+
+TRANSLATE_CATEGORIES_SQL = f"""SELECT p.product_id, t.product_category_name_english AS product_category_name,
+  p.product_name_lenght, p.product_description_lenght, {_PRODUCT_MEASURES}
+FROM products p LEFT JOIN product_category t ON p.product_category_name = t.product_category_name"""
+
+ORDERS_UPSERT_SQL = f"SELECT DISTINCT * FROM ({CLEAN_ORDERS_SQL})"
+
+_RAW = ("shop_customers", "shop_orders", "order_items", "products", "product_category")
+
+CHECK_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(sum(_n) AS BIGINT) AS duplicate_rows FROM "
+    f"(SELECT *, count(*) AS _n FROM {t} GROUP BY ALL HAVING count(*) > 1) HAVING sum(_n) > 0" for t in _RAW)
+
+DROP_REPEATED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM {t}) AS rows_in, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {t})) AS rows_out" for t in _RAW)
+
+ETL_CLEAN_LOAD_SQL = """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM shop_customers
+UNION ALL SELECT 'orders', CAST(count(*) AS BIGINT) FROM shop_orders
+UNION ALL SELECT 'order_items', CAST(count(*) AS BIGINT) FROM order_items
+UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM products"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT 'shop_orders' AS table_name,
+  CAST(count(*) FILTER (WHERE {sq.ts('order_purchase_timestamp')} IS NOT NULL AND order_status IS NOT NULL) AS BIGINT) AS kept_rows,
+  CAST(count(*) FILTER (WHERE {sq.ts('order_purchase_timestamp')} IS NULL OR order_status IS NULL) AS BIGINT) AS quarantined_rows
+FROM shop_orders
+UNION ALL
+SELECT 'order_items',
+  CAST(count(*) FILTER (WHERE price >= 0 AND freight_value >= 0 AND {sq.ts('shipping_limit_date')} IS NOT NULL) AS BIGINT),
+  CAST(count(*) FILTER (WHERE price IS NULL OR price < 0 OR freight_value IS NULL OR freight_value < 0
+                        OR {sq.ts('shipping_limit_date')} IS NULL) AS BIGINT)
+FROM order_items"""

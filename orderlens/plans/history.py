@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, month_start
+from orderlens.plans import sql_fragments as sq
 from orderlens.operators.tiles import exact_tiles_by_group
 from orderlens.plans.rfm import PERSON, rfm_segmentation, score_orders, segment_label
 from orderlens.plans.shop import Shop
@@ -89,3 +90,24 @@ def segment_migration(shop: Shop, as_of: dt.date = dt.date(2023, 1, 1)) -> DataF
     return moved.groupBy(F.coalesce("_from", F.lit("new")).alias("from_segment"),
                          F.coalesce("_to", F.lit("gone")).alias("to_segment")).agg(
         F.count(F.lit(1)).alias("persons"))
+
+
+MONTHLY_SEGMENT_SNAPSHOTS_SQL = f"""
+WITH dates AS (SELECT CAST(d AS DATE) AS as_of
+               FROM range(DATE '2021-02-01', DATE '2023-07-02', INTERVAL 1 MONTH) t(d)),
+o AS (SELECT order_id, customer_id, order_status, {sq.ts('order_purchase_timestamp')} AS ts FROM shop_orders),
+m AS (
+  SELECT d.as_of, c.customer_unique_id,
+         CAST(date_diff('day', max(CAST(o.ts AS DATE)), d.as_of) AS INTEGER) AS recency_days,
+         count(DISTINCT o.order_id) AS frequency, CAST(sum({sq.value('i')}) AS DECIMAL(18,2)) AS monetary
+  FROM dates d JOIN o ON o.ts < CAST(d.as_of AS TIMESTAMP)
+  JOIN order_items i ON o.order_id = i.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' GROUP BY 1, 2),
+s AS (SELECT *,
+  ntile(4) OVER (PARTITION BY as_of ORDER BY recency_days ASC NULLS LAST, customer_unique_id) AS r,
+  ntile(4) OVER (PARTITION BY as_of ORDER BY frequency ASC NULLS LAST, customer_unique_id) AS f
+  FROM m)
+SELECT as_of, CASE WHEN r >= 3 AND f >= 3 THEN 'Champions' WHEN r >= 3 THEN 'Potential Loyalists'
+                   WHEN f >= 3 THEN 'At Risk' WHEN r = 2 THEN 'Needs Attention' ELSE 'Hibernating' END AS rfm_segment,
+       CAST(count(*) AS BIGINT) AS persons, CAST(sum(monetary) AS DECIMAL(18,2)) AS monetary
+FROM s GROUP BY 1, 2"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import MONEY, exact_percent, rounded_cents_ratio
 from orderlens.operators.ranking import top_k_per_group, with_shares
 from orderlens.plans import sql_fragments as sq
-from orderlens.plans.rfm import PERSON, RFM_SEGMENTATION_SQL
+from orderlens.plans.cohorts import CUSTOMER_COHORT_SQL
+from orderlens.plans.rfm import PERSON, RFM_SEGMENTATION_AS_OF_2023_SQL, RFM_SEGMENTATION_SQL
 from orderlens.plans.shop import Shop
 
 SEGMENT = "rfm_segment"
@@ -223,3 +224,14 @@ SELECT rfm_segment, CAST(orders AS BIGINT) AS orders, CAST(lines AS BIGINT) AS l
        CAST(lines AS DOUBLE) / orders AS avg_lines_per_order
 FROM g
 """
+
+SEGMENT_BY_COHORT_SQL = f"""
+WITH {_SEG}, coh AS ({CUSTOMER_COHORT_SQL})
+SELECT coh.cohort_month, s.rfm_segment, CAST(count(*) AS BIGINT) AS persons
+FROM segments s JOIN coh ON s.customer_unique_id = coh.customer_unique_id GROUP BY 1, 2"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH b AS ({RFM_SEGMENTATION_AS_OF_2023_SQL}), a AS ({RFM_SEGMENTATION_SQL})
+SELECT coalesce(b.rfm_segment, 'new') AS from_segment, coalesce(a.rfm_segment, 'gone') AS to_segment,
+       CAST(count(*) AS BIGINT) AS persons
+FROM b FULL OUTER JOIN a ON b.customer_unique_id = a.customer_unique_id GROUP BY 1, 2"""

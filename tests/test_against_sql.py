@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir, duck_over
 from orderlens import jobs
-from orderlens.plans import cohorts, etl, revenue, rfm, scenarios, segments
+from orderlens.plans import cohorts, etl, history, revenue, rfm, scenarios, segments
 from orderlens.plans import shop as shop_plans
 from util import rows_of, rows_of_sql
 
@@ -45,9 +45,37 @@ CASES = [
     (jobs.welcome_series_value_percent, scenarios.WELCOME_SERIES_VALUE_PERCENT_SQL),
     (jobs.check_sanity, etl.CHECK_SANITY_SQL),
     (jobs.referential_integrity_report, etl.REFERENTIAL_INTEGRITY_REPORT_SQL),
+    (jobs.daily_revenue, revenue.DAILY_REVENUE_SQL),
+    (jobs.clean_customers, etl.CLEAN_CUSTOMERS_SQL),
+    (jobs.clean_orders, etl.CLEAN_ORDERS_SQL),
+    (jobs.clean_order_items, etl.CLEAN_ORDER_ITEMS_SQL),
+    (jobs.clean_products, etl.CLEAN_PRODUCTS_SQL),
+    (jobs.translate_categories, etl.TRANSLATE_CATEGORIES_SQL),
+    (jobs.check_duplicates, etl.CHECK_DUPLICATES_SQL),
+    (jobs.quarantine_bad_rows, etl.QUARANTINE_BAD_ROWS_SQL),
+    (jobs.segment_by_cohort, segments.SEGMENT_BY_COHORT_SQL),
+    (jobs.segment_migration, segments.SEGMENT_MIGRATION_SQL),
+    (jobs.monthly_segment_snapshots, history.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
+    (jobs.cohort_matrix, cohorts.COHORT_MATRIX_SQL),
 ]
 
 
+STORING = [
+    (jobs.etl_clean_load, etl.ETL_CLEAN_LOAD_SQL),
+    (jobs.drop_repeated_rows, etl.DROP_REPEATED_ROWS_SQL),
+    (jobs.orders_upsert, etl.ORDERS_UPSERT_SQL),
+    (jobs.segments_upsert, rfm.RFM_SEGMENTATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STORING, ids=[c[0].__name__ for c in STORING])
+def test_storing_jobs_equal_reference_sql(spark, scratch, job, sql):
+    import os
+    path = data_dir("odd")
+    got = rows_of(job(spark, path, os.path.join(scratch, "out")))
+    assert got == rows_of_sql(duck_over(path), sql)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_equals_reference_sql(spark, folder, job, sql):
