@@ -46,9 +46,11 @@ def segment_lines(shop: Shop, segments: DataFrame) -> DataFrame:
     """Delivered order lines of segmented buyers with their segment.
 
     Lines reach the buyer through their order's customer row; every stored copy
-    of an order, line or customer row counts.
+    of an order, line or customer row counts. Orders get their segment at order
+    level first, so line rows are shuffled only by ``order_id``.
     """
-    return shop.order_lines(delivered_only=True).join(segments.select(PERSON, SEGMENT), PERSON)
+    segment_orders = shop.order_customers(delivered_only=True).join(segments.select(PERSON, SEGMENT), PERSON)
+    return shop.order_lines(orders=segment_orders)
 
 
 def segment_category_kpis(shop: Shop, segments: DataFrame) -> DataFrame:

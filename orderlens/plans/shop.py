@@ -68,11 +68,20 @@ class Shop:
         """``product_id, product_category_name``: English category per product row, ``unknown`` if none."""
         return product_categories(self.products, self.categories)
 
-    def order_lines(self, delivered_only: bool = False) -> DataFrame:
-        """One row per matched (order row, line row, customer row); orders without either give none."""
+    def order_customers(self, delivered_only: bool = False) -> DataFrame:
+        """Order rows joined to their customer rows: who placed each order, at order level."""
         orders = self.delivered_orders() if delivered_only else self.parsed_orders()
-        return (orders.join(self.valued_lines(), "order_id")
-                .join(self.customer_keys(), "customer_id"))
+        return orders.join(self.customer_keys(), "customer_id")
+
+    def order_lines(self, delivered_only: bool = False, orders: DataFrame | None = None) -> DataFrame:
+        """One row per matched (order row, line row, customer row); orders without either give none.
+
+        Orders are resolved to their customer rows first, at order level, so
+        the line rows (the largest table) are shuffled once, by ``order_id``.
+        ``orders`` may pass an already resolved (and possibly extended) order table.
+        """
+        resolved = orders if orders is not None else self.order_customers(delivered_only)
+        return resolved.join(self.valued_lines(), "order_id")
 
     def analysis_date(self) -> DataFrame:
         """One row ``analysis_date``: the day after the latest valid purchase over all orders."""
