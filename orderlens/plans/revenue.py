@@ -31,8 +31,7 @@ def monthly_revenue(shop: Shop) -> DataFrame:
 
 def delivered_category_lines(shop: Shop) -> DataFrame:
     """Delivered lines (no customer join) with their English product category."""
-    return (shop.delivered_orders().join(shop.valued_lines(), "order_id")
-            .join(shop.product_category(), "product_id"))
+    return shop.with_category(shop.delivered_orders().join(shop.valued_lines(), "order_id"))
 
 
 def category_monthly_revenue(shop: Shop) -> DataFrame:
@@ -65,7 +64,7 @@ def category_pair_counts(shop: Shop) -> DataFrame:
 
 def category_share_by_state(shop: Shop, k: int = 5) -> DataFrame:
     """The ``k`` categories with the most delivered revenue per state, with their share of the state."""
-    lines = shop.order_lines(delivered_only=True).join(shop.product_category(), "product_id")
+    lines = shop.with_category(shop.order_lines(delivered_only=True))
     per = lines.groupBy(F.col("customer_state").alias("state"), "product_category_name").agg(
         F.sum("line_value").cast(MONEY).alias("revenue"))
     shared = with_shares(per, ["state"], {"pct_of_state_revenue": "revenue"})

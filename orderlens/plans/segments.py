@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, exact_percent, rounded_cents_ratio
 from orderlens.operators.ranking import top_k_per_group, with_shares
+from orderlens.operators.skew import join_splitting_hot_keys
 from orderlens.plans import sql_fragments as sq
 from orderlens.plans.cohorts import CUSTOMER_COHORT_SQL
 from orderlens.plans.rfm import PERSON, RFM_SEGMENTATION_AS_OF_2023_SQL, RFM_SEGMENTATION_SQL
@@ -49,13 +50,14 @@ def segment_lines(shop: Shop, segments: DataFrame) -> DataFrame:
     of an order, line or customer row counts. Orders get their segment at order
     level first, so line rows are shuffled only by ``order_id``.
     """
-    segment_orders = shop.order_customers(delivered_only=True).join(segments.select(PERSON, SEGMENT), PERSON)
+    segment_orders = join_splitting_hot_keys(shop.order_customers(delivered_only=True),
+                                             segments.select(PERSON, SEGMENT), PERSON)
     return shop.order_lines(orders=segment_orders)
 
 
 def segment_category_kpis(shop: Shop, segments: DataFrame) -> DataFrame:
     """Distinct delivered orders and revenue per (segment, English product category)."""
-    lines = segment_lines(shop, segments).join(shop.product_category(), "product_id")
+    lines = shop.with_category(segment_lines(shop, segments))
     return lines.groupBy(SEGMENT, "product_category_name").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("line_value").cast(MONEY).alias("total_revenue"))
@@ -83,8 +85,8 @@ def segment_state_kpis(shop: Shop, segments: DataFrame) -> DataFrame:
     counts in every state their rows name (the established report semantics;
     ``segment_state_kpis_by_order`` credits each order to its own state instead).
     """
-    rows = segments.select(PERSON, SEGMENT, "monetary").join(
-        shop.customers.select(PERSON, F.col("customer_state").alias("state")), PERSON)
+    rows = join_splitting_hot_keys(shop.customers.select(PERSON, F.col("customer_state").alias("state")),
+                                   segments.select(PERSON, SEGMENT, "monetary"), PERSON)
     return rows.groupBy(SEGMENT, "state").agg(
         F.count_distinct(PERSON).alias("total_customers"),
         F.sum("monetary").cast(MONEY).alias("total_revenue"))

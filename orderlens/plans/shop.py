@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import line_value, month_start, parse_timestamp
 from orderlens.operators.cleaning import product_categories
+from orderlens.operators.skew import join_splitting_hot_keys
 from orderlens.sources import schemas
 from orderlens.sources.tables import read_table
 
@@ -68,6 +69,14 @@ class Shop:
         """``product_id, product_category_name``: English category per product row, ``unknown`` if none."""
         return product_categories(self.products, self.categories)
 
+    def with_category(self, lines: DataFrame) -> DataFrame:
+        """Lines joined to their product's English category (inner, every product row copy counts).
+
+        The join splits off hot products (a single product can hold a tenth of
+        all lines): their lines are joined by broadcast, the rest by a shuffle.
+        """
+        return join_splitting_hot_keys(lines, self.product_category(), "product_id")
+
     def order_customers(self, delivered_only: bool = False) -> DataFrame:
         """Order rows joined to their customer rows: who placed each order, at order level."""
         orders = self.delivered_orders() if delivered_only else self.parsed_orders()
