@@ -8,14 +8,14 @@ Parquet scans prune columns and push the status filter down.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import line_value, month_start, parse_timestamp
 from orderlens.operators.cleaning import product_categories
-from orderlens.operators.skew import join_splitting_hot_keys
+from orderlens.operators.skew import hot_keys, join_splitting_hot_keys
 from orderlens.sources import schemas
 from orderlens.sources.tables import read_table
 
@@ -31,6 +31,8 @@ class Shop:
     items: DataFrame
     products: DataFrame | None = None
     categories: DataFrame | None = None
+    _hot_products: list | None = field(default=None, repr=False)
+    _hot_persons: list | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, fmt: str = "parquet", with_products: bool = True) -> "Shop":
@@ -69,13 +71,25 @@ class Shop:
         """``product_id, product_category_name``: English category per product row, ``unknown`` if none."""
         return product_categories(self.products, self.categories)
 
+    def hot_products(self) -> list:
+        """Products holding a large share of order lines, sampled once from the lines table."""
+        if self._hot_products is None:
+            self._hot_products = hot_keys(self.items, "product_id")
+        return self._hot_products
+
+    def hot_persons(self) -> list:
+        """Persons owning a large share of customer rows (one row per order), sampled once."""
+        if self._hot_persons is None:
+            self._hot_persons = hot_keys(self.customers, "customer_unique_id")
+        return self._hot_persons
+
     def with_category(self, lines: DataFrame) -> DataFrame:
         """Lines joined to their product's English category (inner, every product row copy counts).
 
         The join splits off hot products (a single product can hold a tenth of
         all lines): their lines are joined by broadcast, the rest by a shuffle.
         """
-        return join_splitting_hot_keys(lines, self.product_category(), "product_id")
+        return join_splitting_hot_keys(lines, self.product_category(), "product_id", keys=self.hot_products())
 
     def order_customers(self, delivered_only: bool = False) -> DataFrame:
         """Order rows joined to their customer rows: who placed each order, at order level."""
