@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.plans import cohorts, etl, history, revenue, rfm, scenarios, segments
-from orderlens.plans.shop import Shop, order_lines as _order_lines
-from orderlens.sources import schemas
-from orderlens.sources.store import work_dir
-from orderlens.sources.tables import load_table_set as _load_table_set
-from orderlens.sources.tables import table_path, table_set_summary
+from orderlens.operators import cleaning
+from orderlens.plans import cohorts, etl, feed, history, models, reports, revenue, rfm, scenarios, segments
+from orderlens.plans.shop import Shop
+from orderlens.plans.shop import order_lines as _order_lines
+from orderlens.sources import schemas, tables
+from orderlens.sources.store import merge_by_key, work_dir
 
 
 def _shop(spark: SparkSession, base_dir: str, with_products: bool = False) -> Shop:
@@ -116,8 +117,8 @@ def segment_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign segments once, store the four segment reports, return the stored segment value rows."""
-    from orderlens.plans.reports import segment_report_run as run
-    return run(spark, _shop(spark, base_dir, with_products=True), out_dir or work_dir(spark, "segment_report"))
+    return reports.segment_report_run(spark, _shop(spark, base_dir, with_products=True),
+                                      out_dir or work_dir(spark, "segment_report"))
 
 
 # --- categories, states and revenue -----------------------------------------
@@ -232,28 +233,22 @@ def welcome_series_display(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- feed and models -------------------------------------------------------
 
 def late_order_detection(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.plans.feed import late_order_detection as detect
-    return detect(_shop(spark, base_dir).orders)
+    return feed.late_order_detection(_shop(spark, base_dir).orders)
 
 
 def rfm_kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    from orderlens.plans.models import rfm_kmeans_clusters as clusters
-    return clusters(rfm.rfm_metrics(_shop(spark, base_dir)), k=k)
+    return models.rfm_kmeans_clusters(rfm.rfm_metrics(_shop(spark, base_dir)), k=k)
 
 
 def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeat-purchase probability of every buyer, with the model's held-out AUC as a column."""
-    from pyspark.sql import functions as F
-    from orderlens.plans.models import repeat_purchase_model as model
-    scores, auc = model(_shop(spark, base_dir))
+    scores, auc = models.repeat_purchase_model(_shop(spark, base_dir))
     return scores.withColumn("held_out_auc", F.lit(float(auc)))
 
 
 def clv_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast 12-month spend of every buyer, with the model's held-out mean absolute error as a column."""
-    from pyspark.sql import functions as F
-    from orderlens.plans.models import clv_forecast as forecast
-    scores, mae = forecast(_shop(spark, base_dir))
+    scores, mae = models.clv_forecast(_shop(spark, base_dir))
     return scores.withColumn("held_out_mae", F.lit(float(mae)))
 
 
@@ -270,55 +265,47 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- loading, cleaning and checks -------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    from orderlens.sources.tables import read_table
-    return read_table(spark, base_dir, name)
+    return tables.read_table(spark, base_dir, name)
 
 
 def clean_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.operators.cleaning import clean_customers as clean
-    return clean(_raw(spark, base_dir, schemas.CUSTOMERS))
+    return cleaning.clean_customers(_raw(spark, base_dir, schemas.CUSTOMERS))
 
 
 def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.operators.cleaning import clean_orders as clean
-    return clean(_raw(spark, base_dir, schemas.ORDERS))
+    return cleaning.clean_orders(_raw(spark, base_dir, schemas.ORDERS))
 
 
 def clean_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.operators.cleaning import clean_order_items as clean
-    return clean(_raw(spark, base_dir, schemas.ORDER_ITEMS))
+    return cleaning.clean_order_items(_raw(spark, base_dir, schemas.ORDER_ITEMS))
 
 
 def clean_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.operators.cleaning import clean_products as clean
-    return clean(_raw(spark, base_dir, schemas.PRODUCTS), _raw(spark, base_dir, schemas.CATEGORY))
+    return cleaning.clean_products(_raw(spark, base_dir, schemas.PRODUCTS), _raw(spark, base_dir, schemas.CATEGORY))
 
 
 def translate_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.operators.cleaning import translate_categories as translate
-    return translate(_raw(spark, base_dir, schemas.PRODUCTS), _raw(spark, base_dir, schemas.CATEGORY))
+    return cleaning.translate_categories(_raw(spark, base_dir, schemas.PRODUCTS), _raw(spark, base_dir, schemas.CATEGORY))
 
 
 def standardize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """``table_name, position, source_name, standard_name`` for every raw column (schema metadata only)."""
-    from orderlens.operators.cleaning import standard_name
     rows = []
     for name in schemas.RAW_TABLES:
         for pos, col in enumerate(_raw(spark, base_dir, name).columns, start=1):
-            rows.append((name, pos, col, standard_name(col)))
+            rows.append((name, pos, col, cleaning.standard_name(col)))
     return spark.createDataFrame(rows, "table_name string, position int, source_name string, standard_name string")
 
 
 def read_raw_with_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every raw table bound by name to its declared schema; report rows and columns loaded."""
-    from orderlens.sources.tables import read_raw_with_schema as read
-    return table_set_summary(spark, read(spark, base_dir))
+    return tables.table_set_summary(spark, tables.read_raw_with_schema(spark, base_dir))
 
 
 def load_table_set(spark: SparkSession, base_dir: str, on_missing: str = "skip") -> DataFrame:
     """Load the raw table files named by a table-to-path mapping and summarise what loaded."""
-    mapping = {name: table_path(base_dir, name) for name in schemas.RAW_TABLES}
-    return table_set_summary(spark, _load_table_set(spark, mapping, on_missing=on_missing))
+    mapping = {name: tables.table_path(base_dir, name) for name in schemas.RAW_TABLES}
+    return tables.table_set_summary(spark, tables.load_table_set(spark, mapping, on_missing=on_missing))
 
 
 def etl_clean_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -338,7 +325,6 @@ def orders_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = No
 
 
 def segments_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    from orderlens.sources.store import merge_by_key
     segs = _segments(_shop(spark, base_dir))
     return merge_by_key(spark, table_dir or work_dir(spark, "segments_table"), segs, rfm.PERSON, delete_missing=True)
 
@@ -372,5 +358,5 @@ def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def result_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    from orderlens.plans.reports import result_csv_export as export
-    return export(spark, _shop(spark, base_dir, with_products=True), out_dir or work_dir(spark, "csv_results"))
+    return reports.result_csv_export(spark, _shop(spark, base_dir, with_products=True),
+                                     out_dir or work_dir(spark, "csv_results"))

@@ -101,9 +101,9 @@ def segment_label(r: Column | str = "r_score", f: Column | str = "f_score", rule
     return expr.otherwise(default)
 
 
-def rfm_scores(shop: Shop, **options) -> DataFrame:
+def rfm_scores(shop: Shop, recent_is_high: bool = False) -> DataFrame:
     """``customer_unique_id, r_score, f_score, m_score``."""
-    return add_scores(rfm_metrics(shop)).select(PERSON, "r_score", "f_score", "m_score")
+    return add_scores(rfm_metrics(shop), recent_is_high=recent_is_high).select(PERSON, "r_score", "f_score", "m_score")
 
 
 def rfm_segmentation(shop: Shop, as_of=None, recent_is_high: bool = False, rules=None, **tile_options) -> DataFrame:
