@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.lookup import has_at_most
 from orderlens.sources import schemas
 
 TYPE_FINDINGS_SCHEMA = "table_name string, column_name string, actual_data_type string, expected_data_type string"
@@ -46,13 +47,54 @@ def check_types(spark: SparkSession, tables: Mapping[str, DataFrame],
     return spark.createDataFrame(rows, TYPE_FINDINGS_SCHEMA)
 
 
+def _hashable(df: DataFrame, name: str):
+    """A column value normalized the way grouping compares it (one NaN, one zero)."""
+    c = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
+def repeated_rows(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> DataFrame:
+    """The rows of ``df`` that have at least one exact copy, with a 64-bit row hash ``_h``.
+
+    Exact repeats are rare, so rows are first counted by a hash of the whole
+    row (8 bytes per row cross the network instead of the row); only rows whose
+    hash occurs more than once are candidates. Candidates are then compared
+    exactly by the caller, so hash collisions never change a result.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[_hashable(df, c) for c in df.columns]))
+    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_h"))
+    if has_at_most(candidates, max_broadcast_candidates):
+        candidates = F.broadcast(candidates)
+    return hashed.join(candidates, "_h", "left_semi")
+
+
+def without_repeats(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> DataFrame:
+    """``df`` with one copy of each distinct row (nulls equal nulls).
+
+    Rows whose hash occurs once are kept as they are, without a shuffle; only
+    the few hash candidates are deduplicated by their full contents.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[_hashable(df, c) for c in df.columns]))
+    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_h"))
+    if has_at_most(candidates, max_broadcast_candidates):
+        candidates = F.broadcast(candidates)
+    unique = hashed.join(candidates, "_h", "left_anti").drop("_h")
+    repeated = hashed.join(candidates, "_h", "left_semi").drop("_h").distinct()
+    return unique.unionByName(repeated)
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row ``duplicate_rows``: members of all fully repeated groups (a pair counts 2).
 
-    Nulls compare equal, as grouping treats them.
+    Nulls compare equal, as grouping treats them. Only hash candidates
+    (``repeated_rows``) are grouped by their full contents.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    groups = repeated_rows(df).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("duplicate_rows"))
 
 

@@ -16,7 +16,7 @@ from orderlens.functions.expressions import money, parse_timestamp
 from orderlens.operators.cleaning import (clean_customers, clean_order_items, clean_orders, clean_products,
                                           translate_categories)
 from orderlens.operators.quality import (check_duplicates, check_missing, check_sanity, check_types,
-                                         orphan_count, validation_report)
+                                         orphan_count, validation_report, without_repeats)
 from orderlens.plans import sql_fragments as sq
 from orderlens.sources import schemas
 from orderlens.sources.store import merge_by_key, overwrite_table, row_counts
@@ -89,7 +89,7 @@ def drop_repeated_rows(spark: SparkSession, raw_dir: str, out_dir: str) -> DataF
     """
     raw = read_shop_tables(spark, raw_dir)
     for name, df in raw.items():
-        overwrite_table(df.distinct(), table_path(out_dir, name))
+        overwrite_table(without_repeats(df), table_path(out_dir, name))
     parts = []
     for name, df in raw.items():
         rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))

@@ -107,3 +107,11 @@ def test_validation_report_combines_all_findings(spark):
     assert {"type", "duplicate", "missing"} <= checks
     assert rep.where("table_name = 'product_category'").count() == 0
     assert rep.columns == ["check", "table_name", "column_name", "actual_type", "expected_type", "finding_count"]
+
+
+def test_duplicates_treat_nan_and_signed_zero_as_grouping_does(spark):
+    df = spark.createDataFrame([(float("nan"), 0.0), (float("nan"), -0.0), (1.0, None), (1.0, None), (2.0, 1.0)],
+                               "x double, y double")
+    want = df.groupBy("x", "y").count().where("count > 1").agg({"count": "sum"}).first()[0]
+    got = check_duplicates(spark, {"t": df}).first()
+    assert got["duplicate_rows"] == want == 4
