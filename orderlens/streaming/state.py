@@ -9,7 +9,8 @@ Two streaming aggregations keep compact state in Spark's state store:
 
 Each micro-batch's changed keys are appended to a log table partitioned by
 batch id; a replayed batch overwrites its own partition, so the log is exact
-after any restart. Readers take the latest row per key. Daily revenue, buyer
+after any restart. Readers take the latest row per key; ``compact`` writes
+the current state as a snapshot so readers skip the log before it. Daily revenue, buyer
 metrics and cohort counts are then plain aggregations over order-level state,
 which is far smaller than the line-level input.
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -95,14 +97,56 @@ def run_available(spark: SparkSession, orders_dir: str, items_dir: str, customer
         q.awaitTermination()
 
 
+def _snapshots(state_dir: str, name: str) -> str:
+    return os.path.join(state_dir, f"{name}_snapshots")
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str, name: str) -> int | None:
+    try:
+        return spark.read.parquet(_snapshots(state_dir, name)).agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def current(spark: SparkSession, state_dir: str, name: str, key: str) -> DataFrame:
-    """The latest logged row of every key."""
+    """The latest row of every key: the newest snapshot plus the log batches written after it."""
     log = spark.read.parquet(os.path.join(state_dir, name))
     cols = [c for c in log.columns if c not in (key, "batch_id")]
+    upto = _latest_snapshot(spark, state_dir, name)
+    if upto is not None:
+        snap = (spark.read.parquet(_snapshots(state_dir, name)).where(F.col("upto") == upto)
+                .select(key, *cols, F.col("upto").cast(log.schema["batch_id"].dataType).alias("batch_id")))
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_s"))
     return latest.select(key, "_s.*")
 
 
+def compact(spark: SparkSession, state_dir: str, name: str, key: str) -> int | None:
+    """Write the current state as a snapshot covering every batch logged so far.
+
+    Readers then take the snapshot and only newer log batches, so reading stays
+    proportional to the number of keys, not to the length of the log. Older
+    log partitions are left in place (they are no longer read). Returns the
+    last batch id the snapshot covers.
+    """
+    upto = spark.read.parquet(os.path.join(state_dir, name)).agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, state_dir, name):
+        return upto
+    state = current(spark, state_dir, name, key).withColumn("upto", F.lit(upto))
+    (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upto").parquet(_snapshots(state_dir, name)))
+    return upto
+
+
+def compact_all(spark: SparkSession, state_dir: str) -> None:
+    """Compact the order state and, when present, the customer state."""
+    compact(spark, state_dir, ORDER_STATE, "order_id")
+    try:
+        compact(spark, state_dir, CUSTOMER_STATE, "customer_id")
+    except AnalysisException:
+        pass  # no customer stream was started
+
+
 def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
     return current(spark, state_dir, ORDER_STATE, "order_id")
 

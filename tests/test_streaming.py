@@ -49,6 +49,7 @@ def test_running_state_matches_batch_with_lines_arriving_before_orders(spark, sc
     _release(spark, waves[schemas.ORDERS][0], src[schemas.ORDERS])
     _release(spark, waves[schemas.CUSTOMERS][0], src[schemas.CUSTOMERS])
     state.run_available(spark, src[schemas.ORDERS], src[schemas.ORDER_ITEMS], src[schemas.CUSTOMERS], st)
+    state.compact_all(spark, st)  # a snapshot between runs must not change what readers see
     for i in (1, 2):
         _release(spark, waves[schemas.ORDERS][i], src[schemas.ORDERS])
         _release(spark, waves[schemas.CUSTOMERS][i], src[schemas.CUSTOMERS])
