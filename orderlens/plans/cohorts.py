@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import MONEY, exact_percent, month_index, month_start, rounded_cents_ratio
+from orderlens.functions.expressions import MONEY, exact_percent, month_index, rounded_cents_ratio
 from orderlens.plans import sql_fragments as sq
 from orderlens.plans.shop import Shop
 

@@ -22,10 +22,6 @@ from orderlens.sources import schemas
 from orderlens.sources.store import merge_by_key, overwrite_table, row_counts
 from orderlens.sources.tables import read_raw_with_schema, read_shop_tables, table_path
 
-CLEAN_NAMES = {"customers": schemas.CUSTOMERS, "orders": schemas.ORDERS,
-               "order_items": schemas.ORDER_ITEMS, "products": schemas.PRODUCTS}
-
-
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four cleaned tables from the five raw ones; no row is dropped."""
     return {

@@ -1,15 +1,12 @@
 """Cleaning keeps every row and value it should; checks find exactly the planted faults."""
 
-import math
 import os
 
-import pytest
-
 from conftest import data_dir
 from orderlens import jobs
 from orderlens.operators.cleaning import (clean_customers, clean_order_items, clean_orders, clean_products,
                                           standard_name, standardize_columns, translate_categories)
-from orderlens.operators.quality import check_duplicates, check_missing, check_sanity, check_types, validation_report
+from orderlens.operators.quality import check_duplicates, check_missing, check_sanity, check_types
 from orderlens.sources import schemas
 
 

@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from orderlens.functions.expressions import (exact_percent, format_amount, format_percent, line_value,
                                              month_index, month_start, parse_timestamp, rounded_cents_ratio)
 

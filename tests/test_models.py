@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
-
 from conftest import data_dir
 from orderlens import jobs
 from orderlens.plans.models import clv_forecast, repeat_purchase_model, rfm_kmeans_clusters
