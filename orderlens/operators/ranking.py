@@ -32,3 +32,13 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_by: list[Column]
     """
     w = Window.partitionBy(*group_cols).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def sort_results(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
+    """Sort a (small) result by ``(column, ascending)`` keys with SQL's default null order.
+
+    Ascending keys put nulls last and descending keys put nulls first, as
+    PostgreSQL orders them; Spark's own default (nulls first when ascending)
+    would reorder results with null measures.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_first() for c, asc in keys])

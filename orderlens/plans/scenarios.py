@@ -90,8 +90,8 @@ def welcome_series_value(inputs: DataFrame, clv: DataFrame, base_as: str, segmen
     """Annual value of raising month-1 retention by each relative uplift.
 
     ``base_as`` must be given: ``"fraction"`` uses the retention rate as a plain
-    number, as the original report did (which makes head counts 100 times too
-    large); ``"percent"`` divides by 100, which is the correct reading.
+    number, as the established report computes it (which makes head counts 100
+    times too large); ``"percent"`` divides by 100, which is the correct reading.
     """
     if base_as not in ("fraction", "percent"):
         raise ValueError("base_as must be 'fraction' or 'percent'")
