@@ -92,3 +92,18 @@ def test_quarantine_splits_every_row_once(spark, scratch):
     for table, (kept, bad) in got.items():
         assert kept + bad == spark.read.parquet(os.path.join(base, f"{table}.parquet")).count()
         assert bad > 0
+
+
+def test_etl_reads_raw_csv_files(spark, scratch):
+    base = data_dir("sf0.001")
+    raw = os.path.join(scratch, "raw_csv")
+    for t in ["shop_orders", "shop_customers", "order_items", "products", "product_category"]:
+        (spark.read.parquet(os.path.join(base, f"{t}.parquet")).write.option("header", True)
+         .csv(os.path.join(raw, f"{t}.csv")))
+    from orderlens.plans.etl import etl_clean_load
+    got = {r[0]: r[1] for r in etl_clean_load(spark, raw, os.path.join(scratch, "out"), fmt="csv").collect()}
+    want = {r[0]: r[1] for r in jobs.etl_clean_load(spark, base, os.path.join(scratch, "out2")).collect()}
+    assert got == want
+    a = sorted(spark.read.parquet(os.path.join(scratch, "out", "order_items")).collect())
+    b = sorted(spark.read.parquet(os.path.join(scratch, "out2", "order_items")).collect())
+    assert a == b
