@@ -115,6 +115,15 @@ def segment_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.segment_by_cohort(_segments(shop), cohorts.customer_cohort(shop))
 
 
+def top_sellers_per_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = _shop(spark, base_dir)
+    return segments.top_sellers_per_segment(shop, _segments(shop))
+
+
+def delivery_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.delivery_performance(_shop(spark, base_dir))
+
+
 def segment_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign segments once, store the four segment reports, return the stored segment value rows."""
     return reports.segment_report_run(spark, _shop(spark, base_dir, with_products=True),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import MONEY, month_start
+from orderlens.functions.expressions import MONEY, exact_percent, month_start, parse_timestamp
 from orderlens.operators.ranking import top_k_per_group, with_shares
 from orderlens.plans import sql_fragments as sq
 from orderlens.plans.shop import Shop
@@ -158,3 +158,47 @@ SELECT CAST(o.ts AS DATE) AS purchase_date, CAST(count(DISTINCT o.order_id) AS B
        CAST(sum({sq.value('i')}) AS DECIMAL(18,2)) AS revenue
 FROM {_O} o JOIN order_items i ON o.order_id = i.order_id
 WHERE o.order_status = 'delivered' AND o.ts IS NOT NULL GROUP BY 1"""
+
+
+def delivery_performance(shop: Shop) -> DataFrame:
+    """Per purchase month: delivered orders, how many arrived after the promised date, and delays.
+
+    An order counts when it is delivered with valid purchase, received and
+    promised times. ``late_orders`` arrived on a later calendar day than
+    promised; ``late_share`` is their exact percentage; ``mean_late_days`` is
+    the mean delay in days over late orders; ``mean_days_to_deliver`` the mean
+    days from purchase to receipt. Order copies count once (distinct order ids).
+    """
+    o = shop.orders.select(
+        "order_id", "order_status",
+        parse_timestamp("order_purchase_timestamp").alias("ts"),
+        parse_timestamp("order_delivered_customer_date").alias("received"),
+        parse_timestamp("order_estimated_delivery_date").alias("promised"))
+    d = (o.where((F.col("order_status") == "delivered") & F.col("ts").isNotNull() &
+                 F.col("received").isNotNull() & F.col("promised").isNotNull())
+         .dropDuplicates(["order_id"]))
+    delay = F.datediff(F.to_date("received"), F.to_date("promised"))
+    per = d.groupBy(month_start("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(delay > 0).alias("late_orders"),
+        F.avg(F.when(delay > 0, delay)).alias("mean_late_days"),
+        F.avg(F.datediff(F.to_date("received"), F.to_date("ts"))).alias("mean_days_to_deliver"))
+    return per.select("month", F.col("delivered_orders").cast("bigint"), F.col("late_orders").cast("bigint"),
+                      exact_percent(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
+                      F.col("mean_late_days").cast("double"), F.col("mean_days_to_deliver").cast("double"))
+
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_status, {sq.ts('order_purchase_timestamp')} AS ts,
+             {sq.ts('order_delivered_customer_date')} AS received, {sq.ts('order_estimated_delivery_date')} AS promised
+           FROM shop_orders),
+d AS (SELECT *, date_diff('day', CAST(promised AS DATE), CAST(received AS DATE)) AS delay FROM o
+      WHERE order_status = 'delivered' AND ts IS NOT NULL AND received IS NOT NULL AND promised IS NOT NULL),
+g AS (SELECT {sq.month('ts')} AS month, count(*) AS n, count(*) FILTER (WHERE delay > 0) AS late,
+             avg(delay) FILTER (WHERE delay > 0) AS mean_late,
+             avg(date_diff('day', CAST(ts AS DATE), CAST(received AS DATE))) AS mean_deliver
+      FROM d GROUP BY 1)
+SELECT month, CAST(n AS BIGINT) AS delivered_orders, CAST(late AS BIGINT) AS late_orders,
+       {sq.percent('late', 'n')} AS late_share, CAST(mean_late AS DOUBLE) AS mean_late_days,
+       CAST(mean_deliver AS DOUBLE) AS mean_days_to_deliver
+FROM g"""

@@ -142,6 +142,22 @@ def segment_by_cohort(segments: DataFrame, cohorts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("persons"))
 
 
+def top_sellers_per_segment(shop: Shop, segments: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` sellers with the most delivered revenue from each segment's buyers.
+
+    ``revenue`` sums delivered line values, ``orders`` counts distinct orders,
+    ``share_of_segment_revenue`` is the seller's exact share of the segment's
+    delivered revenue. Ranked by revenue (null first), ties by seller id.
+    """
+    per = segment_lines(shop, segments).groupBy(SEGMENT, "seller_id").agg(
+        F.sum("line_value").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    shared = with_shares(per, [SEGMENT], {"share_of_segment_revenue": "revenue"})
+    top = top_k_per_group(shared, [SEGMENT], [F.col("revenue").desc_nulls_first(), F.col("seller_id").asc()],
+                          k, "seller_rank")
+    return top.select(SEGMENT, "seller_id", "revenue", F.col("orders").cast("bigint"), "share_of_segment_revenue",
+                      F.col("seller_rank").cast("int"))
+
+
 # --- reference SQL (DuckDB) for tests ---------------------------------------
 
 _SEG = f"segments AS ({RFM_SEGMENTATION_SQL})"
@@ -239,3 +255,16 @@ WITH b AS ({RFM_SEGMENTATION_AS_OF_2023_SQL}), a AS ({RFM_SEGMENTATION_SQL})
 SELECT coalesce(b.rfm_segment, 'new') AS from_segment, coalesce(a.rfm_segment, 'gone') AS to_segment,
        CAST(count(*) AS BIGINT) AS persons
 FROM b FULL OUTER JOIN a ON b.customer_unique_id = a.customer_unique_id GROUP BY 1, 2"""
+
+TOP_SELLERS_PER_SEGMENT_SQL = f"""
+WITH {_SEG},
+sl AS (SELECT c.customer_unique_id, o.order_id, i.seller_id, {sq.value('i')} AS v
+       FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id
+       JOIN shop_customers c ON o.customer_id = c.customer_id WHERE o.order_status = 'delivered'),
+per AS (SELECT s.rfm_segment, sl.seller_id, CAST(sum(sl.v) AS DECIMAL(18,2)) AS revenue,
+               CAST(count(DISTINCT sl.order_id) AS BIGINT) AS orders
+        FROM sl JOIN segments s ON sl.customer_unique_id = s.customer_unique_id GROUP BY 1, 2),
+r AS (SELECT *, {sq.percent('revenue', 'sum(revenue) OVER (PARTITION BY rfm_segment)')} AS share_of_segment_revenue,
+      CAST(row_number() OVER (PARTITION BY rfm_segment ORDER BY revenue DESC NULLS FIRST, seller_id) AS INTEGER) AS seller_rank
+      FROM per)
+SELECT rfm_segment, seller_id, revenue, orders, share_of_segment_revenue, seller_rank FROM r WHERE seller_rank <= 10"""

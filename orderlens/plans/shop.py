@@ -59,8 +59,8 @@ class Shop:
         return self.parsed_orders().where(F.col("order_status") == status)
 
     def valued_lines(self) -> DataFrame:
-        """``order_id, order_item_id, product_id, line_value``: every line row with its exact value."""
-        return self.items.select("order_id", "order_item_id", "product_id",
+        """``order_id, order_item_id, product_id, seller_id, line_value``: every line row with its exact value."""
+        return self.items.select("order_id", "order_item_id", "product_id", "seller_id",
                                  line_value("price", "freight_value").alias("line_value"))
 
     def customer_keys(self) -> DataFrame:

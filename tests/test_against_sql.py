@@ -57,6 +57,8 @@ CASES = [
     (jobs.segment_migration, segments.SEGMENT_MIGRATION_SQL),
     (jobs.monthly_segment_snapshots, history.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
     (jobs.cohort_matrix, cohorts.COHORT_MATRIX_SQL),
+    (jobs.top_sellers_per_segment, segments.TOP_SELLERS_PER_SEGMENT_SQL),
+    (jobs.delivery_performance, revenue.DELIVERY_PERFORMANCE_SQL),
 ]
 
 
