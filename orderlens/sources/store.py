@@ -8,6 +8,7 @@ cannot lose rows if an executor is lost mid-write.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -20,9 +21,16 @@ from orderlens.sources.tables import bind_schema
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's stored tables inside the cluster's shared checkpoint folder."""
+    """A fresh folder for a job's stored tables inside the cluster's shared checkpoint folder.
+
+    Without a configured folder, a single-machine session (``local`` master)
+    gets a fresh temporary folder; a cluster session raises, since a
+    machine-local folder is not visible to its executors.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not base:
+        if spark.sparkContext.master.startswith("local"):
+            return tempfile.mkdtemp(prefix=f"orderlens-{name}-")
         raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass an output folder")
     return os.path.join(base, "orderlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
@@ -61,9 +69,13 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str |
     else:
         kept = current.join(fresh.select(*keys), keys, "left_anti")
         merged = kept.unionByName(fresh.select(*current.columns))
-    if not checkpoint_dir(spark):
-        raise RuntimeError("merging into a stored table needs spark.checkpoint.dir")
-    overwrite_table(materialize(merged), path)
+    if checkpoint_dir(spark):
+        overwrite_table(materialize(merged), path)
+    else:
+        # no shared checkpoint folder: stage the merge result as a table next to the target
+        staged = f"{path.rstrip('/')}._merge-{uuid.uuid4().hex[:12]}"
+        overwrite_table(merged, staged)
+        overwrite_table(spark.read.parquet(staged), path)
     return spark.read.parquet(path)
 
 
