@@ -36,13 +36,15 @@ class Shop:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, fmt: str = "parquet", with_products: bool = True) -> "Shop":
-        """Read the tables from ``base_dir`` (one ``<table>.<fmt>`` per table)."""
+        """Read the tables from ``base_dir`` (one ``<table>.<fmt>`` per table) by their declared schemas."""
+        def read(name):
+            return read_table(spark, base_dir, name, fmt, schema=schemas.RAW_STORED[name])
         return cls(
-            orders=read_table(spark, base_dir, schemas.ORDERS, fmt),
-            customers=read_table(spark, base_dir, schemas.CUSTOMERS, fmt),
-            items=read_table(spark, base_dir, schemas.ORDER_ITEMS, fmt),
-            products=read_table(spark, base_dir, schemas.PRODUCTS, fmt) if with_products else None,
-            categories=read_table(spark, base_dir, schemas.CATEGORY, fmt) if with_products else None,
+            orders=read(schemas.ORDERS),
+            customers=read(schemas.CUSTOMERS),
+            items=read(schemas.ORDER_ITEMS),
+            products=read(schemas.PRODUCTS) if with_products else None,
+            categories=read(schemas.CATEGORY) if with_products else None,
         )
 
     @property

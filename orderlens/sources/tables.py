@@ -28,13 +28,21 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table by name from ``base_dir``; raises ``MissingInputError`` when unreadable."""
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
+               schema: T.StructType | None = None) -> DataFrame:
+    """Read one table by name from ``base_dir``; raises ``MissingInputError`` when unreadable.
+
+    With ``schema`` the declared columns are read by name and no schema is
+    inferred from the files; without it the stored schema is used as found.
+    """
     path = table_path(base_dir, name, fmt)
     try:
         if fmt == "csv":
-            return read_csv(spark, path)
-        return spark.read.format(fmt).load(path)
+            return read_csv(spark, path, schema)
+        reader = spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(path)
     except Exception as exc:  # an absent path surfaces as an analysis error
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingInputError(path) from exc
