@@ -84,3 +84,17 @@ def test_grouped_tiles_match_ntile_per_group(spark, collect_limit, read_limit):
     want = df.withColumns(cols)
     pick = ["g", "id", "t_int", "t_dec", "t_desc"]
     assert sorted(got.select(*pick).collect()) == sorted(want.select(*pick).collect())
+
+
+def test_selection_rounds_on_a_larger_population(spark):
+    # 200,000 buyers with heavy ties; reads are limited to 2,000 keys, so the cuts must be found
+    # by several sample-and-verify rounds over the distributed rows
+    df = spark.range(200_000).select(
+        F.format_string("p%07d", F.xxhash64("id") % 10_000_000).alias("pid"), "id",
+        (F.pmod(F.xxhash64(F.col("id") * 7), F.lit(5)) + 1).cast("int").alias("a"),
+        (F.pmod(F.xxhash64(F.col("id") * 13), F.lit(1_000_000)) / 100).cast("decimal(18,2)").alias("b"))
+    df = df.withColumn("id", F.concat_ws("-", "pid", F.col("id").cast("string"))).drop("pid")
+    got = exact_tiles(df, "id", ORDERS, k=4, sample_size=2_000, collect_limit=2_000)
+    want = brute(df, 4)
+    diff = got.select("id", "t_int", "t_dec", "t_desc").exceptAll(want.select("id", "t_int", "t_dec", "t_desc"))
+    assert diff.count() == 0
