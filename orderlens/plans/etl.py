@@ -242,9 +242,14 @@ ORDERS_UPSERT_SQL = f"SELECT DISTINCT * FROM ({CLEAN_ORDERS_SQL})"
 
 _RAW = ("shop_customers", "shop_orders", "order_items", "products", "product_category")
 
-CHECK_DUPLICATES_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, CAST(sum(_n) AS BIGINT) AS duplicate_rows FROM "
-    f"(SELECT *, count(*) AS _n FROM {t} GROUP BY ALL HAVING count(*) > 1) HAVING sum(_n) > 0" for t in _RAW)
+def _duplicates_sql(products_source: str = "products") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST(sum(_n) AS BIGINT) AS duplicate_rows FROM "
+        f"(SELECT *, count(*) AS _n FROM {products_source if t == 'products' else t} GROUP BY ALL "
+        f"HAVING count(*) > 1) HAVING sum(_n) > 0" for t in _RAW)
+
+
+CHECK_DUPLICATES_SQL = _duplicates_sql()
 
 DROP_REPEATED_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM {t}) AS rows_in, "
@@ -267,3 +272,48 @@ SELECT 'order_items',
   CAST(count(*) FILTER (WHERE price IS NULL OR price < 0 OR freight_value IS NULL OR freight_value < 0
                         OR {sq.ts('shipping_limit_date')} IS NULL) AS BIGINT)
 FROM order_items"""
+
+_DUCK_TYPES = ("CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+               "WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+               "ELSE lower(data_type) END")
+_EXPECTED_TYPES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS expected"
+    for t, st in schemas.RAW_CONTRACT.items() for f in st.fields)
+
+CHECK_TYPES_SQL = f"""
+WITH e AS ({_EXPECTED_TYPES}),
+a AS (SELECT table_name, column_name, {_DUCK_TYPES} AS actual FROM information_schema.columns)
+SELECT e.table_name, e.column_name, a.actual AS actual_data_type, e.expected AS expected_data_type
+FROM e JOIN a ON e.table_name = a.table_name AND e.column_name = a.column_name
+WHERE a.actual <> e.expected"""
+
+
+def _missing_sql(products_sql: str = "products") -> str:
+    parts = []
+    for t, st in schemas.RAW_STORED.items():
+        source = products_sql if t == schemas.PRODUCTS else t
+        for f in st.fields:
+            cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if f.dataType.simpleString() == "double" else "")
+            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS missing_count FROM {source}")
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE missing_count > 0"
+
+
+CHECK_MISSING_SQL = _missing_sql()
+
+_TRANSLATED_PRODUCTS = ("(SELECT p.product_id, t.product_category_name_english AS product_category_name, "
+                        "p.product_name_lenght, p.product_description_lenght, p.product_photos_qty, p.product_weight_g, "
+                        "p.product_length_cm, p.product_height_cm, p.product_width_cm FROM products p "
+                        "LEFT JOIN product_category t ON p.product_category_name = t.product_category_name)")
+
+VALIDATION_REPORT_SQL = f"""
+WITH tp AS {_TRANSLATED_PRODUCTS},
+types AS ({CHECK_TYPES_SQL}),
+dups AS ({_duplicates_sql("tp")}),
+missing AS ({_missing_sql("tp")}),
+sanity AS ({CHECK_SANITY_SQL})
+SELECT 'type' AS "check", table_name, column_name, actual_data_type AS actual_type, expected_data_type AS expected_type,
+       CAST(NULL AS BIGINT) AS finding_count FROM types
+UNION ALL SELECT 'duplicate', table_name, NULL, NULL, NULL, duplicate_rows FROM dups WHERE table_name <> 'product_category'
+UNION ALL SELECT 'missing', table_name, column_name, NULL, NULL, missing_count FROM missing WHERE table_name <> 'product_category'
+UNION ALL SELECT "check", "table", NULL, NULL, NULL, "count" FROM sanity"""

@@ -52,6 +52,9 @@ CASES = [
     (jobs.clean_products, etl.CLEAN_PRODUCTS_SQL),
     (jobs.translate_categories, etl.TRANSLATE_CATEGORIES_SQL),
     (jobs.check_duplicates, etl.CHECK_DUPLICATES_SQL),
+    (jobs.check_missing, etl.CHECK_MISSING_SQL),
+    (jobs.check_types, etl.CHECK_TYPES_SQL),
+    (jobs.validation_report, etl.VALIDATION_REPORT_SQL),
     (jobs.quarantine_bad_rows, etl.QUARANTINE_BAD_ROWS_SQL),
     (jobs.segment_by_cohort, segments.SEGMENT_BY_COHORT_SQL),
     (jobs.segment_migration, segments.SEGMENT_MIGRATION_SQL),
