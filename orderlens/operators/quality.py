@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.lookup import has_at_most
+from orderlens.session import materialize
 from orderlens.sources import schemas
 
 TYPE_FINDINGS_SCHEMA = "table_name string, column_name string, actual_data_type string, expected_data_type string"
@@ -55,6 +56,21 @@ def _hashable(df: DataFrame, name: str):
     return c
 
 
+def _hash_candidates(df: DataFrame, max_broadcast: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` with a row hash ``_h``, and the hashes that occur more than once.
+
+    The candidate hashes are few; they are stored once (so the size check and
+    the join read the same set) and broadcast when their number is within
+    ``max_broadcast``.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[_hashable(df, c) for c in df.columns]))
+    candidates = materialize(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                             .where(F.col("_n") > 1).select("_h"))
+    if has_at_most(candidates, max_broadcast):
+        candidates = F.broadcast(candidates)
+    return hashed, candidates
+
+
 def repeated_rows(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> DataFrame:
     """The rows of ``df`` that have at least one exact copy, with a 64-bit row hash ``_h``.
 
@@ -63,11 +79,7 @@ def repeated_rows(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> D
     hash occurs more than once are candidates. Candidates are then compared
     exactly by the caller, so hash collisions never change a result.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[_hashable(df, c) for c in df.columns]))
-    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select("_h"))
-    if has_at_most(candidates, max_broadcast_candidates):
-        candidates = F.broadcast(candidates)
+    hashed, candidates = _hash_candidates(df, max_broadcast_candidates)
     return hashed.join(candidates, "_h", "left_semi")
 
 
@@ -77,11 +89,7 @@ def without_repeats(df: DataFrame, max_broadcast_candidates: int = 1_000_000) ->
     Rows whose hash occurs once are kept as they are, without a shuffle; only
     the few hash candidates are deduplicated by their full contents.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[_hashable(df, c) for c in df.columns]))
-    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select("_h"))
-    if has_at_most(candidates, max_broadcast_candidates):
-        candidates = F.broadcast(candidates)
+    hashed, candidates = _hash_candidates(df, max_broadcast_candidates)
     unique = hashed.join(candidates, "_h", "left_anti").drop("_h")
     repeated = hashed.join(candidates, "_h", "left_semi").drop("_h").distinct()
     return unique.unionByName(repeated)
