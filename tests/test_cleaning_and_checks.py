@@ -21,6 +21,7 @@ def test_standard_names_lower_case_and_underscores_only(spark):
 
 
 def test_clean_customers_keeps_zip_text_and_nulls(spark):
+    # made-up customer rows
     df = spark.createDataFrame([("c1", "u1", "01037", "São Paulo ", "sp"), ("c2", "u2", None, None, "SP"),
                                 ("c2", "u2", None, None, "SP")], schemas.RAW_STORED[schemas.CUSTOMERS])
     got = [tuple(r) for r in clean_customers(df).collect()]
@@ -28,6 +29,7 @@ def test_clean_customers_keeps_zip_text_and_nulls(spark):
 
 
 def test_clean_orders_nulls_bad_times_and_keeps_rows(spark):
+    # made-up orders with deliberately broken times
     bad = ["", "n/a", "2022-02-30 10:15:00", "2022-03-01", None, "0000-00-00 00:00:00"]
     rows = [(f"o{i}", "c", " Delivered", t, t, t, t) for i, t in enumerate(bad)]
     df = spark.createDataFrame(rows, schemas.RAW_STORED[schemas.ORDERS])
@@ -40,6 +42,7 @@ def test_clean_orders_nulls_bad_times_and_keeps_rows(spark):
 
 
 def test_clean_order_items_exact_cents(spark):
+    # made-up order lines
     df = spark.createDataFrame([("o", 1, "p", "s", "2022-01-01 00:00:00", 19.99, -0.5), ("o", 1, "p", "s", "junk", None, 0.0)],
                                schemas.RAW_STORED[schemas.ORDER_ITEMS])
     out = clean_order_items(df)
@@ -50,6 +53,7 @@ def test_clean_order_items_exact_cents(spark):
 
 
 def test_translation_with_and_without_default(spark):
+    # made-up products and lookup
     products = spark.createDataFrame(
         [("p1", "a_src", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0), ("p2", None, None, None, None, None, None, None, None),
          ("p3", "A_SRC", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)], schemas.RAW_STORED[schemas.PRODUCTS])

@@ -7,6 +7,7 @@ from orderlens.plans.feed import arrival_lateness, late_order_detection
 
 
 def test_lateness_matches_brute_force(spark):
+    # made-up order feed: mostly in purchase order, some rows arriving days late, a few junk times
     rng = random.Random(5)
     start = dt.datetime(2022, 1, 1)
     rows, times = [], []

@@ -9,6 +9,7 @@ from orderlens.plans.scenarios import welcome_series_display, welcome_series_val
 
 @pytest.fixture
 def clv(spark):
+    """Segment value rows carrying the published model inputs."""
     return spark.createDataFrame(
         [("At Risk", 23711, D("265.26")), ("Potential Loyalists", 1000, D("64.74"))],
         "rfm_segment string, total_customers bigint, avg_clv_per_customer decimal(18,2)")
