@@ -317,3 +317,24 @@ SELECT 'type' AS "check", table_name, column_name, actual_data_type AS actual_ty
 UNION ALL SELECT 'duplicate', table_name, NULL, NULL, NULL, duplicate_rows FROM dups WHERE table_name <> 'product_category'
 UNION ALL SELECT 'missing', table_name, column_name, NULL, NULL, missing_count FROM missing WHERE table_name <> 'product_category'
 UNION ALL SELECT "check", "table", NULL, NULL, NULL, "count" FROM sanity"""
+
+READ_RAW_WITH_SCHEMA_SQL = f"""
+SELECT c.table_name, CAST(n.row_count AS BIGINT) AS row_count, CAST(count(*) AS INTEGER) AS column_count
+FROM information_schema.columns c JOIN (
+  {" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _RAW)}) n
+  ON c.table_name = n.table_name
+GROUP BY c.table_name, n.row_count"""
+
+STANDARDIZE_COLUMNS_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name AS source_name,
+       replace(lower(column_name), ' ', '_') AS standard_name
+FROM information_schema.columns WHERE table_name IN ({", ".join(f"'{t}'" for t in _RAW)})"""
+
+# The sample analyst query over the cleaned tables, stated on the raw tables.
+STATE_MONTH_REVENUE_REFERENCE_SQL = f"""
+WITH o AS (SELECT order_id, customer_id, order_status, {sq.ts('order_purchase_timestamp')} AS ts FROM shop_orders),
+d AS (SELECT c.customer_state, c.customer_unique_id, CAST(date_trunc('month', o.ts) AS DATE) AS month, {sq.value('i')} AS v
+      FROM o JOIN order_items i ON o.order_id = i.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+      WHERE o.order_status = 'delivered' AND o.ts IS NOT NULL)
+SELECT customer_state AS state, month, count(DISTINCT customer_unique_id) AS buyers, sum(v) AS revenue
+FROM d GROUP BY 1, 2"""

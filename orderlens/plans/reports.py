@@ -49,3 +49,11 @@ def result_csv_export(spark: SparkSession, shop: Shop, out_dir: str) -> DataFram
         write_csv(df, path)
         back[name] = read_csv_result(spark, path, df.schema)
     return row_counts(back, "result_name")
+
+
+RESULT_CSV_EXPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in [("clv_by_segment", segments.CLV_BY_SEGMENT_SQL),
+                      ("product_affinity", segments.PRODUCT_AFFINITY_SQL),
+                      ("geographic_patterns", segments.GEOGRAPHIC_PATTERNS_SQL),
+                      ("cohort_retention", cohorts.COHORT_RETENTION_SQL)])

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir, duck_over
 from orderlens import jobs
-from orderlens.plans import cohorts, etl, history, revenue, rfm, scenarios, segments
+from orderlens.plans import cohorts, etl, history, reports, revenue, rfm, scenarios, segments
 from orderlens.plans import shop as shop_plans
 from util import rows_of, rows_of_sql
 
@@ -55,6 +55,10 @@ CASES = [
     (jobs.check_missing, etl.CHECK_MISSING_SQL),
     (jobs.check_types, etl.CHECK_TYPES_SQL),
     (jobs.validation_report, etl.VALIDATION_REPORT_SQL),
+    (jobs.read_raw_with_schema, etl.READ_RAW_WITH_SCHEMA_SQL),
+    (jobs.load_table_set, etl.READ_RAW_WITH_SCHEMA_SQL),
+    (jobs.standardize_columns, etl.STANDARDIZE_COLUMNS_SQL),
+    (jobs.sql_over_views, etl.STATE_MONTH_REVENUE_REFERENCE_SQL),
     (jobs.quarantine_bad_rows, etl.QUARANTINE_BAD_ROWS_SQL),
     (jobs.segment_by_cohort, segments.SEGMENT_BY_COHORT_SQL),
     (jobs.segment_migration, segments.SEGMENT_MIGRATION_SQL),
@@ -70,6 +74,7 @@ STORING = [
     (jobs.drop_repeated_rows, etl.DROP_REPEATED_ROWS_SQL),
     (jobs.orders_upsert, etl.ORDERS_UPSERT_SQL),
     (jobs.segments_upsert, rfm.RFM_SEGMENTATION_SQL),
+    (jobs.result_csv_export, reports.RESULT_CSV_EXPORT_SQL),
 ]
 
 
