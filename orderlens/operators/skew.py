@@ -2,7 +2,8 @@
 
 One product can hold a tenth of all order lines, and one person hundreds of
 orders. In a shuffle join every row of a key goes to one task, so a hot key
-makes one straggler task (or an out-of-memory failure). Here the hot keys are
+makes one straggler task (or an out-of-memory failure). A small side (checked
+by its row count) is simply broadcast. Otherwise the hot keys are
 found from a sample of the large side; their rows never enter the shuffle:
 they are joined map-side against the few matching rows of the other side,
 which are broadcast (their number is bounded by ``max_hot_keys`` times the
@@ -15,9 +16,13 @@ one of the two paths, whatever the sample says.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.lookup import MAX_BROADCAST_ROWS, has_at_most
+
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.002, fraction: float = 0.01, min_sampled: int = 20,
              max_keys: int = 500, seed: int = 11) -> list:
@@ -36,14 +41,22 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.002, fraction: float = 0.
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                            keys: list | None = None, **options) -> DataFrame:
-    """``big.join(small, key, how)`` with the hot keys of ``big`` joined by broadcast.
+                            keys: list | Callable[[], list] | None = None,
+                            max_broadcast_rows: int = MAX_BROADCAST_ROWS, **options) -> DataFrame:
+    """``big.join(small, key, how)`` without letting a hot key of ``big`` overload one task.
 
-    ``how`` is ``inner`` or ``left`` (``big`` keeps all its rows). ``keys``
-    gives the hot keys directly; otherwise they are sampled from ``big``.
+    When ``small`` is proven to hold at most ``max_broadcast_rows`` rows it is
+    broadcast whole: no shuffle, so no skew. Otherwise the hot keys of ``big``
+    (given as ``keys``, a function returning them, or sampled from ``big``)
+    are joined by broadcast and the rest by a shuffle join. ``how`` is
+    ``inner`` or ``left`` (``big`` keeps all its rows).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if has_at_most(small, max_broadcast_rows):
+        return big.join(F.broadcast(small), key, how)
+    if callable(keys):
+        keys = keys()
     hot = hot_keys(big, key, **options) if keys is None else list(keys)
     if not hot:
         return big.join(small, key, how)

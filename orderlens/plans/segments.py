@@ -51,7 +51,7 @@ def segment_lines(shop: Shop, segments: DataFrame) -> DataFrame:
     level first, so line rows are shuffled only by ``order_id``.
     """
     segment_orders = join_splitting_hot_keys(shop.order_customers(delivered_only=True),
-                                             segments.select(PERSON, SEGMENT), PERSON, keys=shop.hot_persons())
+                                             segments.select(PERSON, SEGMENT), PERSON, keys=shop.hot_persons)
     return shop.order_lines(orders=segment_orders)
 
 
@@ -86,7 +86,7 @@ def segment_state_kpis(shop: Shop, segments: DataFrame) -> DataFrame:
     ``segment_state_kpis_by_order`` credits each order to its own state instead).
     """
     rows = join_splitting_hot_keys(shop.customers.select(PERSON, F.col("customer_state").alias("state")),
-                                   segments.select(PERSON, SEGMENT, "monetary"), PERSON, keys=shop.hot_persons())
+                                   segments.select(PERSON, SEGMENT, "monetary"), PERSON, keys=shop.hot_persons)
     return rows.groupBy(SEGMENT, "state").agg(
         F.count_distinct(PERSON).alias("total_customers"),
         F.sum("monetary").cast(MONEY).alias("total_revenue"))

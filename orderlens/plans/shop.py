@@ -91,7 +91,7 @@ class Shop:
         The join splits off hot products (a single product can hold a tenth of
         all lines): their lines are joined by broadcast, the rest by a shuffle.
         """
-        return join_splitting_hot_keys(lines, self.product_category(), "product_id", keys=self.hot_products())
+        return join_splitting_hot_keys(lines, self.product_category(), "product_id", keys=self.hot_products)
 
     def order_customers(self, delivered_only: bool = False) -> DataFrame:
         """Order rows joined to their customer rows: who placed each order, at order level."""

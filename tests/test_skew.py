@@ -16,12 +16,17 @@ def test_split_join_equals_plain_join(spark):
     assert hot_keys(big, "key", fraction=0.5, share=0.1) == ["hot"]
     assert hot_keys(big, "key", fraction=0.5)[0] == "hot"
     for how in ("inner", "left"):
-        assert rows_of(join_splitting_hot_keys(big, small, "key", how, fraction=0.5)) == rows_of(big.join(small, "key", how))
-        assert rows_of(join_splitting_hot_keys(big, small, "key", how, keys=[])) == rows_of(big.join(small, "key", how))
+        want = rows_of(big.join(small, "key", how))
+        # max_broadcast_rows=0 forces the split path; the default broadcasts the small side whole
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how, max_broadcast_rows=0, fraction=0.5)) == want
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how, max_broadcast_rows=0, keys=[])) == want
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how, max_broadcast_rows=0,
+                                               keys=lambda: ["hot"])) == want
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how)) == want
 
 
 def test_hot_rows_are_joined_by_broadcast(spark):
     big = spark.range(2000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise("cold").alias("key"))
     small = spark.createDataFrame([("hot", 1), ("cold", 2)], "key string, w int")
-    plan = join_splitting_hot_keys(big, small, "key", keys=["hot"])._jdf.queryExecution().executedPlan().toString()
+    plan = join_splitting_hot_keys(big, small, "key", keys=["hot"], max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
