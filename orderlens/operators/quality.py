@@ -83,26 +83,37 @@ def repeated_rows(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> D
     return hashed.join(candidates, "_h", "left_semi")
 
 
-def without_repeats(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> DataFrame:
+# Tables up to this many rows are grouped by their full rows directly; larger
+# ones go through row hashes first.
+DIRECT_ROWS = 1_000_000
+
+
+def without_repeats(df: DataFrame, max_broadcast_candidates: int = 1_000_000, direct_rows: int = DIRECT_ROWS) -> DataFrame:
     """``df`` with one copy of each distinct row (nulls equal nulls).
 
-    Rows whose hash occurs once are kept as they are, without a shuffle; only
-    the few hash candidates are deduplicated by their full contents.
+    For a large table, rows whose hash occurs once are kept as they are,
+    without a shuffle; only the few hash candidates are deduplicated by their
+    full contents. A table proven to have at most ``direct_rows`` rows is
+    simply deduplicated.
     """
+    if has_at_most(df, direct_rows):
+        return df.distinct()
     hashed, candidates = _hash_candidates(df, max_broadcast_candidates)
     unique = hashed.join(candidates, "_h", "left_anti").drop("_h")
     repeated = hashed.join(candidates, "_h", "left_semi").drop("_h").distinct()
     return unique.unionByName(repeated)
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+def duplicate_rows(df: DataFrame, direct_rows: int = DIRECT_ROWS) -> DataFrame:
     """One row ``duplicate_rows``: members of all fully repeated groups (a pair counts 2).
 
-    Nulls compare equal, as grouping treats them. Only hash candidates
-    (``repeated_rows``) are grouped by their full contents.
+    Nulls compare equal, as grouping treats them. For a large table only hash
+    candidates (``repeated_rows``) are grouped by their full contents; a table
+    proven to have at most ``direct_rows`` rows is grouped directly.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    groups = repeated_rows(df).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df if has_at_most(df, direct_rows) else repeated_rows(df)
+    groups = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("duplicate_rows"))
 
 

@@ -116,3 +116,10 @@ def test_duplicates_treat_nan_and_signed_zero_as_grouping_does(spark):
     want = df.groupBy("x", "y").count().where("count > 1").agg({"count": "sum"}).first()[0]
     got = check_duplicates(spark, {"t": df}).first()
     assert got["duplicate_rows"] == want == 4
+
+
+def test_hash_first_and_direct_duplicate_paths_agree(spark):
+    from orderlens.operators.quality import duplicate_rows, without_repeats
+    df = spark.read.parquet(os.path.join(data_dir("odd"), "order_items.parquet"))
+    assert duplicate_rows(df, direct_rows=0).first()[0] == duplicate_rows(df).first()[0]
+    assert sorted(without_repeats(df, direct_rows=0).collect()) == sorted(without_repeats(df).collect())
