@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import cohorts, rfm, segments
 from orderlens.plans.shop import Shop
-from orderlens.session import materialize
 from orderlens.sources.store import overwrite_table, read_csv_result, row_counts, write_csv
 
 
 def segment_report_run(spark: SparkSession, shop: Shop, out_dir: str) -> DataFrame:
     """Assign segments once and store the segment, value, category and state reports from it.
 
-    The segment table is materialized (checkpointed) once, so all four reports
-    read the same assignment and the upstream joins run once. Returns the
-    stored segment value rows.
+    Segmentation stores the buyer metrics once and fixes the tile cut keys as
+    constants, so the segment table is a projection of stored rows: all four
+    reports read the same assignment and the upstream joins run once.
+    Returns the stored segment value rows.
     """
-    segs = materialize(rfm.rfm_segmentation(shop))
+    segs = rfm.rfm_segmentation(shop)
     outputs = {
         "rfm_segmentation": segs,
         "clv_by_segment": segments.clv_by_segment(segs),
@@ -36,7 +36,7 @@ def result_csv_export(spark: SparkSession, shop: Shop, out_dir: str) -> DataFram
 
     Returns ``result_name, row_count`` counted on the files read back.
     """
-    segs = materialize(rfm.rfm_segmentation(shop))
+    segs = rfm.rfm_segmentation(shop)
     results = {
         "clv_by_segment": segments.clv_by_segment(segs),
         "product_affinity": segments.product_affinity(shop, segs),
