@@ -262,6 +262,167 @@ def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4,
     return base.withColumns({o.name: tile_column(o, id_col, cuts[o.name]) for o in orders})
 
 
+def _bound_fields(base: DataFrame, orders: list[TileOrder], id_col: str, width: int, tag: str) -> list:
+    fields = []
+    for o in orders:
+        vtype = base.schema[o.column].dataType
+        for j in range(width):
+            fields += [T.StructField(f"_{tag}_{o.name}_{j}_f", T.IntegerType()),
+                       T.StructField(f"_{tag}_{o.name}_{j}_v", vtype),
+                       T.StructField(f"_{tag}_{o.name}_{j}_i", base.schema[id_col].dataType)]
+    return fields
+
+
+def _bound_values(key, as_decimal: bool) -> list:
+    if key is None:
+        return [None, None, None]
+    return [key[0], Decimal(key[1]) if as_decimal else key[1], key[2]]
+
+
+def _bound_cols(tag: str, name: str, j: int) -> list[Column]:
+    return [F.col(f"_{tag}_{name}_{j}_f"), F.col(f"_{tag}_{name}_{j}_v"), F.col(f"_{tag}_{name}_{j}_i")]
+
+
+def _bounds_table(base: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], width: int,
+                  per_group: dict, tags: tuple[str, ...], extra: dict | None = None) -> DataFrame:
+    """One row per group: for each tag, ordering and cut, a key bound (null means unbounded)."""
+    fields = [T.StructField(group_col, base.schema[group_col].dataType)]
+    for tag in tags:
+        fields += _bound_fields(base, orders, id_col, width, tag)
+    extra = extra or {}
+    for name in extra:
+        fields.append(T.StructField(name, T.DoubleType()))
+    rows = []
+    for g, bounds in per_group.items():
+        row = [g]
+        for tag in tags:
+            for o in orders:
+                as_decimal = isinstance(base.schema[o.column].dataType, T.DecimalType)
+                for j in range(width):
+                    row += _bound_values(bounds.get((tag, o.name, j)), as_decimal)
+        row += [float(extra[name].get(g, 0.0)) for name in extra]
+        rows.append(tuple(row))
+    return base.sparkSession.createDataFrame(rows, T.StructType(fields))
+
+
+def _within(cols: list[Column], lo: list[Column], hi: list[Column]) -> Column:
+    return ((lo[0].isNull() | ~_lt(cols, lo)) & (hi[0].isNull() | ~_gt(cols, hi)))
+
+
+def find_cut_keys_by_group(base: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int,
+                           sizes: dict, sample_budget: int = 200_000, read_budget: int = 1_000_000,
+                           seed: int = 17, max_rounds: int = 64) -> dict:
+    """Exact cut keys of every group at once: each round is one pass over ``base`` for all groups.
+
+    The same sample-verify-narrow selection as ``find_cut_keys``; the interval
+    bounds of every group live in a small table (one row per group) that is
+    broadcast and compared column-wise, so a round costs one scan whatever the
+    number of groups. Samples per round total about ``sample_budget`` keys and
+    the final reads at most ``read_budget`` keys.
+    """
+    width = k - 1
+    positions = {g: cut_positions(n, k) for g, n in sizes.items()}
+    key_cols = {o.name: _key_columns(o, id_col) for o in orders}
+    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
+    state = {(g, o.name, j): [None, None, 0, sizes[g], 1.0]
+             for g in sizes for o in orders for j in range(len(positions[g]))}
+    cuts = {g: {o.name: [None] * len(positions[g]) for o in orders} for g in sizes}
+
+    def bounds(targets, tags_values):
+        per_group: dict = {}
+        for t in targets:
+            g, name, j = t
+            for tag, value in tags_values(t).items():
+                per_group.setdefault(g, {})[(tag, name, j)] = value
+        return per_group
+
+    for _ in range(max_rounds):
+        pending = [t for t in state if cuts[t[0]][t[1]][t[2]] is None]
+        if not pending:
+            break
+        if sum(state[t][3] for t in pending) <= read_budget:
+            pending_cuts: dict = {}
+            for g, name, j in pending:
+                pending_cuts.setdefault((name, j), {})[g] = 1.0
+            table = _bounds_table(base, group_col, id_col, orders, width,
+                                  bounds(pending, lambda t: {"lo": state[t][0], "hi": state[t][1]}), ("lo", "hi"),
+                                  extra={f"_pd_{name}_{j}": v for (name, j), v in pending_cuts.items()})
+            cond = F.lit(False)
+            for name, j in pending_cuts:
+                cond = cond | ((F.col(f"_pd_{name}_{j}") == 1.0)
+                               & _within(key_cols[name], _bound_cols("lo", name, j), _bound_cols("hi", name, j)))
+            rows = (base.join(F.broadcast(table), group_col).where(cond)
+                    .select(group_col, *value_cols).toArrow())
+            for g in {t[0] for t in pending}:
+                part = rows.filter(pc.equal(rows.column(group_col), pa.scalar(g, rows.schema.field(group_col).type)))
+                sorted_keys = {o.name: _SortedKeys(part, o, id_col) for o in orders}
+                for (g2, name, j) in pending:
+                    if g2 != g:
+                        continue
+                    lo, _, below = state[(g, name, j)][:3]
+                    keys = sorted_keys[name]
+                    cuts[g][name][j] = keys.key(keys.first_at_least(lo) + positions[g][j] - below - 1)
+            continue
+        per_target = max(sample_budget // len(pending), 200)
+        fracs = {}
+        for t in pending:
+            fracs[(t[1], t[2])] = fracs.get((t[1], t[2]), {})
+            fracs[(t[1], t[2])][t[0]] = min(1.0, per_target / max(state[t][3], 1))
+        table = _bounds_table(base, group_col, id_col, orders, width,
+                              bounds(pending, lambda t: {"lo": state[t][0], "hi": state[t][1]}), ("lo", "hi"),
+                              extra={f"_fr_{name}_{j}": v for (name, j), v in fracs.items()})
+        cond = F.lit(False)
+        r = F.rand(seed)
+        seed += 1
+        for (name, j) in fracs:
+            cond = cond | (_within(key_cols[name], _bound_cols("lo", name, j), _bound_cols("hi", name, j))
+                           & (r < F.col(f"_fr_{name}_{j}")))
+        sample = base.join(F.broadcast(table), group_col).where(cond).select(group_col, *value_cols).toArrow()
+        proposals = {}
+        for g in {t[0] for t in pending}:
+            part = sample.filter(pc.equal(sample.column(group_col), pa.scalar(g, sample.schema.field(group_col).type)))
+            sorted_keys = {o.name: _SortedKeys(part, o, id_col) for o in orders}
+            for t in pending:
+                if t[0] != g:
+                    continue
+                lo, hi, below, inside, widen = state[t]
+                keys = sorted_keys[t[1]]
+                start, end = keys.in_interval(lo, hi)
+                s_n = end - start
+                if fracs[(t[1], t[2])][g] >= 1.0:
+                    # the whole interval was read: the cut is known exactly
+                    cuts[g][t[1]][t[2]] = keys.key(start + positions[g][t[2]] - below - 1)
+                    continue
+                rank = (positions[g][t[2]] - below) / inside * s_n
+                d = widen * min(2.0 * math.sqrt(max(s_n, 1)) + 1.0, max(s_n / 4.0, 1.0))
+                lo_i, hi_i = math.floor(rank - d), math.ceil(rank + d)
+                proposals[t] = (keys.key(start + lo_i) if 0 <= lo_i < s_n else lo,
+                                keys.key(start + hi_i) if 0 <= hi_i < s_n else hi)
+        pending = [t for t in pending if t in proposals]
+        if not pending:
+            continue
+        table = _bounds_table(base, group_col, id_col, orders, width,
+                              bounds(pending, lambda t: {"lo": proposals[t][0], "hi": proposals[t][1]}), ("lo", "hi"))
+        aggs = []
+        for o in orders:
+            for j in range(width):
+                lo_c, hi_c = _bound_cols("lo", o.name, j), _bound_cols("hi", o.name, j)
+                aggs.append(F.count_if(lo_c[0].isNotNull() & _lt(key_cols[o.name], lo_c)).alias(f"b_{o.name}_{j}"))
+                aggs.append(F.count_if(_within(key_cols[o.name], lo_c, hi_c)).alias(f"i_{o.name}_{j}"))
+        counts = {r[group_col]: r for r in base.join(F.broadcast(table), group_col).groupBy(group_col).agg(*aggs).collect()}
+        for t in pending:
+            g, name, j = t
+            below, inside = counts[g][f"b_{name}_{j}"], counts[g][f"i_{name}_{j}"]
+            if below < positions[g][j] <= below + inside:
+                state[t][:] = [proposals[t][0], proposals[t][1], below, inside, 1.0]
+            else:
+                state[t][4] *= 2.0
+    missing = [t for t in state if cuts[t[0]][t[1]][t[2]] is None]
+    if missing:
+        raise RuntimeError(f"grouped tile selection did not converge for {missing[:5]}")
+    return cuts
+
+
 def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int = 4,
                          sample_size: int = 20_000, collect_limit: int = 100_000, seed: int = 17,
                          materialized: bool = False, read_limit: int = 1_000_000) -> DataFrame:
@@ -270,7 +431,8 @@ def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: lis
     The number of groups must be small (it is a parameter, such as a list of
     dates). Group sizes come from one aggregate; groups of at most
     ``collect_limit`` rows are read in batches of at most ``read_limit`` keys,
-    and a larger group goes through distributed selection of its own. The cut keys of every group form a small table
+    and all larger groups go through one distributed selection together
+    (``find_cut_keys_by_group``), one pass per round for every group. The cut keys of every group form a small table
     (one row per group) that is broadcast and compared column-wise, so the
     tiles are still a projection without a window.
     """
@@ -290,10 +452,13 @@ def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: lis
             positions = cut_positions(part.num_rows, k)
             cuts[g] = {o.name: [_SortedKeys(part, o, id_col).key(p - 1) for p in positions] for o in orders}
 
+    large = {g: n for g, n in sizes.items() if n > collect_limit}
+    if large:
+        cuts.update(find_cut_keys_by_group(base.where(F.col(group_col).isin(list(large))), group_col, id_col,
+                                           orders, k, large, sample_budget=max(sample_size, 10 * len(large)),
+                                           read_budget=read_limit, seed=seed))
     for g, n in sorted(sizes.items()):
         if n > collect_limit:
-            cuts[g] = find_cut_keys(base.where(F.col(group_col) == g), id_col, orders, k, n,
-                                    sample_size, collect_limit, seed)
             continue
         if batch_rows + n > read_limit:
             settle(batch)

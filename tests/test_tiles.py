@@ -98,3 +98,18 @@ def test_selection_rounds_on_a_larger_population(spark):
     want = brute(df, 4)
     diff = got.select("id", "t_int", "t_dec", "t_desc").exceptAll(want.select("id", "t_int", "t_dec", "t_desc"))
     assert diff.count() == 0
+
+
+def test_grouped_selection_over_several_rounds(spark):
+    from orderlens.operators.tiles import exact_tiles_by_group
+    parts = [make(spark, n, seed=n + g).withColumn("g", F.lit(g)) for g, n in [(1, 3000), (2, 2500), (3, 10)]]
+    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    got = exact_tiles_by_group(df, "g", "id", ORDERS, k=4, sample_size=25, collect_limit=100, read_limit=500)
+    cols = {}
+    for o in ORDERS:
+        m = F.col(o.column)
+        order = m.desc_nulls_first() if o.descending else m.asc_nulls_last()
+        cols[o.name] = F.ntile(4).over(Window.partitionBy("g").orderBy(order, F.col("id").asc()))
+    pick = ["g", "id", "t_int", "t_dec", "t_desc"]
+    assert got.select(*pick).exceptAll(df.withColumns(cols).select(*pick)).count() == 0
+    assert got.count() == df.count()
