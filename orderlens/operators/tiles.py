@@ -425,7 +425,8 @@ def find_cut_keys_by_group(base: DataFrame, group_col: str, id_col: str, orders:
 
 def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int = 4,
                          sample_size: int = 20_000, collect_limit: int = 100_000, seed: int = 17,
-                         materialized: bool = False, read_limit: int = 1_000_000) -> DataFrame:
+                         materialized: bool = False, read_limit: int = 1_000_000,
+                         sample_budget: int = 200_000) -> DataFrame:
     """``exact_tiles`` computed separately within each value of ``group_col``.
 
     The number of groups must be small (it is a parameter, such as a list of
@@ -454,9 +455,13 @@ def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: lis
 
     large = {g: n for g, n in sizes.items() if n > collect_limit}
     if large:
-        cuts.update(find_cut_keys_by_group(base.where(F.col(group_col).isin(list(large))), group_col, id_col,
-                                           orders, k, large, sample_budget=max(sample_size, 10 * len(large)),
-                                           read_budget=read_limit, seed=seed))
+        # one ordering at a time keeps each pass's predicate small enough to compile well
+        rows = base.where(F.col(group_col).isin(list(large)))
+        for o in orders:
+            found = find_cut_keys_by_group(rows, group_col, id_col, [o], k, large, sample_budget=sample_budget,
+                                           read_budget=read_limit, seed=seed)
+            for g, per in found.items():
+                cuts.setdefault(g, {}).update(per)
     for g, n in sorted(sizes.items()):
         if n > collect_limit:
             continue
