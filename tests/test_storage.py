@@ -107,3 +107,12 @@ def test_etl_reads_raw_csv_files(spark, scratch):
     a = sorted(spark.read.parquet(os.path.join(scratch, "out", "order_items")).collect())
     b = sorted(spark.read.parquet(os.path.join(scratch, "out2", "order_items")).collect())
     assert a == b
+
+
+def test_merge_without_a_checkpoint_folder_stages_the_result(spark, scratch, monkeypatch):
+    import orderlens.sources.store as store
+    monkeypatch.setattr(store, "checkpoint_dir", lambda session: None)
+    path = os.path.join(scratch, "t")
+    store.merge_by_key(spark, path, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "k")
+    got = store.merge_by_key(spark, path, spark.createDataFrame([("b", 5)], "k string, v int"), "k")
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1), ("b", 5)]
