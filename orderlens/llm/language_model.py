@@ -30,13 +30,18 @@ CHUNK = 1_000_000
 
 @dataclass(frozen=True)
 class PairModel:
-    """``words`` (sorted hashes) with ``counts`` in training; the filter; ``backoff`` by first word."""
+    """``words`` (sorted hashes) with ``counts`` in training, and the filter of pairs.
+
+    After a word, a pair's count on the filter's scale times ``scale`` is its probability; any
+    other word has its base probability times ``backoff``.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     n_tokens: int
     n_words: int
     filter: np.ndarray
+    scale: np.ndarray
     backoff: np.ndarray
 
     def step_count(self, step: np.ndarray) -> np.ndarray:
@@ -97,7 +102,8 @@ def train(docs: DataFrame) -> tuple[PairModel, DataFrame]:
     frequent = counts.where(f"n * {SLOTS}L > {total['n']}L").toArrow()
     order = np.argsort(frequent["key"].to_numpy().view(np.uint64))
     words, n = frequent["key"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]
-    plain = PairModel(words, n, total["n"], total["words"], np.zeros(FILTER_BITS // 64, np.uint64), np.ones(len(words)))
+    plain = PairModel(words, n, total["n"], total["words"], np.zeros(FILTER_BITS // 64, np.uint64),
+                      np.zeros(len(words)), np.ones(len(words)))
 
     # A pair is no more frequent than either word, so pairs of rarer words need no count.
     def pairs(tokens: np.ndarray) -> np.ndarray:
@@ -110,18 +116,24 @@ def train(docs: DataFrame) -> tuple[PairModel, DataFrame]:
 
 
 def with_pairs(model: PairModel, pairs: np.ndarray, n: np.ndarray) -> PairModel:
-    """Fill the filter, and share what each first word's kept pairs leave among all other words."""
+    """Fill the filter and work out ``scale`` and ``backoff``.
+
+    Kept pairs have their exact share together, less a part for other words that grows with the
+    number of different pairs. So the probabilities after each word sum to one.
+    """
     steps = 1 + np.floor(2 * np.log2(n / (model.n_tokens / SLOTS))).astype(np.int64) if len(n) else n
     held = np.zeros(FILTER_BITS, bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
         there = pairs[steps >= step]
         held[bit_positions(entry(there, np.full(len(there), step)), PROBES, FILTER_BITS)] = True
     first, second, size = pairs // SLOTS, pairs % SLOTS, len(model.words)
-    taken = np.bincount(first, model.step_count(steps), size) / np.maximum(model.counts, 1)
+    total = np.maximum(model.counts + np.bincount(first, minlength=size), 1)
+    exact, rounded = np.bincount(first, n, size), np.bincount(first, model.step_count(steps), size)
     base = np.bincount(first, 10 ** model.log_base()[second], size)
-    backoff = np.maximum(1 - taken, 1e-6) / np.maximum(1 - base, 1e-6)
+    backoff = (1 - exact / total) / np.maximum(1 - base, 1e-6)
     packed = np.packbits(held, bitorder="little").view(np.uint64)
-    return PairModel(model.words, model.counts, model.n_tokens, model.n_words, packed, backoff)
+    return PairModel(model.words, model.counts, model.n_tokens, model.n_words, packed,
+                     exact / np.maximum(rounded, 1e-9) / total, backoff)
 
 
 def score(docs: DataFrame, model: PairModel, counts: DataFrame) -> DataFrame:
@@ -159,7 +171,7 @@ def score(docs: DataFrame, model: PairModel, counts: DataFrame) -> DataFrame:
         both = np.flatnonzero(led & known)
         steps = model.steps(before[both] * SLOTS + at[both])
         both, steps = both[steps > 0], steps[steps > 0]
-        own[both] = np.log10(np.minimum(model.step_count(steps) / model.counts[before[both]], 1))
+        own[both] = np.log10(np.minimum(model.step_count(steps) * model.scale[before[both]], 1))
         row = np.repeat(part["row"].to_numpy(), ends - starts + 1)
         n = part.num_rows
         yield pa.record_batch({
