@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # The one accepted text form of a time: four-digit year, two-digit month, day,
 # hour, minute and second. Anything else (bare dates, junk, blanks) is invalid.
-DAY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DAY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 MONEY = "decimal(18,2)"
 PERCENT = "decimal(5,2)"

@@ -19,7 +19,7 @@ from orderlens.operators.quality import (check_duplicates, check_missing, check_
                                          orphan_count, validation_report, without_repeats)
 from orderlens.plans import sql_fragments as sq
 from orderlens.sources import schemas
-from orderlens.sources.store import merge_by_key, overwrite_table, row_counts
+from orderlens.sources.store import merge_by_key, overwrite_table, row_counts, work_dir
 from orderlens.sources.tables import read_raw_with_schema, read_shop_tables, table_path
 
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -35,14 +35,18 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def etl_clean_load(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Read the five raw tables by declared schemas, clean them and replace the four stored tables.
 
-    Returns ``table_name, row_count`` read back from the stored tables. Raises
-    (before any table is replaced) when an input is missing or lacks a declared
-    column. Rerunning replaces the tables with identical contents.
+    Returns ``table_name, row_count`` read back from the stored tables. All four are
+    written whole to a new folder first, so an input that is missing, unreadable in
+    any part or without a declared column raises while the stored tables are as before.
+    Rerunning replaces the tables with identical contents.
     """
     raw = read_raw_with_schema(spark, raw_dir, fmt=fmt)
     cleaned = clean_tables(raw)
+    ready = work_dir(spark, "clean_load")
     for name, df in cleaned.items():
-        overwrite_table(df, os.path.join(out_dir, name))
+        overwrite_table(df, os.path.join(ready, name))
+    for name, df in cleaned.items():
+        overwrite_table(spark.read.schema(df.schema).parquet(os.path.join(ready, name)), os.path.join(out_dir, name))
     return row_counts({name: spark.read.parquet(os.path.join(out_dir, name)) for name in cleaned})
 
 

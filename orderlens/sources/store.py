@@ -79,14 +79,19 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str |
     return spark.read.parquet(path)
 
 
+# Text comes back as it was: quotes are doubled, blanks stay, and null differs from empty text.
+CSV_FORM = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a result as a folder of CSV text with one header line; dates as ``yyyy-MM-dd``."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Write a small result as a folder with one CSV file; dates as ``yyyy-MM-dd``, nulls as ``\\N``."""
+    df.coalesce(1).write.mode("overwrite").options(**CSV_FORM, dateFormat="yyyy-MM-dd").csv(path)
 
 
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV result folder back, binding columns by name to ``schema``."""
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.options(**CSV_FORM, multiLine=True).csv(path)
     return bind_schema(raw, schema, strict_types=True)
 
 

@@ -50,12 +50,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; doubled quotes escape quotes; a BOM and CRLF endings are handled.
+    """Read CSV with a header; doubled quotes escape quotes, quoted line breaks stay; a BOM and CRLF endings are handled.
 
     Without ``schema`` every column is text. With it, columns are bound by name
     (never by position) and cast to the declared types.
     """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
           .option("mode", "PERMISSIVE").csv(path))
     df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
     return bind_schema(df, schema) if schema is not None else df

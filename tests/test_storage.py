@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir
 from orderlens import jobs
-from orderlens.sources.store import merge_by_key
+from orderlens.sources.store import merge_by_key, read_csv_result, write_csv
 from orderlens.sources.tables import MissingColumnError, MissingInputError, bind_schema, load_table_set, read_csv
 from pyspark.sql import types as T
 
@@ -116,3 +116,51 @@ def test_merge_without_a_checkpoint_folder_stages_the_result(spark, scratch, mon
     store.merge_by_key(spark, path, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "k")
     got = store.merge_by_key(spark, path, spark.createDataFrame([("b", 5)], "k string, v int"), "k")
     assert sorted(tuple(r) for r in got.collect()) == [("a", 1), ("b", 5)]
+
+
+def test_etl_load_keeps_all_tables_when_one_input_file_is_damaged(spark, scratch):
+    base, raw, out = data_dir("sf0.001"), os.path.join(scratch, "raw"), os.path.join(scratch, "clean")
+    for t in ["shop_orders", "shop_customers", "order_items", "products", "product_category"]:
+        spark.read.parquet(os.path.join(base, f"{t}.parquet")).repartition(3).write.parquet(os.path.join(raw, f"{t}.parquet"))
+    jobs.etl_clean_load(spark, raw, out)
+    names = ["customers", "orders", "order_items", "products"]
+    before = {n: sorted(os.listdir(os.path.join(out, n))) for n in names}
+    folder = os.path.join(raw, "order_items.parquet")
+    damaged = os.path.join(folder, max(f for f in os.listdir(folder) if f.startswith("part-")))
+    with open(damaged, "r+b") as f:  # deliberately corrupted for the test
+        f.seek(4)
+        f.write(b"x" * 2000)
+    with pytest.raises(Exception):
+        jobs.etl_clean_load(spark, raw, out)
+    assert {n: sorted(os.listdir(os.path.join(out, n))) for n in names} == before
+
+
+def test_a_missing_column_raises(spark, scratch):
+    base = data_dir("sf0.001")
+    for t in ["shop_orders", "shop_customers", "order_items", "products", "product_category"]:
+        df = spark.read.parquet(os.path.join(base, f"{t}.parquet"))
+        df.withColumnRenamed("price", "cost").write.parquet(os.path.join(scratch, f"{t}.parquet"))
+    with pytest.raises(MissingColumnError):
+        jobs.monthly_revenue(spark, scratch)
+
+
+def test_csv_keeps_text_as_it_is(spark, scratch):
+    # made-up values that CSV readers tend to change
+    values = ['say "hi"', " blank ", "two\nlines", "", None, "a,b", "\\", "'"]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string").repartition(4)
+    write_csv(df, f"{scratch}/csv")
+    assert sum(f.endswith(".csv") for f in os.listdir(f"{scratch}/csv")) == 1
+    assert dict(map(tuple, read_csv_result(spark, f"{scratch}/csv", df.schema).collect())) == dict(enumerate(values))
+
+
+def test_upserts_merge_into_the_stored_table(spark, scratch):
+    base, changed = data_dir("sf0.001"), os.path.join(scratch, "changed")
+    first = jobs.orders_upsert(spark, base, os.path.join(scratch, "orders")).count()
+    for t in ["shop_orders", "shop_customers", "order_items", "products", "product_category"]:
+        df = spark.read.parquet(os.path.join(base, f"{t}.parquet"))
+        if t == "shop_orders":
+            df = df.limit(5).selectExpr("* EXCEPT (order_status)", "'returned' AS order_status").select(*df.columns)
+        df.write.parquet(os.path.join(changed, f"{t}.parquet"))
+    jobs.orders_upsert(spark, changed, os.path.join(scratch, "orders"))
+    stored = spark.read.parquet(os.path.join(scratch, "orders"))
+    assert stored.count() == first and 1 <= stored.where("order_status = 'returned'").count() <= 5
