@@ -1,10 +1,9 @@
 """Feed lateness: orders that arrive after orders purchased later than them.
 
-Arrival order is the order in which rows are stored. For each order, the
-latest purchase time among all orders stored before it is found without a
-global window: a running maximum inside each input partition (one window
-partition per input split, so bounded by the split size), plus the maximum of
-all earlier partitions from a table with one row per partition.
+Arrival order is the order in which rows are stored: by file name, then by row. For
+each order, the latest purchase time among all orders stored before it is found without
+a global window: a running maximum inside each block of rows, plus the maximum of all
+earlier blocks from a table with one row per block.
 """
 
 from __future__ import annotations
@@ -15,29 +14,27 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import parse_timestamp
 
 SECONDS_PER_DAY = 86_400.0
+BLOCK_ROWS = 1_000_000
 
 
 def arrival_lateness(orders: DataFrame) -> DataFrame:
-    """``order_id, ts, arrival, lateness_days``: how far each order's purchase lies behind the feed.
+    """``order_id, ts, file, row, lateness_days``: how far each order's purchase lies behind the feed.
 
-    ``lateness_days`` is the latest purchase time among orders stored earlier
-    minus this order's purchase time, in days (0 when nothing earlier is later;
+    ``orders`` must be read from files. ``lateness_days`` is the latest purchase time among orders
+    stored earlier minus this order's purchase time, in days (0 when nothing earlier is later;
     null without a valid purchase time).
     """
     seq = orders.select("order_id", parse_timestamp("order_purchase_timestamp").alias("ts"),
-                        F.spark_partition_id().alias("_part"),
-                        F.monotonically_increasing_id().alias("arrival"))
-    before_in_part = F.max("ts").over(Window.partitionBy("_part").orderBy("arrival")
-                                      .rowsBetween(Window.unboundedPreceding, -1))
-    per_part = seq.groupBy("_part").agg(F.max("ts").alias("_part_max"))
-    earlier_parts = per_part.select(
-        "_part", F.max("_part_max").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_part"))
-    # one row per input partition: bounded by the number of splits, so broadcast
-    rows = seq.withColumn("_before_row", before_in_part).join(F.broadcast(earlier_parts), "_part", "left")
-    ahead = F.greatest("_before_part", "_before_row")
-    lag_s = F.timestamp_diff("SECOND", F.col("ts"), ahead)
-    return rows.select("order_id", "ts", "arrival",
+                        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    seq = seq.withColumn("_block", F.floor(F.col("row") / BLOCK_ROWS))
+    before = (Window.unboundedPreceding, -1)
+    before_row = F.max("ts").over(Window.partitionBy("file", "_block").orderBy("row").rowsBetween(*before))
+    blocks = seq.groupBy("file", "_block").agg(F.max("ts").alias("_latest"))
+    earlier = blocks.select("file", "_block", F.max("_latest").over(Window.orderBy("file", "_block").rowsBetween(*before))
+                            .alias("_before_block"))
+    rows = seq.withColumn("_before_row", before_row).join(earlier, ["file", "_block"])
+    lag_s = F.timestamp_diff("SECOND", F.col("ts"), F.greatest("_before_block", "_before_row"))
+    return rows.select("order_id", "ts", "file", "row",
                        F.when(F.col("ts").isNotNull(),
                               F.greatest(F.coalesce(lag_s, F.lit(0)), F.lit(0)) / SECONDS_PER_DAY)
                        .alias("lateness_days"))
