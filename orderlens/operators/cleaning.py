@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import money, parse_timestamp
-from orderlens.operators.lookup import lookup_join
 from orderlens.sources import schemas
 
 TIME_NAME_MARKERS = ("timestamp", "date", "_at")
@@ -74,7 +73,7 @@ def translate_categories(products: DataFrame, lookup: DataFrame, default: str |
     and order. The lookup must hold each source name once, so no row multiplies.
     """
     small = lookup.select(F.col(category_col).alias("_src"), F.col(english_col).alias("_en"))
-    joined = lookup_join(products, small, F.col(category_col) == F.col("_src"), how="left")
+    joined = products.join(small, F.col(category_col) == F.col("_src"), "left")
     english = F.col("_en") if default is None else F.coalesce(F.col("_en"), F.lit(default))
     return joined.select(*[english.alias(c) if c == category_col else F.col(c) for c in products.columns])
 

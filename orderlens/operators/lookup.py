@@ -1,31 +1,10 @@
-"""Joins with small dimension tables.
-
-A side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join is left to the planner, whose adaptive
-execution splits skewed partitions (for example the hot product that holds a
-large share of all order lines).
-"""
+"""Row-count checks before a table is sent whole to every executor."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup that is broadcast to every executor, in rows.
-MAX_BROADCAST_ROWS = 100_000
+from pyspark.sql import DataFrame
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows; reads at most ``rows + 1`` of them."""
     return df.limit(rows + 1).count() <= rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven to be at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def lookup_join(fact: DataFrame, lookup: DataFrame, on: Column | str | list, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` with a lookup, broadcasting the lookup only when its size is checked small."""
-    return fact.join(bounded_broadcast(lookup, max_rows), on, how)

@@ -83,36 +83,26 @@ def repeated_rows(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> D
     return hashed.join(candidates, "_h", "left_semi")
 
 
-# Tables up to this many rows are grouped by their full rows directly; larger
-# ones go through row hashes first.
-DIRECT_ROWS = 1_000_000
-
-
-def without_repeats(df: DataFrame, max_broadcast_candidates: int = 1_000_000, direct_rows: int = DIRECT_ROWS) -> DataFrame:
+def without_repeats(df: DataFrame, max_broadcast_candidates: int = 1_000_000) -> DataFrame:
     """``df`` with one copy of each distinct row (nulls equal nulls).
 
-    For a large table, rows whose hash occurs once are kept as they are,
-    without a shuffle; only the few hash candidates are deduplicated by their
-    full contents. A table proven to have at most ``direct_rows`` rows is
-    simply deduplicated.
+    Rows whose hash occurs once are kept as they are, without a shuffle; only
+    the few hash candidates are deduplicated by their full contents.
     """
-    if has_at_most(df, direct_rows):
-        return df.distinct()
     hashed, candidates = _hash_candidates(df, max_broadcast_candidates)
     unique = hashed.join(candidates, "_h", "left_anti").drop("_h")
     repeated = hashed.join(candidates, "_h", "left_semi").drop("_h").distinct()
     return unique.unionByName(repeated)
 
 
-def duplicate_rows(df: DataFrame, direct_rows: int = DIRECT_ROWS) -> DataFrame:
+def duplicate_rows(df: DataFrame) -> DataFrame:
     """One row ``duplicate_rows``: members of all fully repeated groups (a pair counts 2).
 
-    Nulls compare equal, as grouping treats them. For a large table only hash
-    candidates (``repeated_rows``) are grouped by their full contents; a table
-    proven to have at most ``direct_rows`` rows is grouped directly.
+    Nulls compare equal, as grouping treats them. Only hash candidates
+    (``repeated_rows``) are grouped by their full contents.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    rows = df if has_at_most(df, direct_rows) else repeated_rows(df)
+    rows = repeated_rows(df)
     groups = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("duplicate_rows"))
 
@@ -193,10 +183,12 @@ def orphan_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key
                  skip_null: bool = False) -> DataFrame:
     """One row ``orphan_rows``: child rows whose key finds no parent row (exact match).
 
-    An anti join; the parent side is reduced to its distinct keys first.
+    Child rows are counted per key first, so a key that many rows share crosses
+    the network as a few partial counts.
     """
     c = child.select(F.col(child_key).alias("_k"))
     if skip_null:
         c = c.where(F.col("_k").isNotNull())
+    counts = c.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
     keys = parent.select(F.col(parent_key).alias("_k")).distinct()
-    return c.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    return counts.join(keys, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"))

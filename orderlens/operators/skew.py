@@ -1,17 +1,12 @@
-"""Joins on skewed keys: hot keys are joined by broadcast, the rest by a shuffle join.
+"""Joins on skewed keys: rows of a hot key are spread over several tasks.
 
 One product can hold a tenth of all order lines, and one person hundreds of
 orders. In a shuffle join every row of a key goes to one task, so a hot key
-makes one straggler task (or an out-of-memory failure). A small side (checked
-by its row count) is simply broadcast. Otherwise the hot keys are
-found from a sample of the large side; their rows never enter the shuffle:
-they are joined map-side against the few matching rows of the other side,
-which are broadcast (their number is bounded by ``max_hot_keys`` times the
-rows per key of that side). The remaining keys take the ordinary join, where
-adaptive execution can still split any partition that turns out large.
+makes one straggler task (or an out-of-memory failure). The hot keys are found
+from a sample of the large side. Each of their rows gets one of a few salts from a
+hash of the row, and the matching rows of the other side are repeated once per salt.
 
-The split only changes the plan, never the result: every row takes exactly
-one of the two paths, whatever the sample says.
+The salts only change the plan, never the result, whatever the sample says.
 """
 
 from __future__ import annotations
@@ -21,8 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookup import MAX_BROADCAST_ROWS, has_at_most
-
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.002, fraction: float = 0.01, min_sampled: int = 20,
              max_keys: int = 500, seed: int = 11) -> list:
@@ -41,26 +34,21 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.002, fraction: float = 0.
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                            keys: list | Callable[[], list] | None = None,
-                            max_broadcast_rows: int = MAX_BROADCAST_ROWS, **options) -> DataFrame:
+                            keys: list | Callable[[], list] | None = None, salts: int = 32, **options) -> DataFrame:
     """``big.join(small, key, how)`` without letting a hot key of ``big`` overload one task.
 
-    When ``small`` is proven to hold at most ``max_broadcast_rows`` rows it is
-    broadcast whole: no shuffle, so no skew. Otherwise the hot keys of ``big``
-    (given as ``keys``, a function returning them, or sampled from ``big``)
-    are joined by broadcast and the rest by a shuffle join. ``how`` is
-    ``inner`` or ``left`` (``big`` keeps all its rows).
+    The hot keys of ``big`` are given as ``keys``, by a function returning them, or
+    sampled. Both sides are read once. ``how`` is ``inner`` or ``left`` (``big`` keeps all its rows).
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if has_at_most(small, max_broadcast_rows):
-        return big.join(F.broadcast(small), key, how)
     if callable(keys):
         keys = keys()
     hot = hot_keys(big, key, **options) if keys is None else list(keys)
     if not hot:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    spread = F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(0).cast("int")
+    repeated = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    return (big.withColumn("_salt", spread).join(small.withColumn("_salt", repeated), [key, "_salt"], how)
+            .drop("_salt"))

@@ -236,29 +236,18 @@ def tile_column(order: TileOrder, id_col: str, cut_keys: list[tuple]) -> Column:
 
 
 def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4,
-                sample_size: int = 20_000, collect_limit: int = 100_000, seed: int = 17,
+                sample_size: int = 5_000, collect_limit: int = 5_000, seed: int = 17,
                 materialized: bool = False) -> DataFrame:
     """Add one exact ``NTILE(k)`` column per ordering, computed without a global window.
 
     ``df`` must have one row per ``id_col`` value and be deterministic. It is
     materialized once because selection reads it several times, unless
     ``materialized`` says it is already stored or cheap to recompute.
-    A population of at most ``collect_limit`` rows is settled by one bounded
-    read of its keys; larger ones go through distributed selection.
+    Selection narrows to at most ``collect_limit`` rows around each cut, which
+    it reads to find the exact key.
     """
     base = df if materialized else materialize(df)
-    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
-    head = base.select(*value_cols).limit(collect_limit + 1).toArrow()
-    if head.num_rows <= collect_limit:
-        n = head.num_rows
-        positions = cut_positions(n, k)
-        cuts = {}
-        for o in orders:
-            keys = _SortedKeys(head, o, id_col)
-            cuts[o.name] = [keys.key(p - 1) for p in positions]
-    else:
-        n = base.count()
-        cuts = find_cut_keys(base, id_col, orders, k, n, sample_size, collect_limit, seed)
+    cuts = find_cut_keys(base, id_col, orders, k, base.count(), sample_size, collect_limit, seed)
     return base.withColumns({o.name: tile_column(o, id_col, cuts[o.name]) for o in orders})
 
 
@@ -424,7 +413,7 @@ def find_cut_keys_by_group(base: DataFrame, group_col: str, id_col: str, orders:
 
 
 def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int = 4,
-                         sample_size: int = 20_000, collect_limit: int = 100_000, seed: int = 17,
+                         sample_size: int = 20_000, collect_limit: int = 5_000, seed: int = 17,
                          materialized: bool = False, read_limit: int = 1_000_000,
                          sample_budget: int = 200_000) -> DataFrame:
     """``exact_tiles`` computed separately within each value of ``group_col``.

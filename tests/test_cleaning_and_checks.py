@@ -118,8 +118,8 @@ def test_duplicates_treat_nan_and_signed_zero_as_grouping_does(spark):
     assert got["duplicate_rows"] == want == 4
 
 
-def test_hash_first_and_direct_duplicate_paths_agree(spark):
+def test_hashed_duplicates_equal_plain_grouping(spark):
     from orderlens.operators.quality import duplicate_rows, without_repeats
     df = spark.read.parquet(os.path.join(data_dir("odd"), "order_items.parquet"))
-    assert duplicate_rows(df, direct_rows=0).first()[0] == duplicate_rows(df).first()[0]
-    assert sorted(without_repeats(df, direct_rows=0).collect()) == sorted(without_repeats(df).collect())
+    assert duplicate_rows(df).first()[0] == df.groupBy(*df.columns).count().where("count > 1").agg({"count": "sum"}).first()[0]
+    assert sorted(without_repeats(df).collect()) == sorted(df.distinct().collect())

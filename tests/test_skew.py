@@ -1,4 +1,4 @@
-"""Splitting hot keys off a join changes the plan, never the rows."""
+"""Spreading hot keys of a join changes the plan, never the rows."""
 
 from pyspark.sql import functions as F
 
@@ -17,16 +17,15 @@ def test_split_join_equals_plain_join(spark):
     assert hot_keys(big, "key", fraction=0.5)[0] == "hot"
     for how in ("inner", "left"):
         want = rows_of(big.join(small, "key", how))
-        # max_broadcast_rows=0 forces the split path; the default broadcasts the small side whole
-        assert rows_of(join_splitting_hot_keys(big, small, "key", how, max_broadcast_rows=0, fraction=0.5)) == want
-        assert rows_of(join_splitting_hot_keys(big, small, "key", how, max_broadcast_rows=0, keys=[])) == want
-        assert rows_of(join_splitting_hot_keys(big, small, "key", how, max_broadcast_rows=0,
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how, fraction=0.5)) == want
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how, keys=[])) == want
+        assert rows_of(join_splitting_hot_keys(big, small, "key", how,
                                                keys=lambda: ["hot"])) == want
         assert rows_of(join_splitting_hot_keys(big, small, "key", how)) == want
 
 
-def test_hot_rows_are_joined_by_broadcast(spark):
-    big = spark.range(2000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise("cold").alias("key"))
-    small = spark.createDataFrame([("hot", 1), ("cold", 2)], "key string, w int")
-    plan = join_splitting_hot_keys(big, small, "key", keys=["hot"], max_broadcast_rows=0)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_both_sides_are_read_once(spark, scratch):
+    spark.range(2000).selectExpr("IF(id % 2 = 0, 'hot', 'cold') AS key", "id").write.parquet(f"{scratch}/big")
+    spark.createDataFrame([("hot", 1), ("cold", 2)], "key string, w int").write.parquet(f"{scratch}/small")
+    joined = join_splitting_hot_keys(spark.read.parquet(f"{scratch}/big"), spark.read.parquet(f"{scratch}/small"), "key", keys=["hot"])
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
