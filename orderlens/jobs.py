@@ -230,6 +230,16 @@ def cohort_revenue_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_revenue_curve(_shop(spark, base_dir))
 
 
+def category_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-1 retention of buyers by the categories of their first order."""
+    return cohorts.category_cohort_retention(_shop(spark, base_dir, with_products=True))
+
+
+def seller_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, the share of delivered revenue that the top 1% of sellers hold."""
+    return revenue.seller_concentration(_shop(spark, base_dir))
+
+
 def repeat_purchase_rate_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each cohort's persons with two or more orders."""
     return cohorts.repeat_purchase_rate_by_cohort(_shop(spark, base_dir))

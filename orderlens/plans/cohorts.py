@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import MONEY, exact_percent, month_index, rounded_cents_ratio
+from orderlens.functions.expressions import MONEY, exact_percent, month_index, month_start, rounded_cents_ratio
 from orderlens.plans import sql_fragments as sq
 from orderlens.plans.shop import Shop
+from orderlens.session import materialize
 
 PERSON = "customer_unique_id"
 
@@ -108,12 +109,12 @@ def cohort_revenue_curve(shop: Shop) -> DataFrame:
     is a running sum over the cohort's indexes divided by the cohort size,
     rounded half away from zero to cents.
     """
-    cohorts = customer_cohort(shop)
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"))
-    delivered = (shop.activity().where(F.col("order_status") == "delivered")
-                 .join(shop.valued_lines().select("order_id", "line_value"), "order_id")
-                 .join(cohorts, PERSON)
-                 .withColumn("cohort_index", month_index("month", "cohort_month")))
+    first = F.min("month").over(Window.partitionBy(PERSON))
+    orders = materialize(shop.activity().select(PERSON, "order_id", "order_status", "month", first.alias("cohort_month")))
+    sizes = orders.groupBy("cohort_month", PERSON).agg(F.lit(1)).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"))
+    delivered = (orders.where(F.col("order_status") == "delivered")
+                 .withColumn("cohort_index", month_index("month", "cohort_month"))
+                 .join(shop.valued_lines().select("order_id", "line_value"), "order_id"))
     per = delivered.groupBy("cohort_month", "cohort_index").agg(F.sum("line_value").alias("revenue"))
     running = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("cohort_index")
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -122,6 +123,26 @@ def cohort_revenue_curve(shop: Shop) -> DataFrame:
         rounded_cents_ratio(running, F.col("_size")).alias("cumulative_revenue_per_customer"))
 
 
+def category_cohort_retention(shop: Shop) -> DataFrame:
+    """Buyers by the categories of their first order, and how many ordered again in the next month.
+
+    A buyer counts once in each category of the order. Buyers whose first order falls in
+    the last month of the data are left out: their next month is not over.
+    """
+    latest = shop.analysis_date().select(month_start(F.date_sub("analysis_date", 1)).alias("_last"))
+    orders = shop.activity().groupBy(PERSON, "order_id").agg(F.min("ts").alias("ts"), F.collect_set("month").alias("months"))
+    persons = orders.groupBy(PERSON).agg(F.min(F.struct("ts", "order_id")).alias("first"),
+                                         F.array_distinct(F.flatten(F.collect_set("months"))).alias("months"))
+    month = month_start("first.ts")
+    returned = F.array_contains("months", F.add_months(month, 1))
+    started = persons.crossJoin(F.broadcast(latest)).where(month < F.col("_last")).select(
+        PERSON, F.col("first.order_id").alias("order_id"), returned.alias("returned"))
+    bought = shop.with_category(started.join(shop.items.select("order_id", "product_id"), "order_id"))
+    once = bought.select(PERSON, "returned", "product_category_name").distinct()
+    per = once.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("persons"), F.count_if("returned").alias("retained_persons"))
+    return per.withColumn("retention_rate", exact_percent("retained_persons", "persons"))
+
+
 def repeat_purchase_rate_by_cohort(shop: Shop) -> DataFrame:
     """Per cohort: persons, persons with at least two distinct orders, and their share."""
     per_person = shop.activity().groupBy(PERSON).agg(
@@ -209,3 +230,18 @@ SELECT strftime(cohort_month, '%Y-%m') AS cohort, max(total_customers) AS new_cu
 """ + ",\n".join(
     f"  coalesce(max(retention_rate) FILTER (WHERE cohort_index = {m}), CAST(0 AS DECIMAL(5,2))) AS \"Month {m}\""
     for m in range(1, 13)) + "\nFROM r GROUP BY cohort_month"
+
+
+CATEGORY_COHORT_RETENTION_SQL = f"""
+WITH o AS (SELECT order_id, customer_id, {sq.ts('order_purchase_timestamp')} AS ts FROM shop_orders),
+a AS (SELECT c.customer_unique_id AS p, o.order_id, o.ts, {sq.month('o.ts')} AS month
+      FROM o JOIN shop_customers c ON o.customer_id = c.customer_id WHERE o.ts IS NOT NULL),
+f AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY p ORDER BY ts, order_id) = 1),
+r AS (SELECT f.p, f.order_id, EXISTS (SELECT 1 FROM a WHERE a.p = f.p AND a.month = f.month + INTERVAL 1 MONTH) AS retained
+      FROM f WHERE f.month < (SELECT max({sq.month('ts')}) FROM o)),
+k AS (SELECT DISTINCT r.p, r.retained, coalesce(t.product_category_name_english, 'unknown') AS category
+      FROM r JOIN order_items i ON r.order_id = i.order_id JOIN products d ON i.product_id = d.product_id
+      LEFT JOIN product_category t ON d.product_category_name = t.product_category_name)
+SELECT category AS product_category_name, count(*) AS persons, count(*) FILTER (retained) AS retained_persons,
+       {sq.percent('count(*) FILTER (retained)', 'count(*)')} AS retention_rate
+FROM k GROUP BY 1"""

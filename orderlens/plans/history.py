@@ -76,7 +76,7 @@ def monthly_segment_snapshots(shop: Shop, first: dt.date = dt.date(2021, 2, 1),
     within each date.
     """
     metrics = metrics_as_of_each(materialize(monthly_activity(shop)), first, last)
-    scored = exact_tiles_by_group(metrics, "as_of", PERSON, score_orders())
+    scored = exact_tiles_by_group(metrics, "as_of", PERSON, score_orders()[:2])
     seg = scored.withColumn("rfm_segment", segment_label())
     return seg.groupBy("as_of", "rfm_segment").agg(
         F.count(F.lit(1)).alias("persons"), F.sum("monetary").cast(MONEY).alias("monetary"))

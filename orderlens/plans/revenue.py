@@ -9,7 +9,7 @@ that holds most customers contributes at most k rows per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, exact_percent, month_start, parse_timestamp
@@ -21,12 +21,45 @@ PERSON = "customer_unique_id"
 
 
 def monthly_revenue(shop: Shop) -> DataFrame:
-    """Per purchase month: distinct delivered orders, distinct buyers and revenue."""
+    """Per purchase month: distinct delivered orders, distinct buyers and revenue.
+
+    Lines are summed per order and buyer first, then per buyer, then per month, so
+    distinct counts need no copies of the lines.
+    """
     lines = shop.order_lines(delivered_only=True).where(F.col("ts").isNotNull())
-    return lines.groupBy(month_start("ts").alias("month")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct(PERSON).alias("buyers"),
-        F.sum("line_value").cast(MONEY).alias("revenue"))
+    month = month_start("ts").alias("month")
+    orders = lines.groupBy(month, "order_id", PERSON).agg(F.sum("line_value").alias("revenue"))
+    # An order sent twice can name two buyers; it counts once, for the first of them.
+    first = F.row_number().over(Window.partitionBy("month", "order_id").orderBy(PERSON)) == 1
+    buyers = (orders.withColumn("_first", first).groupBy("month", PERSON)
+              .agg(F.count_if("_first").alias("orders"), F.sum("revenue").alias("revenue")))
+    return buyers.groupBy("month").agg(F.sum("orders").alias("orders"), F.count(PERSON).alias("buyers"),
+                                       F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
+def seller_concentration(shop: Shop, top_percent: int = 1) -> DataFrame:
+    """Per purchase month: how much delivered revenue the ``top_percent`` % of sellers with most revenue hold.
+
+    Their number is rounded up. Sellers are first counted per month and revenue, so
+    ranking runs over different amounts, not over sellers. Lines without a seller count
+    in ``revenue`` only.
+    """
+    lines = (shop.delivered_orders().where(F.col("ts").isNotNull())
+             .select("order_id", month_start("ts").alias("month")).join(shop.valued_lines(), "order_id"))
+    value = F.coalesce("line_value", F.lit(0)).cast(MONEY)
+    per_seller = lines.groupBy("month", "seller_id").agg(F.sum(value).alias("amount"))
+    months = per_seller.groupBy("month").agg(F.count("seller_id").alias("sellers"), F.sum("amount").alias("revenue"))
+    top = F.ceil(F.col("sellers") * top_percent / 100)
+    amounts = per_seller.where("seller_id IS NOT NULL").groupBy("month", "amount").agg(F.count("*").alias("n"))
+    above = F.coalesce(F.sum("n").over(Window.partitionBy("month").orderBy(F.desc("amount"))
+                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    held = (amounts.withColumn("_above", above).join(months.select("month", top.alias("_top")), "month")
+            .where("_above < _top").groupBy("month")
+            .agg(F.sum(F.col("amount") * F.least("n", F.col("_top") - F.col("_above"))).alias("top_revenue")))
+    share = F.when(F.col("revenue") > 0, exact_percent("top_revenue", "revenue", MONEY))
+    return months.join(held, "month", "left").withColumn("top_revenue", F.coalesce("top_revenue", F.lit(0)).cast(MONEY)).select(
+        "month", "sellers", top.cast("bigint").alias("top_sellers"), F.col("revenue").cast(MONEY).alias("revenue"),
+        "top_revenue", share.alias("top_share"))
 
 
 def delivered_category_lines(shop: Shop) -> DataFrame:
@@ -202,3 +235,18 @@ SELECT month, CAST(n AS BIGINT) AS delivered_orders, CAST(late AS BIGINT) AS lat
        {sq.percent('late', 'n')} AS late_share, CAST(mean_late AS DOUBLE) AS mean_late_days,
        CAST(mean_deliver AS DOUBLE) AS mean_days_to_deliver
 FROM g"""
+
+
+SELLER_CONCENTRATION_SQL = f"""
+WITH l AS (SELECT {sq.month('o.ts')} AS month, i.seller_id, coalesce({sq.value('i')}, 0) AS v
+           FROM {_O} o JOIN order_items i ON o.order_id = i.order_id
+           WHERE o.order_status = 'delivered' AND o.ts IS NOT NULL),
+m AS (SELECT month, count(DISTINCT seller_id) AS sellers, sum(v) AS revenue FROM l GROUP BY 1),
+s AS (SELECT month, v, row_number() OVER (PARTITION BY month ORDER BY v DESC) AS place
+      FROM (SELECT month, seller_id, sum(v) AS v FROM l WHERE seller_id IS NOT NULL GROUP BY 1, 2)),
+t AS (SELECT m.month, coalesce(sum(s.v), 0) AS top FROM m LEFT JOIN s
+      ON s.month = m.month AND s.place <= (m.sellers + 99) // 100 GROUP BY 1)
+SELECT m.month, m.sellers, CAST((m.sellers + 99) // 100 AS BIGINT) AS top_sellers, CAST(m.revenue AS DECIMAL(18,2)) AS revenue,
+       CAST(t.top AS DECIMAL(18,2)) AS top_revenue,
+       CASE WHEN m.revenue > 0 THEN {sq.percent('t.top', 'm.revenue')} END AS top_share
+FROM m JOIN t ON m.month = t.month"""

@@ -18,6 +18,7 @@ from orderlens.plans import sql_fragments as sq
 from orderlens.plans.cohorts import CUSTOMER_COHORT_SQL
 from orderlens.plans.rfm import PERSON, RFM_SEGMENTATION_AS_OF_2023_SQL, RFM_SEGMENTATION_SQL
 from orderlens.plans.shop import Shop
+from orderlens.session import materialize
 
 SEGMENT = "rfm_segment"
 
@@ -151,10 +152,12 @@ def top_sellers_per_segment(shop: Shop, segments: DataFrame, k: int = 10) -> Dat
     """
     per = segment_lines(shop, segments).groupBy(SEGMENT, "seller_id").agg(
         F.sum("line_value").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"))
-    shared = with_shares(per, [SEGMENT], {"share_of_segment_revenue": "revenue"})
-    top = top_k_per_group(shared, [SEGMENT], [F.col("revenue").desc_nulls_first(), F.col("seller_id").asc()],
-                          k, "seller_rank")
-    return top.select(SEGMENT, "seller_id", "revenue", F.col("orders").cast("bigint"), "share_of_segment_revenue",
+    per = materialize(per)
+    total = per.groupBy(SEGMENT).agg(F.sum("revenue").alias("_total"))
+    top = top_k_per_group(per, [SEGMENT], [F.col("revenue").desc_nulls_first(), F.col("seller_id").asc()],
+                          k, "seller_rank").join(total, SEGMENT)
+    return top.select(SEGMENT, "seller_id", "revenue", F.col("orders").cast("bigint"),
+                      exact_percent("revenue", "_total").alias("share_of_segment_revenue"),
                       F.col("seller_rank").cast("int"))
 
 

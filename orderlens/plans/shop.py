@@ -17,7 +17,7 @@ from orderlens.functions.expressions import line_value, month_start, parse_times
 from orderlens.operators.cleaning import product_categories
 from orderlens.operators.skew import hot_keys, join_splitting_hot_keys
 from orderlens.sources import schemas
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import bind_schema, read_table
 
 DELIVERED = "delivered"
 
@@ -36,9 +36,12 @@ class Shop:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str, fmt: str = "parquet", with_products: bool = True) -> "Shop":
-        """Read the tables from ``base_dir`` (one ``<table>.<fmt>`` per table) by their declared schemas."""
+        """Read the tables from ``base_dir`` (one ``<table>.<fmt>`` per table) by their declared schemas.
+
+        Columns are bound by name; an absent one raises ``MissingColumnError``.
+        """
         def read(name):
-            return read_table(spark, base_dir, name, fmt, schema=schemas.RAW_STORED[name])
+            return bind_schema(read_table(spark, base_dir, name, fmt), schemas.RAW_STORED[name])
         return cls(
             orders=read(schemas.ORDERS),
             customers=read(schemas.CUSTOMERS),
@@ -88,8 +91,8 @@ class Shop:
     def with_category(self, lines: DataFrame) -> DataFrame:
         """Lines joined to their product's English category (inner, every product row copy counts).
 
-        The join splits off hot products (a single product can hold a tenth of
-        all lines): their lines are joined by broadcast, the rest by a shuffle.
+        The join spreads the lines of hot products (a single product can hold a
+        tenth of all lines) over several tasks.
         """
         return join_splitting_hot_keys(lines, self.product_category(), "product_id", keys=self.hot_products)
 

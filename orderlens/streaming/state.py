@@ -66,6 +66,11 @@ def customer_state(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customer_rows"))
 
 
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on disk, so that it may outgrow an executor's memory.
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _log_writer(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -77,7 +82,13 @@ def _start(state: DataFrame, state_dir: str, name: str, available_now: bool) ->
     writer = (state.writeStream.outputMode("update").foreachBatch(_log_writer(os.path.join(state_dir, name)))
               .option("checkpointLocation", os.path.join(state_dir, "_checkpoints", name)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    conf = state.sparkSession.conf
+    before = conf.get(STORE_SETTING)
+    conf.set(STORE_SETTING, DISK_STORE)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STORE_SETTING, before)
 
 
 def start_state_streams(spark: SparkSession, orders_dir: str, items_dir: str, customers_dir: str | None,

@@ -46,6 +46,8 @@ CASES = [
     (jobs.check_sanity, etl.CHECK_SANITY_SQL),
     (jobs.referential_integrity_report, etl.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (jobs.daily_revenue, revenue.DAILY_REVENUE_SQL),
+    (jobs.seller_concentration, revenue.SELLER_CONCENTRATION_SQL),
+    (jobs.category_cohort_retention, cohorts.CATEGORY_COHORT_RETENTION_SQL),
     (jobs.clean_customers, etl.CLEAN_CUSTOMERS_SQL),
     (jobs.clean_orders, etl.CLEAN_ORDERS_SQL),
     (jobs.clean_order_items, etl.CLEAN_ORDER_ITEMS_SQL),
