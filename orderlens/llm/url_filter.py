@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import let, stored
@@ -82,10 +82,10 @@ def judge(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame, rows_per_
     have these names are replaced.
     """
     names = ["host", "path", "rule", "verdict", "unwanted_score"]
-    order = Window.partitionBy("unwanted").orderBy(F.xxhash64("url"), "url")
-    sample = stored(lexical(with_parts(labelled.where("url IS NOT NULL AND unwanted IS NOT NULL").select("url", "unwanted")
-                                       .distinct().withColumn("place", F.row_number().over(order))
-                                       .where(f"place <= {rows_per_label}"))), "labelled_urls")
+    known = labelled.where("url IS NOT NULL").select("url", "unwanted").distinct()
+    # Each partition hands on its first rows only, so no task sees all addresses of a label.
+    bad, good = (known.where(label).orderBy(F.xxhash64("url"), "url").limit(rows_per_label) for label in ("unwanted", "NOT unwanted"))
+    sample = stored(lexical(with_parts(bad.unionByName(good))), "labelled_urls")
     parted = with_parts(urls.drop(*names)).withColumn("_rule", matching_rule(rules))
     plain = urls.drop(*names).columns
     if sample.select("unwanted").distinct().count() < 2:
