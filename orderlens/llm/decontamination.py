@@ -49,10 +49,11 @@ class Templates:
         self.seen[word] = found
         return found
 
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    def tokens(self, text: str, names: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Template hashes and kinds of a text's tokens, and the words.
 
-        A capitalised word is a name only inside a sentence; a unit is one only after a number.
+        A capitalised word is a name only inside a sentence, and never without ``names``; a unit is one
+        only after a number.
         """
         words = text.split()
         rows = [self.seen.get(w) or self.word(w) for w in words]
@@ -63,7 +64,7 @@ class Templates:
         ends = np.fromiter((r[2] for r in rows), bool, len(rows))
         first = np.concatenate([[True], ends[:-1]])
         after_number = np.concatenate([[False], kinds[:-1] == NUMERIC])
-        kinds[(kinds == NAME) & first | (kinds == UNIT) & ~after_number] = LITERAL
+        kinds[(kinds == NAME) & (first | (not names)) | (kinds == UNIT) & ~after_number] = LITERAL
         real = hashes != 0
         if not real.all():
             words = [w for w, r in zip(words, real, strict=True) if r]
@@ -71,18 +72,19 @@ class Templates:
         return np.where(kinds == LITERAL, hashes, KINDS[kinds]), kinds, words
 
 
-def windows(texts: DataFrame, key: str, size: int, literals: int, held: np.ndarray | None = None) -> DataFrame:
+def windows(texts: DataFrame, key: str, size: int, literals: int, held: np.ndarray | None = None,
+            names: bool = True) -> DataFrame:
     """``key, place, template, slots`` for every window of ``size`` template tokens with enough literal words.
 
     ``slots`` holds the lower-cased value of each placeholder and null for each literal word. With
-    ``held``, only windows that the filter may hold are returned.
+    ``held``, only windows that the filter may hold are returned. Without ``names``, names are literal words.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for batch in batches:
             keys, places, found, slots = [], [], [], []
             for name, text in zip(batch[key].to_pylist(), batch["text"].to_pylist(), strict=True):
-                hashes, kinds, words = templates.tokens(text or "")
+                hashes, kinds, words = templates.tokens(text or "", names)
                 runs = window_hashes(hashes, size)
                 if not len(runs):
                     continue
@@ -108,14 +110,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
 
     A part is at least ``size`` template tokens in a row, ``literals`` of them ordinary words.
     ``n_windows`` counts the matching windows of the best aligned passage and ``reworded``
-    tells that some slot holds another value than the item.
+    tells that some slot holds another value than the item. Where the values of a passage
+    contradict each other, its windows with the item's own values still count.
 
     A filter of fixed size over the benchmark's windows drops nearly all document windows where
     they arise; the join decides. Case, white space and punctuation make no difference. Items with
     fewer tokens than a window match nothing, as do null and empty texts. Rows without an id are
     left out, and rows that repeat one count as one document or item.
     """
-    items = stored(windows(benchmark, "item_id", size, literals).distinct(), "benchmark_windows")
+    # Texts in capitals or small letters show no names, so the items' names also stand as plain words.
+    items = stored(windows(benchmark, "item_id", size, literals).unionByName(
+        windows(benchmark, "item_id", size, literals, names=False)).distinct(), "benchmark_windows")
 
     def place_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,14 +131,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
     met = (windows(docs, "doc_id", size, literals, held).withColumnsRenamed({"place": "doc_place", "slots": "doc_slots"})
            .join(items, "template").withColumn("shift", F.col("doc_place") - F.col("place")))
     pairs = F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda p: p.item.isNotNull())
-    # A passage is as long as its item at most, so the values of one passage stay few.
+    differs = F.exists(pairs, lambda p: p.item != p.doc)
+    # A passage is as long as its item at most, so its places and values stay few.
     passages = (met.groupBy("doc_id", "item_id", "shift")
-                .agg(F.count_distinct("place").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
+                .agg(F.size(F.collect_set("place")).alias("all"), F.size(F.collect_set(F.when(~differs, F.col("place")))).alias("equal"),
+                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
     one_to_one = ((F.size(F.array_distinct("values.item")) == F.size("values"))
                   & (F.size(F.array_distinct("values.doc")) == F.size("values")))
-    reworded = F.exists("values", lambda p: p.item != p.doc)
-    return (passages.where(one_to_one).groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("n_windows", reworded.alias("reworded"))).alias("best"))
+    found = passages.select("doc_id", "item_id", F.struct(
+        F.when(one_to_one, F.col("all")).otherwise(F.col("equal")).cast("long").alias("n_windows"),
+        (one_to_one & (F.col("equal") < F.col("all"))).alias("reworded")).alias("passage"))
+    return (found.where("passage.n_windows > 0").groupBy("doc_id", "item_id").agg(F.max("passage").alias("best"))
             .select("doc_id", "item_id", "best.n_windows", "best.reworded"))
 
 

@@ -27,6 +27,20 @@ def test_copies_and_reworded_questions_are_found(spark):
     assert got == {0: (1, False), 1: (1, False), 2: (1, True)}
 
 
+def test_copied_parts_count_beside_contradicting_values(spark):
+    # Anna becomes two people, but eight words in a row are the question's own.
+    text = "A farmer called Berta sells 12 kg of apples to Carla and 30 boxes of pears to the market in town"
+    assert leaks(spark, [text, text.replace("the market in town", "a shop")]) == {0: (1, False)}
+
+
+def test_letter_case_hides_no_names(spark):
+    # An invented question with a name in every window.
+    item = "Then Anna gave Boris her old red kite while Clara and Dora watched from Elm bridge near Fulda"
+    bench = spark.createDataFrame([(7, item)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, item.lower()), (2, item.upper()), (3, item)], "doc_id int, text string")
+    assert {r.doc_id for r in decontamination.contaminated(docs, bench).collect()} == {1, 2, 3}
+
+
 def test_no_benchmark_or_documents(spark):
     empty = spark.createDataFrame([], "doc_id int, item_id int, text string")
     docs = spark.createDataFrame([(1, QUESTION), (None, QUESTION)], "doc_id int, text string")
