@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import MIX, stored, window_hashes, word_hashes
@@ -107,8 +107,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: i
     0.9996 under the default ``tables`` and ``rows``; only confirmed links count.
 
     Equal sets become one class before any comparison, so exact copies cost one row
-    each. Classes that meet in tables led by one document form a comparison group;
-    groups above ``BLOCK_SHINGLES`` are compared block against block in several tasks.
+    each. Classes that meet in tables led by one document, the one with the smallest id, form a
+    comparison group. Groups above ``BLOCK_SHINGLES`` are dealt out in blocks, each with the leader,
+    so near copies of the leader cost one comparison each; only the others are then held against all blocks.
 
     Null or empty texts have no shingles and link with nothing. Rows that repeat an id
     each get a row in the result; they share the group. A null id gets a null
@@ -120,30 +121,48 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: i
     classes = stored(linked.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("left_keys").alias("left_keys"),
                                                F.first("right_keys").alias("right_keys")), "shingle_classes")
 
-    keyed = (classes.select("node", "n_shingles", "right_keys", F.explode("left_keys").alias("left"))
-             .select("node", "n_shingles", "left", F.explode("right_keys").alias("right"))
-             .select("node", "n_shingles", F.xxhash64("left", "right").alias("key")))
-    met = (keyed.withColumn("leader", F.min("node").over(Window.partitionBy("key")))
-           .where("leader != node").select("leader", "node", "n_shingles").distinct())
-    met = stored(met, "shingle_candidates")
-    leaders = (met.select("leader").distinct()
-               .join(classes.select(F.col("node").alias("leader"), "n_shingles"), "leader")
-               .select("leader", F.col("leader").alias("node"), "n_shingles"))
-    members = met.unionByName(leaders)
-    blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
-    tasks = (members.join(blocks, "leader").select("leader", "node", block, other)
-             .select("leader", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    keyed = (classes.select("node", "right_keys", F.explode("left_keys").alias("left"))
+             .select("node", "left", F.explode("right_keys").alias("right"))
+             .select("node", F.xxhash64("left", "right").alias("key")))
+    # A join rather than a window: Spark can split the rows of a table that very many documents share.
+    leaders = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
+    met = stored(keyed.join(leaders, "key").where("leader != node").select("leader", "node").distinct(), "shingle_candidates")
+    members = (met.unionByName(met.select("leader", F.col("leader").alias("node")).distinct())
+               .join(classes.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"))
+
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias(name))
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(name)).cast("int")
+
+    def every(name: str) -> Column:
+        return F.sequence(F.lit(0), F.col(name) - 1)
 
     def confirm(table: pa.Table) -> pa.Table:
-        sets = [shingles(t.as_py(), size) for t in table["text"]]
-        found = similar_pairs(table["node"].to_numpy(), sets, percent)
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+        # The leader has the smallest id, so it comes first and takes its near copies out of the comparison.
+        table = table.sort_by("node")
+        found = similar_pairs(table["node"].to_numpy(), [shingles(t.as_py(), size) for t in table["text"]], percent)
+        return pa.table({"leader": table["leader"][:len(found)], "a": pa.array([x for x, _ in found], pa.int64()),
+                         "b": pa.array([x for _, x in found], pa.int64())})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
-    links = tasks.join(texts, "node").groupBy("leader", "low", "high").applyInArrow(confirm, "a long, b long")
-    groups = connected(stored(links.distinct(), "confirmed_links"))
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        return tasks.join(texts, "node").groupBy("leader", "low", "high").applyInArrow(confirm, "leader long, a long, b long")
+
+    placed = stored(members.join(blocks_of(members, "blocks"), "leader").withColumn(
+        "high", F.explode(F.when(F.col("node") == F.col("leader"), every("blocks")).otherwise(F.array(block("blocks"))))), "comparison_blocks")
+    links = stored(compared(placed.select("leader", "node", F.lit(0).alias("low"), "high")), "confirmed_links")
+    # What its leader did not take meets the other blocks of its group.
+    apart = placed.where("blocks > 1 AND node != leader").join(
+        links.where("b = leader").select("leader", F.col("a").alias("node")), ["leader", "node"], "left_anti")
+    if not apart.isEmpty():
+        parts = blocks_of(apart, "parts")
+        tasks = (apart.join(parts, "leader").select("leader", "node", block("parts").alias("low"), F.explode(every("blocks")).alias("high"))
+                 .unionByName(placed.join(parts, "leader").select("leader", "node", F.explode(every("parts")).alias("low"), "high")))
+        links = stored(links.unionByName(compared(tasks.distinct())), "confirmed_links")
+    groups = connected(links.select("a", "b"))
     named = (classes.select(*same, "node").join(groups, "node", "left")
              .select(*same, F.coalesce("component", "node").alias("component_id")))
     component = F.coalesce("component_id", "doc_id")
