@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import MIX, stored, window_hashes, word_hashes
@@ -124,9 +124,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: i
     keyed = (classes.select("node", "right_keys", F.explode("left_keys").alias("left"))
              .select("node", "left", F.explode("right_keys").alias("right"))
              .select("node", F.xxhash64("left", "right").alias("key")))
-    # A join rather than a window: Spark can split the rows of a table that very many documents share.
-    leaders = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    met = stored(keyed.join(leaders, "key").where("leader != node").select("leader", "node").distinct(), "shingle_candidates")
+    met = stored(keyed.withColumn("leader", F.min("node").over(Window.partitionBy("key")))
+                 .where("leader != node").select("leader", "node").distinct(), "shingle_candidates")
     members = (met.unionByName(met.select("leader", F.col("leader").alias("node")).distinct())
                .join(classes.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node"))
 
