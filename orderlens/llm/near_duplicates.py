@@ -150,8 +150,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: i
     def compared(tasks: DataFrame) -> DataFrame:
         return tasks.join(texts, "node").groupBy("leader", "low", "high").applyInArrow(confirm, "leader long, a long, b long")
 
-    placed = stored(members.join(blocks_of(members, "blocks"), "leader").withColumn(
-        "high", F.explode(F.when(F.col("node") == F.col("leader"), every("blocks")).otherwise(F.array(block("blocks"))))), "comparison_blocks")
+    placed = members.join(blocks_of(members, "blocks"), "leader").withColumn(
+        "high", F.explode(F.when(F.col("node") == F.col("leader"), every("blocks")).otherwise(F.array(block("blocks")))))
     links = stored(compared(placed.select("leader", "node", F.lit(0).alias("low"), "high")), "confirmed_links")
     # What its leader did not take meets the other blocks of its group.
     apart = placed.where("blocks > 1 AND node != leader").join(
