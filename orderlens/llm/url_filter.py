@@ -6,6 +6,7 @@ how often labelled addresses with the same ending were unwanted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -70,6 +71,24 @@ def lexical(urls: DataFrame) -> DataFrame:
         "entropy": let(F.split("host", ""), entropy), "suffix": F.element_at(labels, -1)})
 
 
+def examples(known: DataFrame, rows_per_label: int) -> DataFrame:
+    """For either label, the ``rows_per_label`` addresses with the lowest hashes; all if there are fewer.
+
+    Hashes spread evenly, so the label's count tells below which hash they lie. Only those few
+    rows are sorted, however many addresses and partitions there are.
+    """
+    counts = {r["unwanted"]: r["n"] for r in known.groupBy("unwanted").agg(F.count("*").alias("n")).collect()}
+    # Ten standard deviations more than asked for, so that enough rows lie below the bound.
+    wanted = rows_per_label + 10 * math.sqrt(rows_per_label) + 20
+
+    def lowest(label: bool) -> DataFrame:
+        bound = int(min(1.0, wanted / max(counts.get(label, 0), 1)) * 2**64) - 2**63 - 1
+        own = known.where((F.col("unwanted") == label) & (F.xxhash64("url") <= bound))
+        return own.orderBy(F.xxhash64("url"), "url").limit(rows_per_label)
+
+    return lowest(True).unionByName(lowest(False))
+
+
 def judge(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame, rows_per_label: int = 5000) -> DataFrame:
     """Add ``host, path, rule, verdict, unwanted_score`` to rows with a ``url``.
 
@@ -83,9 +102,7 @@ def judge(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame, rows_per_
     """
     names = ["host", "path", "rule", "verdict", "unwanted_score"]
     known = labelled.where("url IS NOT NULL").select("url", "unwanted").distinct()
-    # Each partition hands on its first rows only, so no task sees all addresses of a label.
-    bad, good = (known.where(label).orderBy(F.xxhash64("url"), "url").limit(rows_per_label) for label in ("unwanted", "NOT unwanted"))
-    sample = stored(lexical(with_parts(bad.unionByName(good))), "labelled_urls")
+    sample = stored(lexical(with_parts(examples(known, rows_per_label))), "labelled_urls")
     parted = with_parts(urls.drop(*names)).withColumn("_rule", matching_rule(rules))
     plain = urls.drop(*names).columns
     if sample.select("unwanted").distinct().count() < 2:

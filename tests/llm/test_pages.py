@@ -30,6 +30,15 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script
 <section id="comments"><p>First!</p></section><footer>&copy; me</footer>"""
 
 
+def test_examples_are_the_addresses_with_the_lowest_hashes(spark):
+    known = spark.range(20_000).selectExpr("concat('https://a.example/', id) AS url", "id % 100 = 0 AS unwanted")
+    hashed = [(r.h, r.url, r.unwanted) for r in known.selectExpr("xxhash64(url) AS h", "*").collect()]
+    for rows in (1, 50, 1000):
+        lowest = {url for label in (True, False) for _, url, _ in sorted(x for x in hashed if x[2] == label)[:rows]}
+        assert {r.url for r in url_filter.examples(known, rows).collect()} == lowest
+    assert url_filter.examples(known.limit(0), 5).count() == 0
+
+
 def test_article_text():
     inside, around = page_text.page_lines(PAGE.format(body="<article><h1>A &amp; B</h1><p><b>bold\n  text</b> &lt;i&gt;<p>x<br>y &#233;<!-- no --></article>Else"))
     assert (inside, around) == (["A & B", "bold text <i>", "x", "y é"], ["Else"])
