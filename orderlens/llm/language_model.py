@@ -1,12 +1,13 @@
-"""Scoring texts with an n-gram model held in a log-frequency Bloom filter.
+"""Scoring texts with a word-pair model whose frequent pairs lie in a log-frequency Bloom filter.
 
 The filter stores how frequent a pair of words is, not the pair: one entry for each step of a
 logarithmic scale. A reader probes step by step until an entry is missing, which gives the count
 to within a factor of the square root of two.
 
-What tasks receive has a proven size. Only words and pairs with more than 1 / ``SLOTS`` of all
-tokens go into the vocabulary and the filter, so there are at most ``SLOTS`` of each, however
-large the corpus is. Rarer words are joined by hash.
+Every pair of the training texts counts. Only words and pairs with more than 1 / ``SLOTS`` of all
+tokens go into the vocabulary and the filter that every task receives, so there are at most
+``SLOTS`` of each, however large the corpus is. The exact counts of all pairs are kept in parts,
+whose number grows with the corpus; texts send the pairs that the filter lacks to their part.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import MIX, bit_positions, has_bits, stored, word_hashes
@@ -26,14 +28,18 @@ FILTER_BITS, PROBES = 1 << 24, 6
 # The end of a text. It is counted as a token, and stands before the first word of the next text.
 END = np.uint64(1)
 CHUNK = 1_000_000
+# Training tokens for each part of the pair counts, and parts that there are at least.
+PART_TOKENS, LEAST_PARTS = 4_000_000, 1024
+# How many occurrences the single-word probabilities weigh after a word.
+PRIOR = 100.0
 
 
 @dataclass(frozen=True)
 class PairModel:
     """``words`` (sorted hashes) with ``counts`` in training, and the filter of pairs.
 
-    After a word, a pair's count on the filter's scale times ``scale`` is its probability; any
-    other word has its base probability times ``backoff``.
+    After a word, a pair's count on the filter's scale times ``scale`` is its probability. Any other
+    word has its base probability, plus its count after that word / ``PRIOR``, times ``backoff``.
     """
 
     words: np.ndarray
@@ -61,8 +67,20 @@ class PairModel:
             out[left] += 1
         return out
 
-    def log_base(self) -> np.ndarray:
-        return np.log10((self.counts + 1) / (self.n_tokens + self.n_words + 1))
+    def log_base(self, counts: np.ndarray | None = None) -> np.ndarray:
+        return np.log10(((self.counts if counts is None else counts) + 1) / (self.n_tokens + self.n_words + 1))
+
+    def pair_keys(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token but the first, the key of its pair with the one before, and the part that counts it.
+
+        The upper half of a key stands for the second word, the lower for the first: its place in the
+        vocabulary, or a hash from ``SLOTS`` up. All pairs that end in the same rare word lie in one part.
+        """
+        at, known = self.find(tokens)
+        code = np.where(known, at.astype(np.uint64), SLOTS + (tokens >> 32) % ((1 << 32) - SLOTS))
+        spread = tokens[1:] + np.where(known[1:], tokens[:-1] * MIX, np.uint64(0))
+        parts = LEAST_PARTS + self.n_tokens // PART_TOKENS
+        return code[1:] << 32 | code[:-1], ((spread * MIX) >> 32).astype(np.int64) % parts
 
 
 def entry(pairs: np.ndarray, step: np.ndarray) -> np.ndarray:
@@ -84,42 +102,92 @@ def streams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         yield len(parts) // 2, np.concatenate(parts)
 
 
-def counted(docs: DataFrame, keys) -> DataFrame:
-    """``key, n``: how often each key that ``keys(tokens)`` gives occurs."""
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values, compressed with all first bytes before all second ones."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * 8, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, size).T.copy().view(np.uint64).ravel()
+
+
+def packed(part: np.ndarray, key: np.ndarray, value: np.ndarray) -> dict[str, pa.Array]:
+    """``part, size, key, value``: one row with the keys and values of each part. ``part`` is sorted."""
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    return {"part": pa.array(part[cuts[:-1]]), "size": pa.array(np.diff(cuts)),
+            **{name: pa.array([pack(v[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+               for name, v in (("key", key), ("value", value))}}
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts."""
+    order = np.argsort(keys)
+    new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return keys[order][new], np.add.reduceat(n[order], new)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``key, n``: how often each word (by hash) occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, tokens in streams(batch["text"]):
-                found, n = np.unique(keys(tokens), return_counts=True)
+                found, n = np.unique(tokens, return_counts=True)
                 yield pa.record_batch({"key": found.view(np.int64), "n": n})
 
     return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def pair_counts(docs: DataFrame, model: PairModel) -> DataFrame:
+    """``part, size, key, value``: a row for each part, with the keys of its pairs in order and their counts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens in streams(batch["text"]):
+                keys, parts = model.pair_keys(np.concatenate([[END], tokens]))
+                order = np.lexsort((keys, parts))
+                keys, parts = keys[order], parts[order]
+                new = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(parts, prepend=-1) != 0))
+                yield pa.record_batch(packed(parts[new], keys[new], np.diff(np.append(new, len(keys)))))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        sizes = rows["size"].to_pylist()
+        keys, n = (np.concatenate([unpack(*x) for x in zip(rows[c].to_pylist(), sizes, strict=True)]) for c in ("key", "value"))
+        keys, n = summed(keys, n)
+        return pa.table(packed(np.full(len(keys), rows["part"][0].as_py()), keys, n))
+
+    kind = "part long, size long, key binary, value binary"
+    return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, kind).groupBy("part").applyInArrow(merge, kind)
+
+
 def train(docs: DataFrame) -> tuple[PairModel, DataFrame]:
-    """The model, and the count of every word: ``key`` (hash), ``n``. Counts cover all of ``docs``."""
-    counts = stored(counted(docs, lambda tokens: tokens), "word_counts")
+    """The model, and the counts of all pairs as ``pair_counts`` gives them. Both cover all of ``docs``."""
+    counts = stored(word_counts(docs), "word_counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     frequent = counts.where(f"n * {SLOTS}L > {total['n']}L").toArrow()
     order = np.argsort(frequent["key"].to_numpy().view(np.uint64))
     words, n = frequent["key"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]
     plain = PairModel(words, n, total["n"], total["words"], np.zeros(FILTER_BITS // 64, np.uint64),
                       np.zeros(len(words)), np.ones(len(words)))
+    pairs = stored(pair_counts(docs, plain), "pair_counts")
 
-    # A pair is no more frequent than either word, so pairs of rarer words need no count.
-    def pairs(tokens: np.ndarray) -> np.ndarray:
-        at, known = plain.find(np.concatenate([[END], tokens]))
-        both = known[:-1] & known[1:]
-        return at[:-1][both] * SLOTS + at[1:][both]
+    # A pair is no more frequent than either word, so both words of a frequent pair are in the vocabulary.
+    def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, key, value in zip(*(batch[c].to_pylist() for c in ("size", "key", "value")), strict=True):
+                keys, n = unpack(key, size), unpack(value, size).view(np.int64)
+                keys, n = keys[n * SLOTS > plain.n_tokens].view(np.int64), n[n * SLOTS > plain.n_tokens]
+                yield pa.record_batch({"pair": (keys & 0xFFFFFFFF) * SLOTS + (keys >> 32), "n": n})
 
-    kept = counted(docs, pairs).where(f"n * {SLOTS}L > {total['n']}L").toArrow()
-    return with_pairs(plain, kept["key"].to_numpy(), kept["n"].to_numpy()), counts
+    kept = pairs.mapInArrow(frequent_pairs, "pair long, n long").toArrow()
+    return with_pairs(plain, kept["pair"].to_numpy(), kept["n"].to_numpy()), pairs
 
 
 def with_pairs(model: PairModel, pairs: np.ndarray, n: np.ndarray) -> PairModel:
     """Fill the filter and work out ``scale`` and ``backoff``.
 
     Kept pairs have their exact share together, less a part for other words that grows with the
-    number of different pairs. So the probabilities after each word sum to one.
+    number of different pairs. The rest is shared among all other words by their counts after the word
+    and their base probabilities. So the probabilities after each word sum to one.
     """
     steps = 1 + np.floor(2 * np.log2(n / (model.n_tokens / SLOTS))).astype(np.int64) if len(n) else n
     held = np.zeros(FILTER_BITS, bool)
@@ -130,19 +198,37 @@ def with_pairs(model: PairModel, pairs: np.ndarray, n: np.ndarray) -> PairModel:
     total = np.maximum(model.counts + np.bincount(first, minlength=size), 1)
     exact, rounded = np.bincount(first, n, size), np.bincount(first, model.step_count(steps), size)
     base = np.bincount(first, 10 ** model.log_base()[second], size)
-    backoff = (1 - exact / total) / np.maximum(1 - base, 1e-6)
+    backoff = (1 - exact / total) / np.maximum((model.counts - exact) / PRIOR + 1 - base, 1e-6)
     packed = np.packbits(held, bitorder="little").view(np.uint64)
     return PairModel(model.words, model.counts, model.n_tokens, model.n_words, packed,
                      exact / np.maximum(rounded, 1e-9) / total, backoff)
 
 
-def score(docs: DataFrame, model: PairModel, counts: DataFrame) -> DataFrame:
+def answers(model: PairModel, pairs: np.ndarray, ends: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What each asked pair adds to ``n_known``, ``base_score`` and ``score`` of its text.
+
+    ``pairs`` are the keys of a part in order and ``ends`` their cumulated counts from 0. The second word, if
+    rare, adds its base probability, and its backoff for the word after it.
+    """
+    at = np.searchsorted(pairs, asked)
+    n = ends[np.searchsorted(pairs, asked, "right")] - ends[at]
+    second = (asked >> 32).astype(np.int64)
+    rare = second >= SLOTS
+    count = np.zeros(len(asked), np.int64)
+    count[~rare] = model.counts[second[~rare]]
+    low = np.uint64(0xFFFFFFFF)
+    count[rare] = ends[np.searchsorted(pairs, asked[rare] | low, "right")] - ends[np.searchsorted(pairs, asked[rare] & ~low)]
+    base = model.log_base(count)
+    own = np.log10(1 + n / (PRIOR * 10 ** base)) + np.where(rare, base - np.log10(1 + count / PRIOR), 0)
+    return rare & (count > 0), np.where(rare, base, 0), own
+
+
+def score(docs: DataFrame, model: PairModel, pairs: DataFrame) -> DataFrame:
     """Add to ``docs`` the probability of each whole text.
 
     ``n_tokens`` counts its words and its end, ``n_known`` those seen in training. ``base_score``
     is the log10 probability by single words with one added to each count; ``score`` that of the
-    model: a kept pair has its own probability, any other word the base one times the backoff of
-    the word before. ``train_tokens`` is the number of training tokens.
+    model, in which every pair seen in training counts. ``train_tokens`` is the number of training tokens.
 
     A null text counts as empty: its end is its only token. Rows that repeat are scored each. Of
     ``docs``, all columns but ``text`` stay; those named like results are replaced.
@@ -153,6 +239,12 @@ def score(docs: DataFrame, model: PairModel, counts: DataFrame) -> DataFrame:
                            *(F.col(c).alias(n) for c, n in zip(own, names, strict=True)))
     log_base = model.log_base()
     log_backoff = np.log10(model.backoff)
+    sums = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    sent = {"part": pa.int64(), "size": pa.int64(), "key": pa.binary(), "value": pa.binary()}
+
+    def filled(given: dict, kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+        n = len(next(iter(given.values())))
+        return pa.record_batch({c: given[c] if c in given else pa.nulls(n, kind) for c, kind in kinds.items()})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,10 +253,12 @@ def score(docs: DataFrame, model: PairModel, counts: DataFrame) -> DataFrame:
                 yield from measured(batch.slice(start, taken), tokens)
                 start += taken
 
-    def measured(part: pa.RecordBatch, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def measured(texts: pa.RecordBatch, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        kinds = {"row": pa.int64(), **{c: texts[c].type for c in names}, **sums, **sent}
         ends = np.flatnonzero(tokens == END)
         starts = np.concatenate([[0], ends[:-1] + 1])
-        at, known = model.find(np.concatenate([[END], tokens]))
+        run = np.concatenate([[END], tokens])
+        at, known = model.find(run)
         before, at, led, known = at[:-1], at[1:], known[:-1], known[1:]
         base = np.where(known, log_base[at], 0.0) if len(log_base) else np.zeros(len(tokens))
         own = base + (np.where(led, log_backoff[before], 0.0) if len(log_base) else 0)
@@ -172,31 +266,51 @@ def score(docs: DataFrame, model: PairModel, counts: DataFrame) -> DataFrame:
         steps = model.steps(before[both] * SLOTS + at[both])
         both, steps = both[steps > 0], steps[steps > 0]
         own[both] = np.log10(np.minimum(model.step_count(steps) * model.scale[before[both]], 1))
-        row = np.repeat(part["row"].to_numpy(), ends - starts + 1)
-        n = part.num_rows
-        yield pa.record_batch({
-            "row": part["row"], **{c: part[c] for c in names}, "key": part["row"], "times": pa.nulls(n, pa.int64()),
+        keys, parts = model.pair_keys(run)
+        yield filled({
+            "row": texts["row"], **{c: texts[c] for c in names}, "part": texts["row"],
             "n_tokens": ends - starts + 1, "n_known": np.add.reduceat(known.astype(np.int64), starts),
-            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(own, starts)})
-        rare = np.flatnonzero(~known)
-        order = rare[np.lexsort((tokens[rare], row[rare]))]
-        if len(order):
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(row[order]) != 0) | (np.diff(tokens[order]) != 0)]))
-            nothing = {c: pa.nulls(len(new), pa.int64() if c.startswith("n_") else pa.float64())
-                       for c in ("n_tokens", "n_known", "base_score", "score")}
-            yield pa.record_batch({"row": row[order][new], **{c: pa.nulls(len(new), part[c].type) for c in names},
-                                   "key": tokens[order][new].view(np.int64), "times": np.diff(np.append(new, len(order))),
-                                   **nothing})
-
-    kinds = "".join(f"{c} {numbered.schema[c].dataType.simpleString()}, " for c in names)
-    parts = numbered.mapInArrow(measure, f"row long, {kinds}key long, times long, n_tokens long, n_known long, "
-                                         "base_score double, score double")
-    # A text's own row meets no word; every other row brings a rare word and how often the text has it.
-    seen: Column = F.when(F.col("times").isNotNull(), F.coalesce("n", F.lit(0)))
-    rare = F.coalesce(F.col("times") * F.log10((seen + 1) / F.lit(float(model.n_tokens + model.n_words + 1))), F.lit(0.0))
-    sums = {"n_tokens": F.col("n_tokens"), "n_known": F.coalesce("n_known", F.when(seen > 0, F.col("times"))),
-            "base_score": F.coalesce("base_score", F.lit(0.0)) + rare, "score": F.coalesce("score", F.lit(0.0)) + rare}
-    whole = (parts.join(counts, "key", "left").groupBy("row")
-             .agg(*(F.first(c, ignorenulls=True).alias(c) for c in names), *(F.sum(v).alias(c) for c, v in sums.items())))
+            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(own, starts)}, kinds)
+        asked = np.delete(np.arange(len(tokens)), both)
+        asked = asked[np.lexsort((keys[asked], parts[asked]))]
+        row = np.repeat(texts["row"].to_numpy(), ends - starts + 1)
+        if len(asked):
+            yield filled(packed(parts[asked], keys[asked], row[asked]), kinds)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, ends, found, n = -1, np.zeros(0, np.uint64), np.zeros(1, np.int64), [], 0
+        for batch in batches:
+            kinds = {c: batch[c].type for c in ("row", *names, *sums)}
+            yield batch.filter(pc.is_null(batch["size"])).select(list(kinds))
+            lists = batch.filter(pc.is_valid(batch["size"]))
+            for at, counts, size, key, value in zip(*(lists[c].to_pylist() for c in ("part", "counts", "size", "key", "value")), strict=True):
+                keys, values = unpack(key, size), unpack(value, size).view(np.int64)
+                if counts:
+                    part, held, ends = at, keys, np.concatenate([[0], np.cumsum(values)])
+                    continue
+                if at != part:
+                    part, held, ends = at, keys[:0], np.zeros(1, np.int64)
+                found.append((values, *answers(model, held, ends, keys)))
+                n += size
+                if n > CHUNK:
+                    yield filled(by_row(found), kinds)
+                    found, n = [], 0
+        if found:
+            yield filled(by_row(found), kinds)
+
+    def by_row(found: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
+        row, n_known, base, own = map(np.concatenate, zip(*found, strict=True))
+        rows, at = np.unique(row, return_inverse=True)
+        return {"row": rows, "n_known": np.bincount(at, n_known).astype(np.int64), "base_score": np.bincount(at, base),
+                "score": np.bincount(at, own)}
+
+    kinds = "row long, " + "".join(f"{c} {numbered.schema[c].dataType.simpleString()}, " for c in names)
+    kinds += "n_tokens long, n_known long, base_score double, score double"
+    asked = numbered.mapInArrow(measure, f"{kinds}, part long, size long, key binary, value binary")
+    # The counts of a part come before the pairs that texts ask it for.
+    met = (asked.withColumn("counts", F.lit(False)).unionByName(pairs.withColumn("counts", F.lit(True)), allowMissingColumns=True)
+           .repartition("part").sortWithinPartitions("part", F.desc("counts")))
+    whole = met.mapInArrow(answer, kinds).groupBy("row").agg(*(F.first(c, ignorenulls=True).alias(c) for c in names),
+                                                             *(F.sum(c).alias(c) for c in sums))
     return whole.select(*(F.col(n).alias(c) for c, n in zip(own, names, strict=True)), "n_tokens", "n_known",
                         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -110,3 +110,26 @@ def test_pair_probabilities_sum_to_one(spark):
         chance = np.where(steps > 0, model.step_count(steps) * model.scale[first], model.backoff[first] * 10 ** model.log_base())
         chance = chance.sum() + model.backoff[first] / (model.n_tokens + model.n_words + 1)
         assert abs(chance - 1) < 1e-6
+
+
+def test_pairs_count_however_rare_they_are(spark):
+    # Invented texts: many common words, and between them a few words that occur once or twice.
+    rng = np.random.default_rng(7)
+    texts = [" ".join(rng.choice([f"w{i}" for i in range(50)], 1000)) for _ in range(900)]
+    texts += ["red kite over w1 fields", "red kite", "w2 fields"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    model, pairs = language_model.train(docs)
+    tokens = [w for t in texts for w in [*t.split(), ""]]
+    c, two = Counter(tokens), Counter(zip(["", *tokens], tokens))
+
+    def after_rare(first, second):
+        base = (c[second] + 1) / (len(tokens) + len(c) + 1)
+        return math.log10((two[first, second] + language_model.PRIOR * base) / (c[first] + language_model.PRIOR))
+
+    asked = spark.createDataFrame([(1, "red kite"), (2, "red fields"), (3, "red kite over"), (4, "red new")], "doc_id int, text string")
+    got = {r.doc_id: r for r in language_model.score(asked, model, pairs).collect()}
+    assert [got[i].n_known for i in (1, 2, 3, 4)] == [3, 3, 4, 2]
+    assert math.isclose(got[1].score - got[2].score, after_rare("red", "kite") + after_rare("kite", "")
+                        - after_rare("red", "fields") - after_rare("fields", ""), abs_tol=1e-9)
+    assert math.isclose(got[3].score - got[1].score, after_rare("kite", "over") + after_rare("over", "") - after_rare("kite", ""), abs_tol=1e-9)
+    assert got[1].score > got[2].score + 1
