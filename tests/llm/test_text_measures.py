@@ -1,4 +1,5 @@
 """Quality ledger, language identification and license scan."""
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -95,3 +96,46 @@ def test_licenses_follow_from_the_order_of_sentences(spark):
             (7, "You may obtain a copy of the License at"), (8, "It was licensed under the old rules.")]
     got = {r.doc_id: r.licenses for r in license_scan.scan(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: ["MIT", "All-Rights-Reserved"], 7: []}
+
+
+# Public license texts and notices, with made-up holders.
+MIT = """Copyright (c) 2020 Jo Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+BSD = """Copyright (c) 2020, Jo Doe. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."""
+ENDORSE = """
+
+3. Neither the name of Doe Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+GNU = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+       "by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+NOTICES = {
+    "MIT": MIT, "BSD-2-Clause": BSD, "BSD-3-Clause": BSD + ENDORSE,
+    "GPL-3.0-or-later": GNU.format(":", "", ",", "3"), "GPL-2.0-or-later": GNU.format(";", "", ";", "2"),
+    "LGPL-2.1-or-later": GNU.format(";", "Lesser ", ";", "2.1"), "AGPL-3.0-or-later": GNU.format(":", "Affero ", ",", "3"),
+    "GPL-2.0-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                    "version 2 as published by the Free Software Foundation.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+               "this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+           "the above copyright notice and this permission notice appear in all copies.",
+    "CC0-1.0": "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+                  "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0",
+}
+
+
+def test_standard_texts_wrapped_and_unwrapped(spark):
+    def wrapped(text, width, lead):
+        return "\n".join(lead + line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""])
+
+    rows = [(f"{name} {i}", f"Some code.\n{form}\nMore text follows here.") for name, text in NOTICES.items()
+            for i, form in enumerate([text, wrapped(text, 70, ""), wrapped(text, 50, " * "), wrapped(text, 76, "# ").replace("\n", "\r\n")])]
+    got = {r.doc_id: r.licenses for r in license_scan.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {key: [key.split()[0]] for key, _ in rows}
