@@ -67,3 +67,9 @@ def test_frames_shared_with_the_nearest_page_go(spark):
     got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
     assert [got[i] for i in range(4)] == ["Story 0 it ends", "Story 1 it end", "Story 2 it en", "Story 3 it e"]
     assert page_text.main_text(pages.where("false")).count() == 0
+
+
+def test_words_in_ids_and_missing_end_tags_hide_no_article_text():
+    page = """<article><section id="related-work"><h2 id="search-algorithms">Search</h2><p>one</section><div class="social-studies">two</div>
+        <p class="ad">Buy<p>three<ul><li class="share">Send<ul><li>it</ul><li>four</ul><div><p class="promo">Now</div>five<div class="post related">No</div></article>"""
+    assert page_text.page_lines(page) == (["Search", "one", "two", "three", "four", "five"], [])
