@@ -73,3 +73,13 @@ def test_words_in_ids_and_missing_end_tags_hide_no_article_text():
     page = """<article><section id="related-work"><h2 id="search-algorithms">Search</h2><p>one</section><div class="social-studies">two</div>
         <p class="ad">Buy<p>three<ul><li class="share">Send<ul><li>it</ul><li>four</ul><div><p class="promo">Now</div>five<div class="post related">No</div></article>"""
     assert page_text.page_lines(page) == (["Search", "one", "two", "three", "four", "five"], [])
+
+
+def test_neighbours_are_the_same_in_ranges_of_any_size(spark):
+    # Invented pages: each section of the host has its own menu.
+    rows = [(s * 100 + i, f"http://h.org/{s}/{i:02}", f"<div>Menu of {s}</div><p>Story {s} {i}</p>") for s in range(6) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5)
+    for size in (None, 7, 50):
+        got = {r.page_id: r.text for r in page_text.main_text(pages, size).collect()}
+        # The first page of a section lies next to the last of the section before; the very first has its menu from the page after.
+        assert got == {s * 100 + i: f"Menu of {s} " * (i == 0 and s > 0) + f"Story {s} {i}" for s in range(6) for i in range(20)}
