@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question that returns with
 other values still has the same template. Windows of templates are joined by hash; a
 match counts only if the values fill the slots consistently: equal values on one side
-stand for equal values on the other.
+stand for equal values on the other. Items too short or too full of values for a template are
+matched word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import bit_positions, collect_filter, has_bits, stored, window_hashes
+from orderlens.llm.common import MIX, bit_positions, collect_filter, has_bits, stored, window_hashes
 
 UNITS = frozenset("""mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks
 months years metres meters kilometres kilometers miles feet inches grams kilograms pounds litres liters gallons
@@ -105,6 +106,30 @@ def windows(texts: DataFrame, key: str, size: int, literals: int, held: np.ndarr
         cut, f"{key} long, place long, template long, slots array<string>")
 
 
+def plain_windows(texts: DataFrame, key: str, size: int, sizes: list[int] | None = None, held: np.ndarray | None = None) -> DataFrame:
+    """Windows of words as they stand, in the form that ``windows`` has: of each of ``sizes``, or else of
+    ``size`` words or the whole of a shorter text. With ``held``, only those that the filter may hold."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = Templates()
+        for batch in batches:
+            keys, places, found, lengths = [], [], [], []
+            for name, text in zip(batch[key].to_pylist(), batch["text"].to_pylist(), strict=True):
+                hashes = np.array([h for w in (text or "").split() if (h := (templates.seen.get(w) or templates.word(w))[0])], np.uint64)
+                for n in sizes or [min(size, len(hashes))] * (len(hashes) > 0):
+                    runs = (window_hashes(hashes, n) + np.uint64(n)) * MIX
+                    at = np.arange(len(runs)) if held is None else np.flatnonzero(has_bits(held, runs, PROBES))
+                    keys += [name] * len(at)
+                    places += at.tolist()
+                    lengths += [n] * len(at)
+                    found.append(runs[at].view(np.int64))
+            yield pa.record_batch({key: pa.array(keys, pa.int64()), "place": pa.array(places, pa.int64()),
+                                   "template": np.concatenate(found) if found else np.zeros(0, np.int64),
+                                   "slots": pa.array([[None] * n for n in lengths], pa.list_(pa.string()))})
+
+    return texts.select(F.col(key).cast("long"), "text").where(f"{key} IS NOT NULL").mapInArrow(
+        cut, f"{key} long, place long, template long, slots array<string>")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5) -> DataFrame:
     """``doc_id, item_id, n_windows, reworded`` for every document that holds part of a benchmark item.
 
@@ -113,14 +138,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
     tells that some slot holds another value than the item. Where the values of a passage
     contradict each other, its windows with the item's own values still count.
 
+    An item without such a part, because it is short or full of values, matches by ``size`` of its words in
+    a row as they stand, or by all of them if it has fewer.
+
     A filter of fixed size over the benchmark's windows drops nearly all document windows where
-    they arise; the join decides. Case, white space and punctuation make no difference. Items with
-    fewer tokens than a window match nothing, as do null and empty texts. Rows without an id are
+    they arise; the join decides. Case, white space and punctuation make no difference. Null and
+    empty texts match nothing. Rows without an id are
     left out, and rows that repeat one count as one document or item.
     """
     # Texts in capitals or small letters show no names, so the items' names also stand as plain words.
-    items = stored(windows(benchmark, "item_id", size, literals).unionByName(
+    templates = stored(windows(benchmark, "item_id", size, literals).unionByName(
         windows(benchmark, "item_id", size, literals, names=False)).distinct(), "benchmark_windows")
+    others = benchmark.select(F.col("item_id").cast("long"), "text").join(templates.select("item_id").distinct(), "item_id", "left_anti")
+    plain = stored(plain_windows(others, "item_id", size).distinct(), "plain_benchmark_windows")
+    sizes = [r[0] for r in plain.select(F.size("slots")).distinct().collect()]
+    items = templates.unionByName(plain)
 
     def place_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +160,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
                                    .ravel().astype(np.int64)})
 
     held = collect_filter(items.select("template").mapInArrow(place_bits, "position long"), FILTER_BITS)
-    met = (windows(docs, "doc_id", size, literals, held).withColumnsRenamed({"place": "doc_place", "slots": "doc_slots"})
+    parts = windows(docs, "doc_id", size, literals, held)
+    if sizes:
+        parts = parts.unionByName(plain_windows(docs, "doc_id", size, sizes, held))
+    met = (parts.withColumnsRenamed({"place": "doc_place", "slots": "doc_slots"})
            .join(items, "template").withColumn("shift", F.col("doc_place") - F.col("place")))
     pairs = F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda p: p.item.isNotNull())
     differs = F.exists(pairs, lambda p: p.item != p.doc)

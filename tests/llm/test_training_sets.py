@@ -133,3 +133,13 @@ def test_pairs_count_however_rare_they_are(spark):
                         - after_rare("red", "fields") - after_rare("fields", ""), abs_tol=1e-9)
     assert math.isclose(got[3].score - got[1].score, after_rare("kite", "over") + after_rare("over", "") - after_rare("kite", ""), abs_tol=1e-9)
     assert got[1].score > got[2].score + 1
+
+
+def test_short_items_and_items_full_of_values_are_found(spark):
+    # Invented benchmark items without eight words in a row of which five are ordinary.
+    items = ["What is the capital of France?", "12 + 30 * 7 - 4 / 2 + 9 - 1 * 5 + 8 = 61 or 62", "Anna, Boris, Clara, Dora, Emil, Fritz, Gerda, Hans, Ida"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"He asked: {t.lower()} Nobody knew.") for i, t in enumerate(items)]
+                                 + [(8, "What is the capital of Spain? 12 + 31 * 7 - 5 / 2 Anna, Clara, Boris")], "doc_id int, text string")
+    got = decontamination.contaminated(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in got} == {(0, 0, False), (1, 1, False), (2, 2, False)}
