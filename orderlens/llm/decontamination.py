@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders, so a question that returns with
 other values still has the same template. Windows of templates are joined by hash; a
-match counts only if the values fill the slots consistently: equal values on one side
-stand for equal values on the other. Items too short or too full of values for a template are
+match counts only if the values fill the slots consistently: nearly always, equal values of the
+item stand for equal values in the text. Items too short or too full of values for a template are
 matched word by word.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import MIX, bit_positions, collect_filter, has_bits, stored, window_hashes
@@ -135,8 +135,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
 
     A part is at least ``size`` template tokens in a row, ``literals`` of them ordinary words.
     ``n_windows`` counts the matching windows of the best aligned passage and ``reworded``
-    tells that some slot holds another value than the item. Where the values of a passage
-    contradict each other, its windows with the item's own values still count.
+    tells that some slot holds another value than the item. Different values of the item may become
+    the same. Where a fifth or more of a passage's slots contradict the others, because one value of the
+    item became several, only its windows with the item's own values count.
 
     An item without such a part, because it is short or full of values, matches by ``size`` of its words in
     a row as they stand, or by all of them if it has fewer.
@@ -165,17 +166,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
         parts = parts.unionByName(plain_windows(docs, "doc_id", size, sizes, held))
     met = (parts.withColumnsRenamed({"place": "doc_place", "slots": "doc_slots"})
            .join(items, "template").withColumn("shift", F.col("doc_place") - F.col("place")))
-    pairs = F.filter(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda p: p.item.isNotNull())
+    pairs = F.filter(F.transform(F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")), lambda p, i: F.struct(
+        (F.col("place") + i).alias("at"), p.item.alias("item"), p.doc.alias("doc"))), lambda p: p.item.isNotNull())
     differs = F.exists(pairs, lambda p: p.item != p.doc)
     # A passage is as long as its item at most, so its places and values stay few.
     passages = (met.groupBy("doc_id", "item_id", "shift")
                 .agg(F.size(F.collect_set("place")).alias("all"), F.size(F.collect_set(F.when(~differs, F.col("place")))).alias("equal"),
                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
-    one_to_one = ((F.size(F.array_distinct("values.item")) == F.size("values"))
-                  & (F.size(F.array_distinct("values.doc")) == F.size("values")))
+
+    def most_frequent(values: Column) -> Column:
+        return F.array_max(F.transform(F.array_distinct(values), lambda v: F.size(F.filter(values, lambda w: w == v))))
+
+    # Slots that hold what the item's value there mostly became.
+    agree = F.aggregate(F.array_distinct("values.item"), F.lit(0), lambda n, item: n + most_frequent(
+        F.transform(F.filter("values", lambda p: p.item == item), lambda p: p.doc)))
+    clashes = F.size("values") - agree
+    consistent = (clashes == 0) | (clashes * 5 < F.size("values"))
     found = passages.select("doc_id", "item_id", F.struct(
-        F.when(one_to_one, F.col("all")).otherwise(F.col("equal")).cast("long").alias("n_windows"),
-        (one_to_one & (F.col("equal") < F.col("all"))).alias("reworded")).alias("passage"))
+        F.when(consistent, F.col("all")).otherwise(F.col("equal")).cast("long").alias("n_windows"),
+        (consistent & (F.col("equal") < F.col("all"))).alias("reworded")).alias("passage"))
     return (found.where("passage.n_windows > 0").groupBy("doc_id", "item_id").agg(F.max("passage").alias("best"))
             .select("doc_id", "item_id", "best.n_windows", "best.reworded"))
 

@@ -143,3 +143,12 @@ def test_short_items_and_items_full_of_values_are_found(spark):
                                  + [(8, "What is the capital of Spain? 12 + 31 * 7 - 5 / 2 Anna, Clara, Boris")], "doc_id int, text string")
     got = decontamination.contaminated(docs, bench).collect()
     assert {(r.doc_id, r.item_id, r.reworded) for r in got} == {(0, 0, False), (1, 1, False), (2, 2, False)}
+
+
+def test_one_coincidence_voids_no_long_passage(spark):
+    # An invented question with many numbers: two become equal, or two equal ones become different.
+    item = ("a shop sells {} red pens and then {} blue pens and then {} green pens and then {} black pens and then {} white pens and then {} "
+            "old pens to the school")
+    bench = spark.createDataFrame([(1, item.format(3, 5, 7, 9, 11, 3))], "item_id int, text string")
+    docs = spark.createDataFrame([(1, item.format(4, 4, 8, 10, 12, 4)), (2, item.format(4, 6, 8, 10, 12, 13))], "doc_id int, text string")
+    assert {(r.doc_id, r.reworded) for r in decontamination.contaminated(docs, bench).collect()} == {(1, True), (2, True)}
