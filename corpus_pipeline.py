@@ -13,8 +13,10 @@ from orderlens.llm.queries import SOURCE_WEIGHTS, read
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in a language; texts without any letter go."""
+    """Documents written in a language; texts without any letter go, and only those if no document is labelled."""
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
     named = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     return language_id.identify(named, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 

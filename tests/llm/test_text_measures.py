@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from orderlens.llm import language_id, license_scan
 from orderlens.llm import quality_rules as qr
 
@@ -87,6 +88,11 @@ def test_nothing_learned_gives_no_language(spark):
     assert language_id.identify(docs, language_id.train(docs)).first().lang_pred == "und"
 
 
+def test_documents_without_labels_stay_in_the_pipeline(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "1 + 2", None), (4, None, None)], "doc_id int, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_licenses_follow_from_the_order_of_sentences(spark):
     # Made-up notices that quote public license sentences.
     rows = [(1, "Some text. Licensed under the Apache License, Version 2.0.\nMore text."),
