@@ -5,11 +5,13 @@ Each function takes ``(spark, folder)`` and reads whole tables ``<name>.parquet`
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (decontamination, language_id, language_model, license_scan, mixing, near_duplicates,
-                           page_text, quality_rules, url_filter)
+from orderlens.llm import (collocations, decontamination, language_id, language_model, license_scan, mixing, near_duplicates,
+                           packing, page_text, quality_rules, url_filter)
 from orderlens.llm.common import remainder
 
 URL_RULES = (url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
@@ -75,3 +77,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "text", "lang", F.coalesce(remainder("doc_id", 4) == 2, F.lit(True)).alias("held_out"))
     model = language_id.train(docs.where("NOT held_out"))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as sequences of 4096 tokens, with a checksum for the ids of every piece.
+
+    ``tokenizers`` is the folder of tokenizer definitions, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(read(spark, folder, "documents"), path, end=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two and three words with the strongest cohesion in each language."""
+    return collocations.strongest(collocations.mine(read(spark, folder, "documents")))
