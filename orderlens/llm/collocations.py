@@ -28,8 +28,8 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LETTERS = bytes(range(ord("A"), ord("Z") + 1))
 PLAIN = bytes.maketrans(LETTERS + BREAKS, LETTERS.lower() + b"\n" * len(BREAKS))
-# Words indexed together. More words make fewer rows to add up and take more memory (about 100 bytes each).
-SHARD_WORDS = 2_000_000
+# Words indexed together, and phrases sent at a time. More words make fewer rows to add up and take more memory.
+SHARD_WORDS, SENT_PHRASES = 1_000_000, 50_000
 PROBES = 4
 # Bits of the filter of frequent phrases: 16 for each, at most 2^28 (32 MB). A full filter only saves less work.
 BITS_EACH, MOST_BITS = 16, 1 << 28
@@ -40,15 +40,17 @@ def word_ids(texts: list[str | None]) -> tuple[np.ndarray, pa.Array]:
     data = "\n".join(t or "" for t in texts).encode().translate(PLAIN)
     found = pc.ascii_split_whitespace(pa.array([data.decode()], pa.large_string()))
     if not data.strip():
-        return np.zeros(1, np.int64), pa.array([], pa.large_string())
-    encoded = found.flatten().filter(pc.not_equal(found.flatten(), "")).dictionary_encode()
+        return np.zeros(1, np.int32), pa.array([], pa.large_string())
+    found = found.flatten()
+    encoded = found.filter(pc.not_equal(found, "")).dictionary_encode()
+    del found
     marks = np.frombuffer(data, np.uint8)
     inside = (marks != 32) & (marks != 9) & (marks != 10)
     starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     piece = np.searchsorted(np.flatnonzero(marks == 10), starts)
     place = np.arange(len(starts)) + np.cumsum(np.append(0, piece[1:] != piece[:-1]))
-    ids = np.zeros(place[-1] + 2, np.int64)
-    ids[place] = encoded.indices.to_numpy().astype(np.int64) + 1
+    ids = np.zeros(place[-1] + 2, np.int32)
+    ids[place] = encoded.indices.to_numpy() + 1
     return ids, encoded.dictionary
 
 
@@ -57,7 +59,7 @@ def runs(*keys: np.ndarray) -> np.ndarray:
     new = np.zeros(len(keys[0]), bool)
     for key in keys:
         new[1:] |= key[1:] != key[:-1]
-    return np.cumsum(new)
+    return np.cumsum(new, dtype=np.int32)
 
 
 class ShardIndex:
@@ -68,15 +70,15 @@ class ShardIndex:
     """
 
     def __init__(self, ids: np.ndarray, depth: int) -> None:
-        self.ids = np.append(ids, np.zeros(depth, np.int64))
-        size, key = int(ids.max()) + 1, ids
+        self.ids = np.append(ids, np.zeros(depth, np.int32))
+        size, key = int(ids.max()) + 1, ids.astype(np.int64)
         for i in range(1, depth):
             if int(key.max() + 1) * size >= 1 << 63:
                 key = np.unique(key, return_inverse=True)[1]
             key = key * size + self.ids[i:i + len(ids)]
-        self.order = np.argsort(key, kind="stable")
+        self.order = np.argsort(key, kind="stable").astype(np.int32)
         self.before = ids[self.order - 1]
-        self.back = np.argsort(self.before, kind="stable")
+        self.back = np.argsort(self.before, kind="stable").astype(np.int32)
 
     def words(self) -> np.ndarray:
         """The intervals of single words."""
@@ -150,9 +152,10 @@ def phrase_counts(docs: DataFrame, size: int, frequent: np.ndarray | None = None
         def flush() -> Iterator[pa.RecordBatch]:
             for lang, of_lang in texts.items():
                 for phrases, count in shard_counts(of_lang, size, shared.value, xxhash.xxh3_64_intdigest(lang)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.DictionaryArray.from_arrays(np.zeros(len(phrases), np.int32), [lang]).cast(pa.string()),
-                         phrases.cast(pa.string()), pa.array(count, pa.int64())], ["lang", "phrase", "a"])
+                    for at in range(0, len(phrases), SENT_PHRASES):
+                        sent = phrases[at:at + SENT_PHRASES].cast(pa.string())
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(sent)), sent, pa.array(count[at:at + SENT_PHRASES], pa.int64())], ["lang", "phrase", "a"])
             texts.clear()
 
         for batch in batches:
