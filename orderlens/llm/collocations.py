@@ -28,8 +28,8 @@ NO_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LETTERS = bytes(range(ord("A"), ord("Z") + 1))
 PLAIN = bytes.maketrans(LETTERS + BREAKS, LETTERS.lower() + b"\n" * len(BREAKS))
-# Words indexed together, and phrases sent at a time. More words make fewer rows to add up and take more memory.
-SHARD_WORDS, SENT_PHRASES = 1_000_000, 50_000
+# Words indexed together, texts unpacked at a time and phrases sent at a time. Larger shards repeat fewer phrases and take more memory.
+SHARD_WORDS, READ_TEXTS, SENT_PHRASES = 400_000, 500, 50_000
 PROBES = 4
 # Bits of the filter of frequent phrases: 16 for each, at most 2^28 (32 MB). A full filter only saves less work.
 BITS_EACH, MOST_BITS = 16, 1 << 28
@@ -157,8 +157,9 @@ def phrase_counts(docs: DataFrame, size: int, frequent: np.ndarray | None = None
                         yield pa.RecordBatch.from_arrays(
                             [pa.repeat(lang, len(sent)), sent, pa.array(count[at:at + SENT_PHRASES], pa.int64())], ["lang", "phrase", "a"])
             texts.clear()
+            pa.default_memory_pool().release_unused()
 
-        for batch in batches:
+        for batch in (b[at:at + READ_TEXTS] for b in batches for at in range(0, len(b), READ_TEXTS)):
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 texts.setdefault(lang, []).append(text)
                 # No word is shorter than a letter and a gap; six bytes a word is usual.
