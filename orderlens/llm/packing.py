@@ -27,7 +27,7 @@ OPEN_WINDOWS = 64
 # A gap of fewer tokens stays empty, so that no text is cut for it.
 LEAST_PIECE = 16
 # Bytes of text that are tokenized together, and the most tokens of known words that a process keeps.
-SLICE_BYTES, KNOWN_TOKENS = 16 << 20, 8 << 20
+SLICE_BYTES, KNOWN_TOKENS = 32 << 20, 8 << 20
 COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 _known: dict[str, "WordTokens"] = {}
@@ -50,11 +50,11 @@ class WordTokens:
         self.counts = [np.zeros(0, np.int64)]
 
     def learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        of_word = np.array([-1 if w is None else w for w in coded.word_ids], np.int64)
+        # One input of many words; the fast call leaves out character offsets.
+        coded, = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         self.ids.append(np.array(coded.ids, np.uint32))
-        self.counts.append(np.bincount(of_word, minlength=len(words)))
+        self.counts.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words)))
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text, with the ``end`` mark behind it."""
