@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
-from orderlens.plans import cohorts, etl, feed, history, models, reports, revenue, rfm, scenarios, segments
+from orderlens.plans import (cohorts, etl, feed, history, models, offers, reports, returning, revenue, rfm, scenarios,
+                             segments)
 from orderlens.plans.shop import Shop
 from orderlens.plans.shop import order_lines as _order_lines
 from orderlens.sources import schemas, tables
@@ -151,6 +152,22 @@ def segment_report_run(spark: SparkSession, base_dir: str, out_dir: str | None =
                                       out_dir or work_dir(spark, "segment_report"))
 
 
+def customer_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole report from the raw tables and publish its 13 tables together; rows per table."""
+    return reports.customer_report_refresh(spark, base_dir, out_dir or work_dir(spark, "customer_report"))
+
+
+def cross_sell_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three products for each buyer that people with the same purchases bought most."""
+    return offers.cross_sell_offers(_shop(spark, base_dir))
+
+
+def win_back_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three products for each At Risk buyer, from the category they spent most on."""
+    shop = _shop(spark, base_dir, with_products=True)
+    return offers.win_back_offers(shop, _segments(shop))
+
+
 # --- categories, states and revenue -----------------------------------------
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,6 +272,16 @@ def approx_cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.approx_cohort_sizes(_shop(spark, base_dir))
 
 
+def second_order_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after their first order people order again, allowing for recent buyers."""
+    return returning.second_order_timing(_shop(spark, base_dir))
+
+
+def repeat_rate_by_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of people who order again within 90 days of receipt, by how late their first order came."""
+    return returning.repeat_rate_by_delay(_shop(spark, base_dir))
+
+
 # --- campaign models --------------------------------------------------------
 
 def retention_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:

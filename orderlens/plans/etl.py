@@ -149,9 +149,12 @@ def orders_upsert(spark: SparkSession, raw_dir: str, table_dir: str) -> DataFram
 
 def validation_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """The raw tables as a validation run sees them: products already carry English categories."""
-    raw = read_shop_tables(spark, raw_dir)
-    raw[schemas.PRODUCTS] = translate_categories(raw[schemas.PRODUCTS], raw[schemas.CATEGORY])
-    return raw
+    return with_english_categories(read_shop_tables(spark, raw_dir))
+
+
+def with_english_categories(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw tables, products with their category's English name."""
+    return raw | {schemas.PRODUCTS: translate_categories(raw[schemas.PRODUCTS], raw[schemas.CATEGORY])}
 
 
 def run_validation(spark: SparkSession, raw_dir: str) -> DataFrame:

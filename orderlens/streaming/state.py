@@ -37,13 +37,15 @@ ORDER_STATE = "order_state"
 CUSTOMER_STATE = "customer_state_log"
 
 
-def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders and lines as one stream of per-order events."""
+def order_events(orders: DataFrame, items: DataFrame | None) -> DataFrame:
+    """Orders and (where wanted) lines as one stream of per-order events."""
     null_s = F.lit(None).cast("string")
     o = orders.select("order_id", "customer_id", "order_status",
                       parse_timestamp("order_purchase_timestamp").alias("ts"),
                       F.lit(1).cast("long").alias("order_rows"), F.lit(0).cast("long").alias("line_rows"),
                       F.lit(None).cast(MONEY).alias("line_value"))
+    if items is None:
+        return o
     i = items.select("order_id", null_s.alias("customer_id"), null_s.alias("order_status"),
                      F.lit(None).cast("timestamp_ntz").alias("ts"),
                      F.lit(0).cast("long").alias("order_rows"), F.lit(1).cast("long").alias("line_rows"),
@@ -91,10 +93,11 @@ def _start(state: DataFrame, state_dir: str, name: str, available_now: bool) ->
         conf.set(STORE_SETTING, before)
 
 
-def start_state_streams(spark: SparkSession, orders_dir: str, items_dir: str, customers_dir: str | None,
+def start_state_streams(spark: SparkSession, orders_dir: str, items_dir: str | None, customers_dir: str | None,
                         state_dir: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the per-order (and, with ``customers_dir``, per-customer) state streams."""
-    events = order_events(raw_stream(spark, orders_dir, schemas.ORDERS), raw_stream(spark, items_dir, schemas.ORDER_ITEMS))
+    """Start the per-order (and, with ``customers_dir``, per-customer) state streams; lines are optional."""
+    items = raw_stream(spark, items_dir, schemas.ORDER_ITEMS) if items_dir else None
+    events = order_events(raw_stream(spark, orders_dir, schemas.ORDERS), items)
     queries = [_start(order_state(events), state_dir, ORDER_STATE, available_now)]
     if customers_dir:
         queries.append(_start(customer_state(raw_stream(spark, customers_dir, schemas.CUSTOMERS)),
@@ -102,7 +105,7 @@ def start_state_streams(spark: SparkSession, orders_dir: str, items_dir: str, cu
     return queries
 
 
-def run_available(spark: SparkSession, orders_dir: str, items_dir: str, customers_dir: str | None, state_dir: str) -> None:
+def run_available(spark: SparkSession, orders_dir: str, items_dir: str | None, customers_dir: str | None, state_dir: str) -> None:
     """Process every file that has arrived so far, then stop (a restart continues from the checkpoint)."""
     for q in start_state_streams(spark, orders_dir, items_dir, customers_dir, state_dir):
         q.awaitTermination()
@@ -195,3 +198,15 @@ def cohort_active_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
                 .join(customers.where(F.col("customer_rows") > 0), "customer_id")
                 .select(PERSON, month_start("ts").alias("month")))
     return active_counts_of(activity)
+
+
+def welcome_series_audience(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_unique_id, order_id, order_purchase_timestamp``: people with a first order and no second yet.
+
+    Read from order and customer state, so a second order takes its buyer off the list whenever it arrives.
+    """
+    placed = (orders.where((F.col("order_rows") > 0) & F.col("ts").isNotNull())
+              .join(customers.where(F.col("customer_rows") > 0), "customer_id"))
+    return (placed.groupBy(PERSON).agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("other"),
+                                       F.min("ts").alias("order_purchase_timestamp"))
+            .where("order_id = other").drop("other"))

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir, duck_over
 from orderlens import jobs
-from orderlens.plans import cohorts, etl, history, reports, revenue, rfm, scenarios, segments
+from orderlens.plans import cohorts, etl, history, offers, reports, returning, revenue, rfm, scenarios, segments
 from orderlens.plans import shop as shop_plans
 from util import rows_of, rows_of_sql
 
@@ -68,6 +68,10 @@ CASES = [
     (jobs.cohort_matrix, cohorts.COHORT_MATRIX_SQL),
     (jobs.top_sellers_per_segment, segments.TOP_SELLERS_PER_SEGMENT_SQL),
     (jobs.delivery_performance, revenue.DELIVERY_PERFORMANCE_SQL),
+    (jobs.cross_sell_offers, offers.CROSS_SELL_OFFERS_SQL),
+    (jobs.win_back_offers, offers.WIN_BACK_OFFERS_SQL),
+    (jobs.second_order_timing, returning.SECOND_ORDER_TIMING_SQL),
+    (jobs.repeat_rate_by_delay, returning.REPEAT_RATE_BY_DELAY_SQL),
 ]
 
 

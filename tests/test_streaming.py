@@ -59,3 +59,32 @@ def test_running_state_matches_batch_with_lines_arriving_before_orders(spark, sc
     assert rows_of(state.daily_revenue(orders)) == rows_of(jobs.daily_revenue(spark, base))
     assert rows_of(state.rfm_metrics(orders, customers)) == rows_of(jobs.rfm_metrics(spark, base))
     assert rows_of(state.cohort_active_counts(orders, customers)) == rows_of(jobs.cohort_active_counts(spark, base))
+
+
+def test_a_second_order_takes_a_person_off_the_welcome_list(spark, scratch):
+    """Made-up orders that arrive in two runs: b returns, c's order precedes their customer row, a's rows repeat."""
+    src = {t: os.path.join(scratch, "in", t) for t in (schemas.ORDERS, schemas.CUSTOMERS)}
+    st = os.path.join(scratch, "state")
+
+    def arrive(table, rows):
+        declared = schemas.RAW_STORED[table]
+        full = [tuple(row.get(f.name) for f in declared.fields) for row in rows]
+        _release(spark, spark.createDataFrame(full, declared), src[table])
+
+    def order(name, time="2022-01-01 10:00:00"):
+        return {"order_id": name, "customer_id": "c" + name, "order_status": "created", "order_purchase_timestamp": time}
+
+    def customer(name, person):
+        return {"customer_id": "c" + name, "customer_unique_id": person}
+
+    def audience():
+        state.run_available(spark, src[schemas.ORDERS], None, src[schemas.CUSTOMERS], st)
+        found = state.welcome_series_audience(state.current_orders(spark, st), state.current_customers(spark, st))
+        return {(r.customer_unique_id, r.order_id) for r in found.collect()}
+
+    arrive(schemas.ORDERS, [order("1"), order("1"), order("2"), order("3"), order("4", "pending")])
+    arrive(schemas.CUSTOMERS, [customer("1", "a"), customer("2", "b"), customer("4", "d")])
+    assert audience() == {("a", "1"), ("b", "2")}
+    arrive(schemas.ORDERS, [order("1"), order("5", "2021-01-01 10:00:00")])
+    arrive(schemas.CUSTOMERS, [customer("5", "b"), customer("3", "c"), customer("1", "a")])
+    assert audience() == {("a", "1"), ("c", "3")}
