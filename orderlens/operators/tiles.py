@@ -1,494 +1,71 @@
-"""Exact quantile tiles (``NTILE``) over a whole population, without a global sort.
+"""Exact tiles (quartiles and the like) of large tables, equal to ``NTILE``.
 
-``F.ntile(k).over(Window.orderBy(...))`` has no partition key, so Spark moves
-every row into one task. That does not survive a population of hundreds of
-millions of buyers. This module computes the same tiles with aggregations only.
-
-A tile depends only on a row's position ``p`` in the total order (value, then
-id). With ``n`` rows and ``k`` tiles, tile ``t`` ends at position
-``e_t = t * (n div k) + min(t, n mod k)``: lower tiles take the extra rows.
-So a row's tile is ``1 + #{t < k : key > key_at(e_t)}``, and only the ``k - 1``
-keys at the cut positions are needed. They are found by exact selection:
-
-1. Keep, for each cut, an interval ``[lo, hi]`` of keys known to contain it
-   and the exact number of rows below ``lo``; at first the whole range.
-2. While an interval holds more than ``collect_limit`` rows, draw a random
-   sample inside it, pick sample keys just below and above the expected
-   position as a narrower interval, and verify it with exact counts (one
-   aggregation pass for all cuts of all orderings). A failed verification only
-   costs another round; the answer never depends on the sample.
-3. Once an interval is small, bring its keys (at most ``collect_limit`` per
-   cut) to the driver as Arrow, sort them and read off the key at the cut.
-
-The final tiles are a narrow projection: a few comparisons per row, no window,
-no join back. Keys are made total by the id column, which must be unique.
+``NTILE`` over a whole table moves every row into one task. Here Spark sorts the rows in ranges over all tasks.
+A row's position is its place in its range plus the sizes of the ranges before, and the tile follows from the
+position. Several orderings share one sort, and groups of any size are tiled within it.
 """
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.session import materialize
 
+# Holds whole numbers and amounts in cents exactly.
+VALUE = "decimal(38,6)"
+
 
 @dataclass(frozen=True)
 class TileOrder:
-    """One tiling: output column ``name`` from numeric ``column``.
-
-    Ascending orders put nulls last; descending orders put nulls first (the
-    SQL defaults). Ties are broken by the id column, ascending.
-    """
+    """One tiling: the output column ``name`` ranks ``column``, a number. Nulls count as larger than all values."""
 
     name: str
     column: str
     descending: bool = False
 
-
-def cut_positions(n: int, k: int) -> list[int]:
-    """1-based positions of the last row of tiles 1..k-1, as ``NTILE(k)`` assigns them."""
-    b, x = divmod(n, k)
-    return [t * b + min(t, x) for t in range(1, k)] if n > 0 else []
-
-
-def _key_columns(order: TileOrder, id_col: str) -> list[Column]:
-    m = F.col(order.column)
-    if order.descending:
-        flag = F.when(m.isNull(), 0).otherwise(1)
-        value = F.coalesce(-m, F.lit(0))
-    else:
-        flag = F.when(m.isNull(), 1).otherwise(0)
-        value = F.coalesce(m, F.lit(0))
-    return [flag, value, F.col(id_col)]
-
-
-def _cmp(cols: list[Column], vals, strict_op) -> Column:
-    """Lexicographic comparison of a key with a constant key (values or columns)."""
-    vals = [v if isinstance(v, Column) else F.lit(v) for v in vals]
-    expr = strict_op(cols[-1], vals[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(vals[:-1])):
-        expr = strict_op(c, v) | ((c == v) & expr)
-    return expr
-
-
-def _lt(cols, vals) -> Column:
-    return _cmp(cols, vals, lambda a, b: a < b)
-
-
-def _gt(cols, vals) -> Column:
-    return _cmp(cols, vals, lambda a, b: a > b)
-
-
-def _in_interval(cols, lo, hi) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & ~_lt(cols, lo)
-    if hi is not None:
-        cond = cond & ~_gt(cols, hi)
-    return cond
-
-
-def _inside(key: tuple, lo, hi) -> bool:
-    return (lo is None or key >= lo) and (hi is None or key <= hi)
-
-
-class _SortedKeys:
-    """Collected rows of one ordering, sorted by Arrow; keys are built only where looked at."""
-
-    def __init__(self, table: pa.Table, order: TileOrder, id_col: str):
-        direction = "descending" if order.descending else "ascending"
-        self.idx = pc.sort_indices(table, sort_keys=[(order.column, direction), (id_col, "ascending")],
-                                   null_placement="at_start" if order.descending else "at_end")
-        self.values = table.column(order.column)
-        self.ids = table.column(id_col)
-        self.descending = order.descending
-        self.n = len(self.idx)
-
-    def key(self, i: int) -> tuple:
-        row = self.idx[i].as_py()
-        v, ident = self.values[row].as_py(), self.ids[row].as_py()
-        if self.descending:
-            return (0, 0, ident) if v is None else (1, -v, ident)
-        return (1, 0, ident) if v is None else (0, v, ident)
-
-    def first_at_least(self, lo) -> int:
-        """Index of the first key >= ``lo`` (binary search)."""
-        if lo is None:
-            return 0
-        a, b = 0, self.n
-        while a < b:
-            m = (a + b) // 2
-            if self.key(m) < lo:
-                a = m + 1
-            else:
-                b = m
-        return a
-
-    def in_interval(self, lo, hi) -> tuple[int, int]:
-        """Index range ``[start, end)`` of keys within ``[lo, hi]``."""
-        start = self.first_at_least(lo)
-        end = start
-        if hi is None:
-            end = self.n
-        else:
-            a, b = start, self.n
-            while a < b:
-                m = (a + b) // 2
-                if self.key(m) <= hi:
-                    a = m + 1
-                else:
-                    b = m
-            end = a
-        return start, end
-
-
-def _collect_sorted(df: DataFrame, cols: list[str], orders: list[TileOrder], id_col: str) -> dict[str, _SortedKeys]:
-    table = df.select(*cols).toArrow()
-    return {o.name: _SortedKeys(table, o, id_col) for o in orders}
+    def sort_key(self) -> Column:
+        """A struct whose ascending order is this ordering."""
+        value, last = F.col(self.column).cast(VALUE), F.col(self.column).isNull().cast("int")
+        return F.struct(-last if self.descending else last, -value if self.descending else value)
 
 
-def find_cut_keys(base: DataFrame, id_col: str, orders: list[TileOrder], k: int, n: int,
-                  sample_size: int = 20_000, collect_limit: int = 100_000,
-                  seed: int = 17, max_rounds: int = 64) -> dict[str, list[tuple]]:
-    """Exact keys at the ``NTILE(k)`` cut positions of every ordering, by distributed selection."""
-    positions = cut_positions(n, k)
-    cuts: dict[str, list[tuple | None]] = {o.name: [None] * len(positions) for o in orders}
-    if not positions:
-        return {o.name: [] for o in orders}
-    key_cols = {o.name: _key_columns(o, id_col) for o in orders}
-    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
-    # per target: [lo, hi, rows below lo, rows in [lo, hi], widening factor]
-    state = {(o.name, i): [None, None, 0, n, 1.0] for o in orders for i in range(len(positions))}
+def tile(position: Column, rows: Column, k: int) -> Column:
+    """The tile of a position from 1: sizes differ by at most one, and lower tiles take the extra rows."""
+    small, extra = F.floor(rows / k), rows % k
+    in_large = extra * (small + 1)
+    return F.when(position <= in_large, F.ceil(position / (small + 1))).otherwise(
+        extra + F.ceil((position - in_large) / F.greatest(small, F.lit(1)))).cast("int")
 
-    for _ in range(max_rounds):
-        pending = [t for t in state if cuts[t[0]][t[1]] is None]
-        if not pending:
-            break
-        # an interval no larger than a sample is read whole
-        small = [t for t in pending if state[t][3] <= max(collect_limit, sample_size)]
-        if small:
-            cond = F.lit(False)
-            for t in small:
-                cond = cond | _in_interval(key_cols[t[0]], state[t][0], state[t][1])
-            if all(state[t][0] is None and state[t][1] is None for t in small):
-                cond = F.lit(True)
-            got = _collect_sorted(base.where(cond), value_cols, orders, id_col)
-            for name, i in small:
-                lo, _, below = state[(name, i)][:3]
-                keys = got[name]
-                cuts[name][i] = keys.key(keys.first_at_least(lo) + positions[i] - below - 1)
-            continue
-        # Narrow every large interval around its cut with a sample, then verify exactly.
-        cond = F.lit(False)
-        for t in pending:
-            lo, hi, _, inside, _ = state[t]
-            frac = min(1.0, sample_size / inside)
-            cond = cond | (_in_interval(key_cols[t[0]], lo, hi) & (F.rand(seed) < frac))
-        seed += 1
-        sample = _collect_sorted(base.where(cond), value_cols, orders, id_col)
-        proposals = {}
-        for name, i in pending:
-            lo, hi, below, inside, widen = state[(name, i)]
-            keys = sample[name]
-            start, end = keys.in_interval(lo, hi)
-            s = end - start
-            r = (positions[i] - below) / inside * s
-            # about two standard deviations of the sampled rank, at most a quarter of the
-            # sample, so every verified round at least halves the interval
-            d = widen * min(2.0 * math.sqrt(max(s, 1)) + 1.0, max(s / 4.0, 1.0))
-            lo_i, hi_i = math.floor(r - d), math.ceil(r + d)
-            new_lo = keys.key(start + lo_i) if 0 <= lo_i < s else lo
-            new_hi = keys.key(start + hi_i) if 0 <= hi_i < s else hi
-            proposals[(name, i)] = (new_lo, new_hi)
-        aggs = []
-        for j, (t, (new_lo, new_hi)) in enumerate(proposals.items()):
-            cols = key_cols[t[0]]
-            below_expr = _lt(cols, new_lo) if new_lo is not None else F.lit(False)
-            aggs.append(F.count_if(below_expr).alias(f"b{j}"))
-            aggs.append(F.count_if(_in_interval(cols, new_lo, new_hi)).alias(f"i{j}"))
-        counts = base.agg(*aggs).collect()[0]
-        for j, (t, (new_lo, new_hi)) in enumerate(proposals.items()):
-            below, inside = counts[f"b{j}"], counts[f"i{j}"]
-            if below < positions[t[1]] <= below + inside:
-                state[t][:] = [new_lo, new_hi, below, inside, 1.0]
-            else:
-                state[t][4] *= 2.0
-    missing = [t for t in state if cuts[t[0]][t[1]] is None]
-    if missing:
-        raise RuntimeError(f"tile selection did not converge for {missing}")
-    return cuts
 
+def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int = 4) -> DataFrame:
+    """``df`` with a tile from 1 to ``k`` for each ordering within each group, ties by ``id_col``.
 
-def tile_column(order: TileOrder, id_col: str, cut_keys: list[tuple]) -> Column:
-    """Tile number 1..k of each row given the keys at the cut positions."""
-    cols = _key_columns(order, id_col)
-    expr = F.lit(1)
-    for key in cut_keys:
-        expr = expr + F.when(_gt(cols, key), 1).otherwise(0)
-    return expr.cast("int")
-
-
-def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4,
-                sample_size: int = 5_000, collect_limit: int = 5_000, seed: int = 17,
-                materialized: bool = False) -> DataFrame:
-    """Add one exact ``NTILE(k)`` column per ordering, computed without a global window.
-
-    ``df`` must have one row per ``id_col`` value and be deterministic. It is
-    materialized once because selection reads it several times, unless
-    ``materialized`` says it is already stored or cheap to recompute.
-    Selection narrows to at most ``collect_limit`` rows around each cut, which
-    it reads to find the exact key.
-    """
-    base = df if materialized else materialize(df)
-    cuts = find_cut_keys(base, id_col, orders, k, base.count(), sample_size, collect_limit, seed)
-    return base.withColumns({o.name: tile_column(o, id_col, cuts[o.name]) for o in orders})
-
-
-def _bound_fields(base: DataFrame, orders: list[TileOrder], id_col: str, width: int, tag: str) -> list:
-    fields = []
-    for o in orders:
-        vtype = base.schema[o.column].dataType
-        for j in range(width):
-            fields += [T.StructField(f"_{tag}_{o.name}_{j}_f", T.IntegerType()),
-                       T.StructField(f"_{tag}_{o.name}_{j}_v", vtype),
-                       T.StructField(f"_{tag}_{o.name}_{j}_i", base.schema[id_col].dataType)]
-    return fields
-
-
-def _bound_values(key, as_decimal: bool) -> list:
-    if key is None:
-        return [None, None, None]
-    return [key[0], Decimal(key[1]) if as_decimal else key[1], key[2]]
-
-
-def _bound_cols(tag: str, name: str, j: int) -> list[Column]:
-    return [F.col(f"_{tag}_{name}_{j}_f"), F.col(f"_{tag}_{name}_{j}_v"), F.col(f"_{tag}_{name}_{j}_i")]
-
-
-def _bounds_table(base: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], width: int,
-                  per_group: dict, tags: tuple[str, ...], extra: dict | None = None) -> DataFrame:
-    """One row per group: for each tag, ordering and cut, a key bound (null means unbounded)."""
-    fields = [T.StructField(group_col, base.schema[group_col].dataType)]
-    for tag in tags:
-        fields += _bound_fields(base, orders, id_col, width, tag)
-    extra = extra or {}
-    for name in extra:
-        fields.append(T.StructField(name, T.DoubleType()))
-    rows = []
-    for g, bounds in per_group.items():
-        row = [g]
-        for tag in tags:
-            for o in orders:
-                as_decimal = isinstance(base.schema[o.column].dataType, T.DecimalType)
-                for j in range(width):
-                    row += _bound_values(bounds.get((tag, o.name, j)), as_decimal)
-        row += [float(extra[name].get(g, 0.0)) for name in extra]
-        rows.append(tuple(row))
-    return base.sparkSession.createDataFrame(rows, T.StructType(fields))
-
-
-def _within(cols: list[Column], lo: list[Column], hi: list[Column]) -> Column:
-    return ((lo[0].isNull() | ~_lt(cols, lo)) & (hi[0].isNull() | ~_gt(cols, hi)))
-
-
-def find_cut_keys_by_group(base: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int,
-                           sizes: dict, sample_budget: int = 200_000, read_budget: int = 1_000_000,
-                           seed: int = 17, max_rounds: int = 64) -> dict:
-    """Exact cut keys of every group at once: each round is one pass over ``base`` for all groups.
-
-    The same sample-verify-narrow selection as ``find_cut_keys``; the interval
-    bounds of every group live in a small table (one row per group) that is
-    broadcast and compared column-wise, so a round costs one scan whatever the
-    number of groups. Samples per round total about ``sample_budget`` keys and
-    the final reads at most ``read_budget`` keys.
+    A row is known by its group and id, which must be unique together. The ids decide the order of equal values.
     """
-    width = k - 1
-    positions = {g: cut_positions(n, k) for g, n in sizes.items()}
-    key_cols = {o.name: _key_columns(o, id_col) for o in orders}
-    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
-    state = {(g, o.name, j): [None, None, 0, sizes[g], 1.0]
-             for g in sizes for o in orders for j in range(len(positions[g]))}
-    cuts = {g: {o.name: [None] * len(positions[g]) for o in orders} for g in sizes}
-
-    def bounds(targets, tags_values):
-        per_group: dict = {}
-        for t in targets:
-            g, name, j = t
-            for tag, value in tags_values(t).items():
-                per_group.setdefault(g, {})[(tag, name, j)] = value
-        return per_group
-
-    for _ in range(max_rounds):
-        pending = [t for t in state if cuts[t[0]][t[1]][t[2]] is None]
-        if not pending:
-            break
-        if sum(state[t][3] for t in pending) <= read_budget:
-            pending_cuts: dict = {}
-            for g, name, j in pending:
-                pending_cuts.setdefault((name, j), {})[g] = 1.0
-            table = _bounds_table(base, group_col, id_col, orders, width,
-                                  bounds(pending, lambda t: {"lo": state[t][0], "hi": state[t][1]}), ("lo", "hi"),
-                                  extra={f"_pd_{name}_{j}": v for (name, j), v in pending_cuts.items()})
-            cond = F.lit(False)
-            for name, j in pending_cuts:
-                cond = cond | ((F.col(f"_pd_{name}_{j}") == 1.0)
-                               & _within(key_cols[name], _bound_cols("lo", name, j), _bound_cols("hi", name, j)))
-            rows = (base.join(F.broadcast(table), group_col).where(cond)
-                    .select(group_col, *value_cols).toArrow())
-            for g in {t[0] for t in pending}:
-                part = rows.filter(pc.equal(rows.column(group_col), pa.scalar(g, rows.schema.field(group_col).type)))
-                sorted_keys = {o.name: _SortedKeys(part, o, id_col) for o in orders}
-                for (g2, name, j) in pending:
-                    if g2 != g:
-                        continue
-                    lo, _, below = state[(g, name, j)][:3]
-                    keys = sorted_keys[name]
-                    cuts[g][name][j] = keys.key(keys.first_at_least(lo) + positions[g][j] - below - 1)
-            continue
-        per_target = max(sample_budget // len(pending), 200)
-        fracs = {}
-        for t in pending:
-            fracs[(t[1], t[2])] = fracs.get((t[1], t[2]), {})
-            fracs[(t[1], t[2])][t[0]] = min(1.0, per_target / max(state[t][3], 1))
-        table = _bounds_table(base, group_col, id_col, orders, width,
-                              bounds(pending, lambda t: {"lo": state[t][0], "hi": state[t][1]}), ("lo", "hi"),
-                              extra={f"_fr_{name}_{j}": v for (name, j), v in fracs.items()})
-        cond = F.lit(False)
-        r = F.rand(seed)
-        seed += 1
-        for (name, j) in fracs:
-            cond = cond | (_within(key_cols[name], _bound_cols("lo", name, j), _bound_cols("hi", name, j))
-                           & (r < F.col(f"_fr_{name}_{j}")))
-        sample = base.join(F.broadcast(table), group_col).where(cond).select(group_col, *value_cols).toArrow()
-        proposals = {}
-        for g in {t[0] for t in pending}:
-            part = sample.filter(pc.equal(sample.column(group_col), pa.scalar(g, sample.schema.field(group_col).type)))
-            sorted_keys = {o.name: _SortedKeys(part, o, id_col) for o in orders}
-            for t in pending:
-                if t[0] != g:
-                    continue
-                lo, hi, below, inside, widen = state[t]
-                keys = sorted_keys[t[1]]
-                start, end = keys.in_interval(lo, hi)
-                s_n = end - start
-                if fracs[(t[1], t[2])][g] >= 1.0:
-                    # the whole interval was read: the cut is known exactly
-                    cuts[g][t[1]][t[2]] = keys.key(start + positions[g][t[2]] - below - 1)
-                    continue
-                rank = (positions[g][t[2]] - below) / inside * s_n
-                d = widen * min(2.0 * math.sqrt(max(s_n, 1)) + 1.0, max(s_n / 4.0, 1.0))
-                lo_i, hi_i = math.floor(rank - d), math.ceil(rank + d)
-                proposals[t] = (keys.key(start + lo_i) if 0 <= lo_i < s_n else lo,
-                                keys.key(start + hi_i) if 0 <= hi_i < s_n else hi)
-        pending = [t for t in pending if t in proposals]
-        if not pending:
-            continue
-        table = _bounds_table(base, group_col, id_col, orders, width,
-                              bounds(pending, lambda t: {"lo": proposals[t][0], "hi": proposals[t][1]}), ("lo", "hi"))
-        aggs = []
-        for o in orders:
-            for j in range(width):
-                lo_c, hi_c = _bound_cols("lo", o.name, j), _bound_cols("hi", o.name, j)
-                aggs.append(F.count_if(lo_c[0].isNotNull() & _lt(key_cols[o.name], lo_c)).alias(f"b_{o.name}_{j}"))
-                aggs.append(F.count_if(_within(key_cols[o.name], lo_c, hi_c)).alias(f"i_{o.name}_{j}"))
-        counts = {r[group_col]: r for r in base.join(F.broadcast(table), group_col).groupBy(group_col).agg(*aggs).collect()}
-        for t in pending:
-            g, name, j = t
-            below, inside = counts[g][f"b_{name}_{j}"], counts[g][f"i_{name}_{j}"]
-            if below < positions[g][j] <= below + inside:
-                state[t][:] = [proposals[t][0], proposals[t][1], below, inside, 1.0]
-            else:
-                state[t][4] *= 2.0
-    missing = [t for t in state if cuts[t[0]][t[1]][t[2]] is None]
-    if missing:
-        raise RuntimeError(f"grouped tile selection did not converge for {missing[:5]}")
-    return cuts
-
-
-def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: list[TileOrder], k: int = 4,
-                         sample_size: int = 20_000, collect_limit: int = 5_000, seed: int = 17,
-                         materialized: bool = False, read_limit: int = 1_000_000,
-                         sample_budget: int = 200_000) -> DataFrame:
-    """``exact_tiles`` computed separately within each value of ``group_col``.
-
-    The number of groups must be small (it is a parameter, such as a list of
-    dates). Group sizes come from one aggregate; groups of at most
-    ``collect_limit`` rows are read in batches of at most ``read_limit`` keys,
-    and all larger groups go through one distributed selection together
-    (``find_cut_keys_by_group``), one pass per round for every group. The cut keys of every group form a small table
-    (one row per group) that is broadcast and compared column-wise, so the
-    tiles are still a projection without a window.
-    """
-    base = df if materialized else materialize(df)
-    value_cols = [id_col] + list(dict.fromkeys(o.column for o in orders))
-    sizes = {r[0]: r[1] for r in base.groupBy(group_col).count().collect()}
-    cuts: dict = {}
-    batch: list = []
-    batch_rows = 0
-
-    def settle(groups):
-        if not groups:
-            return
-        table = base.where(F.col(group_col).isin(groups)).select(group_col, *value_cols).toArrow()
-        for g in groups:
-            part = table.filter(pc.equal(table.column(group_col), pa.scalar(g, table.schema.field(group_col).type)))
-            positions = cut_positions(part.num_rows, k)
-            cuts[g] = {o.name: [_SortedKeys(part, o, id_col).key(p - 1) for p in positions] for o in orders}
-
-    large = {g: n for g, n in sizes.items() if n > collect_limit}
-    if large:
-        # one ordering at a time keeps each pass's predicate small enough to compile well
-        rows = base.where(F.col(group_col).isin(list(large)))
-        for o in orders:
-            found = find_cut_keys_by_group(rows, group_col, id_col, [o], k, large, sample_budget=sample_budget,
-                                           read_budget=read_limit, seed=seed)
-            for g, per in found.items():
-                cuts.setdefault(g, {}).update(per)
-    for g, n in sorted(sizes.items()):
-        if n > collect_limit:
-            continue
-        if batch_rows + n > read_limit:
-            settle(batch)
-            batch, batch_rows = [], 0
-        batch.append(g)
-        batch_rows += n
-    settle(batch)
-
-    width = k - 1
-    fields = [T.StructField(group_col, base.schema[group_col].dataType)]
-    for o in orders:
-        vtype = base.schema[o.column].dataType
-        for j in range(width):
-            fields += [T.StructField(f"_c_{o.name}_{j}_f", T.IntegerType()),
-                       T.StructField(f"_c_{o.name}_{j}_v", vtype),
-                       T.StructField(f"_c_{o.name}_{j}_i", base.schema[id_col].dataType)]
-    rows = []
-    for g, per in cuts.items():
-        row = [g]
-        for o in orders:
-            as_decimal = isinstance(base.schema[o.column].dataType, T.DecimalType)
-            keys = per[o.name] + [None] * (width - len(per[o.name]))
-            for key in keys:
-                if key is None:
-                    row += [None, None, None]
-                else:
-                    row += [key[0], Decimal(key[1]) if as_decimal else key[1], key[2]]
-        rows.append(tuple(row))
-    cut_table = base.sparkSession.createDataFrame(rows, T.StructType(fields))
-    joined = base.join(F.broadcast(cut_table), group_col)
-    tiles = {}
-    for o in orders:
-        cols = _key_columns(o, id_col)
-        expr = F.lit(1)
-        for j in range(width):
-            bound = [F.col(f"_c_{o.name}_{j}_f"), F.col(f"_c_{o.name}_{j}_v"), F.col(f"_c_{o.name}_{j}_i")]
-            expr = expr + F.when(bound[0].isNotNull() & _gt(cols, bound), 1).otherwise(0)
-        tiles[o.name] = expr.cast("int")
-    return joined.withColumns(tiles).select(*base.columns, *[o.name for o in orders])
+    # One copy of a row for each ordering; the first carries the row itself.
+    copies = [F.struct(F.lit(i).alias("ordering"), order.sort_key().alias("key"),
+                       (F.struct(*df.columns) if i == 0 else F.lit(None)).alias("row")) for i, order in enumerate(orders)]
+    sort = ["group", "ordering", "key", "id"]
+    # Null groups are equal inside a struct.
+    rows = materialize(df).select(F.struct(group_col).alias("group"), F.col(id_col).alias("id"), F.inline(F.array(*copies)))
+    # The upper bits of ``at`` number the range, the lower 33 bits the row in it.
+    placed = materialize(rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("at", F.monotonically_increasing_id())
+                         .drop("key").withColumn("range", F.shiftright("at", 33)))
+    # As many rows as there are ranges, and one more for each group and ordering.
+    parts = placed.groupBy("group", "ordering", "range").agg(F.count("*").alias("size"), F.min("at").alias("first"))
+    whole = Window.partitionBy("group", "ordering")
+    parts = parts.select("group", "ordering", "range", F.sum("size").over(whole).alias("rows"),
+                         (F.sum("size").over(whole.orderBy("range")) - F.col("size") - F.col("first") + 1).alias("shift"))
+    numbered = placed.join(F.broadcast(parts), ["group", "ordering", "range"]).withColumn(
+        "tile", tile(F.col("at") + F.col("shift"), F.col("rows"), k))
+    scores = [F.max(F.when(F.col("ordering") == i, F.col("tile"))).alias(order.name) for i, order in enumerate(orders)]
+    return numbered.groupBy("group", "id").agg(F.first("row", ignorenulls=True).alias("row"), *scores).select(
+        "row.*", *(order.name for order in orders))
+
+
+def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4) -> DataFrame:
+    """``df`` with a tile from 1 to ``k`` for each ordering over all rows, ties by the unique ``id_col``."""
+    return exact_tiles_by_group(df.withColumn("_all", F.lit(0)), "_all", id_col, orders, k).drop("_all")

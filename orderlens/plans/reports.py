@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.quality import validation_report
 from orderlens.plans import cohorts, etl, rfm, scenarios, segments
 from orderlens.plans.shop import Shop
+from orderlens.session import materialize
 from orderlens.sources import schemas
 from orderlens.sources.publish import Version
 from orderlens.sources.store import overwrite_table, read_csv_result, row_counts, write_csv
@@ -18,14 +19,13 @@ from orderlens.sources.tables import bind_schema, read_shop_tables
 def segment_report_run(spark: SparkSession, shop: Shop, out_dir: str) -> DataFrame:
     """Assign segments once and store the segment, value, category and state reports from it.
 
-    Segmentation stores the buyer metrics once and fixes the tile cut keys as
-    constants, so the segment table is a projection of stored rows: all four
-    reports read the same assignment and the upstream joins run once.
-    Returns the stored segment value rows.
+    The segment table is written first and read back, so all reports read the same
+    assignment and it is computed once. Returns the stored segment value rows.
     """
-    segs = rfm.rfm_segmentation(shop)
+    path = os.path.join(out_dir, "rfm_segmentation")
+    overwrite_table(rfm.rfm_segmentation(shop), path)
+    segs = spark.read.parquet(path)
     outputs = {
-        "rfm_segmentation": segs,
         "clv_by_segment": segments.clv_by_segment(segs),
         "product_affinity": segments.product_affinity(shop, segs),
         "geographic_patterns": segments.geographic_patterns(shop, segs),
@@ -69,7 +69,7 @@ def result_csv_export(spark: SparkSession, shop: Shop, out_dir: str) -> DataFram
 
     Returns ``result_name, row_count`` counted on the files read back.
     """
-    segs = rfm.rfm_segmentation(shop)
+    segs = materialize(rfm.rfm_segmentation(shop))
     results = {
         "clv_by_segment": segments.clv_by_segment(segs),
         "product_affinity": segments.product_affinity(shop, segs),

@@ -10,8 +10,8 @@ Plan shape (per buyer, a "person" = ``customer_unique_id``):
    distinct orders and spend. Hot persons with many orders are absorbed by
    map-side partial aggregation.
 3. The analysis date is a one-row aggregate over all orders, broadcast.
-4. Scores are exact quartile tiles computed by distributed selection
-   (``orderlens.operators.tiles``), never by a single-partition window.
+4. Scores are exact quartile tiles from positions in one distributed sort
+   (``orderlens.operators.tiles``), never from a single-partition window.
 
 Every exact repeat of an order, line or customer row counts once per copy,
 as the rows are stored.
@@ -84,9 +84,9 @@ def score_orders(recent_is_high: bool = False) -> list[TileOrder]:
             TileOrder("m_score", "monetary")]
 
 
-def add_scores(metrics: DataFrame, recent_is_high: bool = False, k: int = 4, **tile_options) -> DataFrame:
+def add_scores(metrics: DataFrame, recent_is_high: bool = False, k: int = 4) -> DataFrame:
     """Exact quartile scores 1..k over all buyers (ties by ``customer_unique_id``)."""
-    return exact_tiles(metrics, PERSON, score_orders(recent_is_high), k=k, **tile_options)
+    return exact_tiles(metrics, PERSON, score_orders(recent_is_high), k=k)
 
 
 def segment_label(r: Column | str = "r_score", f: Column | str = "f_score", rules=None,
@@ -106,9 +106,9 @@ def rfm_scores(shop: Shop, recent_is_high: bool = False) -> DataFrame:
     return add_scores(rfm_metrics(shop), recent_is_high=recent_is_high).select(PERSON, "r_score", "f_score", "m_score")
 
 
-def rfm_segmentation(shop: Shop, as_of=None, recent_is_high: bool = False, rules=None, **tile_options) -> DataFrame:
+def rfm_segmentation(shop: Shop, as_of=None, recent_is_high: bool = False, rules=None) -> DataFrame:
     """Scores and a segment label for every buyer (see ``rfm_metrics`` for ``as_of``)."""
-    scored = add_scores(rfm_metrics(shop, as_of=as_of), recent_is_high=recent_is_high, **tile_options)
+    scored = add_scores(rfm_metrics(shop, as_of=as_of), recent_is_high=recent_is_high)
     return scored.select(*SEGMENT_COLUMNS[:-1], segment_label(rules=rules).alias("rfm_segment"))
 
 

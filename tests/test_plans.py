@@ -28,9 +28,10 @@ def test_status_filter_reaches_the_order_scan(spark):
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in plan
 
 
-def test_buyer_scores_use_no_window(spark):
+def test_buyer_scores_use_windows_over_range_sizes_only(spark):
     plan = plan_of(jobs.rfm_segmentation(spark, data_dir("sf0.001")))
-    assert "Window" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("Window [sum(size" in line for line in windows)
 
 
 def test_top_k_is_limited_per_partition_before_the_shuffle(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.tiles import TileOrder, cut_positions, exact_tiles
+from orderlens.operators.tiles import TileOrder, exact_tiles, exact_tiles_by_group, tile
 
 ORDERS = [TileOrder("t_int", "a"), TileOrder("t_dec", "b"), TileOrder("t_desc", "a", descending=True)]
 
@@ -33,7 +33,7 @@ def make(spark, n, seed):
 
 @pytest.mark.parametrize("n", [0, 1, 3, 4, 5, 10, 257])
 @pytest.mark.parametrize("k", [4, 3])
-def test_tiles_match_ntile_on_driver_path(spark, n, k):
+def test_tiles_match_ntile(spark, n, k):
     df = make(spark, n, seed=n * 7 + k)
     got = sorted(exact_tiles(df, "id", ORDERS, k=k).select("id", *[o.name for o in ORDERS]).collect())
     want = sorted(brute(df, k).select("id", *[o.name for o in ORDERS]).collect())
@@ -41,41 +41,36 @@ def test_tiles_match_ntile_on_driver_path(spark, n, k):
 
 
 @pytest.mark.parametrize("n", [97, 600])
-def test_tiles_match_ntile_when_refining_by_sampling(spark, n):
-    # a tiny collect limit forces several sample-and-verify rounds
+def test_tiles_match_ntile_over_many_ranges(spark, n):
     df = make(spark, n, seed=n)
-    got = exact_tiles(df, "id", ORDERS, k=4, sample_size=25, collect_limit=9)
+    got = exact_tiles(df.repartition(7), "id", ORDERS, k=4)
     want = brute(df, 4)
     assert sorted(got.select("id", "t_int", "t_dec", "t_desc").collect()) == \
         sorted(want.select("id", "t_int", "t_dec", "t_desc").collect())
 
 
-def test_tile_sizes_differ_by_at_most_one_and_lower_tiles_are_larger():
-    for n in range(0, 40):
-        cuts = [0] + cut_positions(n, 4) + ([n] if n else [])
-        sizes = [b - a for a, b in zip(cuts, cuts[1:])]
-        if n:
-            assert sum(sizes) == n
-            assert max(sizes) - min(sizes) <= 1
-            assert sizes == sorted(sizes, reverse=True)
+def test_tile_sizes_differ_by_at_most_one_and_lower_tiles_are_larger(spark):
+    positions = spark.range(1, 40).withColumnRenamed("id", "n").withColumn("position", F.explode(F.sequence(F.lit(1), "n")))
+    tiled = positions.withColumn("tile", tile(F.col("position"), F.col("n"), 4))
+    for n, tiles in tiled.groupBy("n").agg(F.array_sort(F.collect_list("tile"))).collect():
+        sizes = [tiles.count(t) for t in range(1, 5)]
+        assert sum(sizes) == n
+        assert max(sizes) - min(sizes) <= 1
+        assert sizes == sorted(sizes, reverse=True)
 
 
 def test_tiles_need_no_global_window(spark):
     df = make(spark, 50, seed=3)
     plan = exact_tiles(df, "id", ORDERS, k=4)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
     assert "SinglePartition" not in plan
 
 
-@pytest.mark.parametrize("collect_limit,read_limit", [(100_000, 1_000_000), (40, 60)])
-def test_grouped_tiles_match_ntile_per_group(spark, collect_limit, read_limit):
-    from orderlens.operators.tiles import exact_tiles_by_group
-    parts = [make(spark, n, seed=n).withColumn("g", F.lit(g)) for g, n in [(1, 3), (2, 57), (3, 120), (4, 1)]]
+def test_grouped_tiles_match_ntile_per_group(spark):
+    parts = [make(spark, n, seed=n).withColumn("g", F.lit(g).cast("int")) for g, n in [(1, 3), (2, 57), (3, 120), (4, 1), (None, 9)]]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    got = exact_tiles_by_group(df, "g", "id", ORDERS, k=4, sample_size=25, collect_limit=collect_limit,
-                               read_limit=read_limit)
+    got = exact_tiles_by_group(df, "g", "id", ORDERS, k=4)
     cols = {}
     for o in ORDERS:
         m = F.col(o.column)
@@ -83,28 +78,25 @@ def test_grouped_tiles_match_ntile_per_group(spark, collect_limit, read_limit):
         cols[o.name] = F.ntile(4).over(Window.partitionBy("g").orderBy(order, F.col("id").asc()))
     want = df.withColumns(cols)
     pick = ["g", "id", "t_int", "t_dec", "t_desc"]
-    assert sorted(got.select(*pick).collect()) == sorted(want.select(*pick).collect())
+    assert sorted(got.select(*pick).collect(), key=str) == sorted(want.select(*pick).collect(), key=str)
 
 
-def test_selection_rounds_on_a_larger_population(spark):
-    # 200,000 buyers with heavy ties; reads are limited to 2,000 keys, so the cuts must be found
-    # by several sample-and-verify rounds over the distributed rows
+def test_a_larger_population_with_heavy_ties(spark):
     df = spark.range(200_000).select(
         F.format_string("p%07d", F.xxhash64("id") % 10_000_000).alias("pid"), "id",
         (F.pmod(F.xxhash64(F.col("id") * 7), F.lit(5)) + 1).cast("int").alias("a"),
         (F.pmod(F.xxhash64(F.col("id") * 13), F.lit(1_000_000)) / 100).cast("decimal(18,2)").alias("b"))
     df = df.withColumn("id", F.concat_ws("-", "pid", F.col("id").cast("string"))).drop("pid")
-    got = exact_tiles(df, "id", ORDERS, k=4, sample_size=2_000, collect_limit=2_000)
+    got = exact_tiles(df, "id", ORDERS, k=4)
     want = brute(df, 4)
     diff = got.select("id", "t_int", "t_dec", "t_desc").exceptAll(want.select("id", "t_int", "t_dec", "t_desc"))
     assert diff.count() == 0
 
 
-def test_grouped_selection_over_several_rounds(spark):
-    from orderlens.operators.tiles import exact_tiles_by_group
+def test_larger_groups(spark):
     parts = [make(spark, n, seed=n + g).withColumn("g", F.lit(g)) for g, n in [(1, 3000), (2, 2500), (3, 10)]]
     df = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    got = exact_tiles_by_group(df, "g", "id", ORDERS, k=4, sample_size=25, collect_limit=100, read_limit=500)
+    got = exact_tiles_by_group(df, "g", "id", ORDERS, k=4)
     cols = {}
     for o in ORDERS:
         m = F.col(o.column)
