@@ -240,7 +240,8 @@ def score(docs: DataFrame, model: PairModel, pairs: DataFrame) -> DataFrame:
     log_base = model.log_base()
     log_backoff = np.log10(model.backoff)
     sums = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
-    sent = {"part": pa.int64(), "size": pa.int64(), "key": pa.binary(), "value": pa.binary()}
+    # Texts measured together make one request to each part that counts their pairs, and get one answer from it.
+    sent = {"request": pa.int64(), "part": pa.int64(), "size": pa.int64(), "key": pa.binary(), "value": pa.binary()}
 
     def filled(given: dict, kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
         n = len(next(iter(given.values())))
@@ -267,50 +268,77 @@ def score(docs: DataFrame, model: PairModel, pairs: DataFrame) -> DataFrame:
         both, steps = both[steps > 0], steps[steps > 0]
         own[both] = np.log10(np.minimum(model.step_count(steps) * model.scale[before[both]], 1))
         keys, parts = model.pair_keys(run)
+        request = texts["row"][0]
         yield filled({
-            "row": texts["row"], **{c: texts[c] for c in names}, "part": texts["row"],
+            "request": pa.repeat(request, len(texts)), "row": texts["row"], **{c: texts[c] for c in names}, "part": texts["row"],
             "n_tokens": ends - starts + 1, "n_known": np.add.reduceat(known.astype(np.int64), starts),
             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(own, starts)}, kinds)
         asked = np.delete(np.arange(len(tokens)), both)
         asked = asked[np.lexsort((keys[asked], parts[asked]))]
         row = np.repeat(texts["row"].to_numpy(), ends - starts + 1)
         if len(asked):
-            yield filled(packed(parts[asked], keys[asked], row[asked]), kinds)
+            lists = packed(parts[asked], keys[asked], row[asked])
+            yield filled({"request": pa.repeat(request, len(lists["part"])), **lists}, kinds)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held, ends, found, n = -1, np.zeros(0, np.uint64), np.zeros(1, np.int64), [], 0
+        part, held, ends = -1, np.zeros(0, np.uint64), np.zeros(1, np.int64)
         for batch in batches:
-            kinds = {c: batch[c].type for c in ("row", *names, *sums)}
+            kinds = {c: batch[c].type for c in ("request", "size", "value", "row", *names, *sums)}
             yield batch.filter(pc.is_null(batch["size"])).select(list(kinds))
-            lists = batch.filter(pc.is_valid(batch["size"]))
-            for at, counts, size, key, value in zip(*(lists[c].to_pylist() for c in ("part", "counts", "size", "key", "value")), strict=True):
+            lists, found = batch.filter(pc.is_valid(batch["size"])), []
+            for request, at, counts, size, key, value in zip(
+                    *(lists[c].to_pylist() for c in ("request", "part", "counts", "size", "key", "value")), strict=True):
                 keys, values = unpack(key, size), unpack(value, size).view(np.int64)
                 if counts:
                     part, held, ends = at, keys, np.concatenate([[0], np.cumsum(values)])
                     continue
                 if at != part:
                     part, held, ends = at, keys[:0], np.zeros(1, np.int64)
-                found.append((values, *answers(model, held, ends, keys)))
-                n += size
-                if n > CHUNK:
-                    yield filled(by_row(found), kinds)
-                    found, n = [], 0
-        if found:
-            yield filled(by_row(found), kinds)
-
-    def by_row(found: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
-        row, n_known, base, own = map(np.concatenate, zip(*found, strict=True))
+                summed_up = by_row(values - request, *answers(model, held, ends, keys))
+                found.append((request, summed_up.shape[1], pack(summed_up.ravel())))
+            if found:
+                yield filled({c: pa.array(v, kinds[c]) for c, v in zip(("request", "size", "value"), zip(*found))}, kinds)
+
+    def by_row(row: np.ndarray, n_known: np.ndarray, base: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Each text's row number from the first of its request, and the sums of its pairs: one line for each value."""
         rows, at = np.unique(row, return_inverse=True)
-        return {"row": rows, "n_known": np.bincount(at, n_known).astype(np.int64), "base_score": np.bincount(at, base),
-                "score": np.bincount(at, own)}
+        return np.stack([rows.astype(np.float64), *(np.bincount(at, v) for v in (n_known, base, own))])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the answers to the texts of their request; rows arrive request by request."""
+        request, texts, got = None, [], []
+
+        def added() -> pa.RecordBatch:
+            own = pa.concat_batches(texts)
+            rows = own["row"].to_numpy() - request
+            order = np.argsort(rows)
+            answered = np.concatenate(got, axis=1) if got else np.zeros((4, 0))
+            at = order[np.searchsorted(rows, answered[0].astype(np.int64), sorter=order)]
+            more = dict(zip(("n_known", "base_score", "score"), (np.bincount(at, v, len(rows)) for v in answered[1:])))
+            return filled({c: pc.add(own[c], pa.array(more[c]).cast(own[c].type)) if c in more else own[c] for c in ("row", *names, *sums)},
+                          {c: own[c].type for c in ("row", *names, *sums)})
+
+        for batch in batches:
+            requests = batch["request"].to_numpy()
+            cuts = np.append(np.flatnonzero(np.diff(requests, prepend=-1)), len(requests))
+            for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                if requests[start] != request and texts:
+                    yield added()
+                    texts, got = [], []
+                request, part = requests[start], batch.slice(start, end - start)
+                texts.append(part.filter(pc.is_null(part["size"])))
+                for size, value in zip(*(part.filter(pc.is_valid(part["size"]))[c].to_pylist() for c in ("size", "value"))):
+                    got.append(unpack(value, size * 4).view(np.float64).reshape(4, size))
+        if texts:
+            yield added()
 
     kinds = "row long, " + "".join(f"{c} {numbered.schema[c].dataType.simpleString()}, " for c in names)
     kinds += "n_tokens long, n_known long, base_score double, score double"
-    asked = numbered.mapInArrow(measure, f"{kinds}, part long, size long, key binary, value binary")
+    asked = numbered.mapInArrow(measure, f"{kinds}, request long, part long, size long, key binary, value binary")
     # The counts of a part come before the pairs that texts ask it for.
     met = (asked.withColumn("counts", F.lit(False)).unionByName(pairs.withColumn("counts", F.lit(True)), allowMissingColumns=True)
            .repartition("part").sortWithinPartitions("part", F.desc("counts")))
-    whole = met.mapInArrow(answer, kinds).groupBy("row").agg(*(F.first(c, ignorenulls=True).alias(c) for c in names),
-                                                             *(F.sum(c).alias(c) for c in sums))
+    whole = (met.mapInArrow(answer, f"request long, size long, value binary, {kinds}")
+             .repartition("request").sortWithinPartitions("request").mapInArrow(add_up, kinds))
     return whole.select(*(F.col(n).alias(c) for c, n in zip(own, names, strict=True)), "n_tokens", "n_known",
                         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
