@@ -44,8 +44,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality ledger of every document, with the verdicts of the base and the standard policy."""
     measured = quality_rules.ledger(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    return measured.withColumns({"base_failed": ~quality_rules.passes(quality_rules.BASE),
-                                 "kept": quality_rules.passes(quality_rules.STANDARD)})
+    judged = measured.withColumns({"base_failed": ~quality_rules.passes(quality_rules.BASE),
+                                   "kept": quality_rules.passes(quality_rules.STANDARD)})
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
