@@ -1,8 +1,7 @@
 """Stored tables: whole-table replacement, keyed merges, CSV export and JDBC.
 
-Stored tables are Parquet folders. A merge first materializes its result to
-the cluster's shared checkpoint folder, so replacing the table it read from
-cannot lose rows if an executor is lost mid-write.
+Stored tables are Parquet folders. Tables that take merges are divided by a hash
+of their key, so that a merge touches only the parts its keys belong to.
 """
 
 from __future__ import annotations
@@ -51,8 +50,12 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+BUCKET = "bucket_of_"
+ROWS_PER_BUCKET, FEWEST_BUCKETS = 1_000_000, 64
+
+
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str | list[str],
-                 delete_missing: bool = False) -> DataFrame:
+                 delete_missing: bool = False, buckets: int | None = None) -> DataFrame:
     """Merge ``updates`` into the stored table at ``path`` and return the stored result.
 
     Rows of ``updates`` replace stored rows with the same key, new keys are
@@ -60,23 +63,29 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str |
     are removed. ``updates`` is reduced to one row per key first (rows sharing
     a key are expected to be copies). Merging the same updates again changes
     nothing.
+
+    The table is kept in folders by a hash of the key, and a merge reads and rewrites
+    only the folders that its keys fall in. Their number is fixed by the first merge: ``buckets``, or one for
+    each million rows, at least 64. The old files of a folder stay until all new ones are written. With
+    ``delete_missing`` the table holds nothing but the updates afterwards, so it is replaced whole.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    fresh = updates.dropDuplicates(keys)
+    fresh = materialize(updates.dropDuplicates(keys))
     current = read_stored(spark, path)
-    if current is None or delete_missing:
-        merged = fresh
-    else:
-        kept = current.join(fresh.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(fresh.select(*current.columns))
-    if checkpoint_dir(spark):
-        overwrite_table(materialize(merged), path)
-    else:
-        # no shared checkpoint folder: stage the merge result as a table next to the target
-        staged = f"{path.rstrip('/')}._merge-{uuid.uuid4().hex[:12]}"
-        overwrite_table(merged, staged)
-        overwrite_table(spark.read.parquet(staged), path)
-    return spark.read.parquet(path)
+    mark = next((c for c in current.columns if c.startswith(BUCKET)), None) if current is not None else None
+    if current is not None and mark is None:
+        raise ValueError(f"the table at {path} was not written by a merge")
+    if mark is None:
+        mark = f"{BUCKET}{buckets or max(FEWEST_BUCKETS, fresh.count() // ROWS_PER_BUCKET)}"
+    placed = fresh.withColumn(mark, F.pmod(F.xxhash64(*keys), F.lit(int(mark.removeprefix(BUCKET)))).cast("int"))
+    merged = placed
+    if current is not None and not delete_missing:
+        touched = [row[0] for row in placed.select(mark).distinct().collect()]
+        kept = current.where(F.col(mark).isin(touched)).join(fresh.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(placed).select(*current.columns)
+    (merged.repartition(mark).write.mode("overwrite").partitionBy(mark)
+     .option("partitionOverwriteMode", "static" if delete_missing else "dynamic").parquet(path))
+    return spark.read.schema(merged.schema).parquet(path).drop(mark)
 
 
 # Text comes back as it was: quotes are doubled, blanks stay, and null differs from empty text.

@@ -29,7 +29,7 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read one table by name from ``base_dir``; raises ``MissingInputError`` when unreadable.
 
     With ``schema`` the declared columns are read by name and no schema is
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     path = table_path(base_dir, name, fmt)
     try:
         if fmt == "csv":
-            return read_csv(spark, path, schema)
+            return read_csv(spark, path, schema, multi_line)
         reader = spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
@@ -49,13 +49,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
         raise
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header; doubled quotes escape quotes, quoted line breaks stay; a BOM and CRLF endings are handled.
 
+    One task reads each file, because any line break may be inside quotes. For large files whose
+    values hold no line breaks, pass ``multi_line=False``: several tasks then share a file.
+
     Without ``schema`` every column is text. With it, columns are bound by name
     (never by position) and cast to the declared types.
     """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
           .option("mode", "PERMISSIVE").csv(path))
     df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
     return bind_schema(df, schema) if schema is not None else df
@@ -97,7 +100,7 @@ def read_raw_with_schema(spark: SparkSession, base_dir: str, names=schemas.RAW_T
 
 
 def load_table_set(spark: SparkSession, mapping: Mapping[str, str], on_missing: str = "skip",
-                   fmt: str = "parquet") -> dict[str, DataFrame]:
+                   fmt: str = "parquet", multi_line: bool = True) -> dict[str, DataFrame]:
     """Load a mapping of table name -> file path.
 
     ``on_missing="skip"`` leaves absent or unreadable files out of the result,
@@ -110,7 +113,7 @@ def load_table_set(spark: SparkSession, mapping: Mapping[str, str], on_missing:
     for name, path in mapping.items():
         try:
             if fmt == "csv":
-                df = read_csv(spark, path)
+                df = read_csv(spark, path, multi_line=multi_line)
             else:
                 df = spark.read.format(fmt).load(path)
         except Exception as exc:

@@ -164,3 +164,40 @@ def test_upserts_merge_into_the_stored_table(spark, scratch):
     jobs.orders_upsert(spark, changed, os.path.join(scratch, "orders"))
     stored = spark.read.parquet(os.path.join(scratch, "orders"))
     assert stored.count() == first and 1 <= stored.where("order_status = 'returned'").count() <= 5
+
+
+def files_of(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_a_merge_of_one_row_rewrites_one_bucket(spark, scratch):
+    path = os.path.join(scratch, "t")
+    merge_by_key(spark, path, spark.range(200).selectExpr("id AS k", "0 AS v"), "k", buckets=8)
+    before = files_of(path)
+    merged = merge_by_key(spark, path, spark.createDataFrame([(7, 1)], "k long, v int"), "k")
+    gone, new = before - files_of(path), files_of(path) - before
+    assert {os.path.dirname(f) for f in gone} == {os.path.dirname(f) for f in new}
+    assert len({os.path.dirname(f) for f in gone}) == 1 and len(before) == 8
+    assert {tuple(r) for r in merged.collect()} == {(k, int(k == 7)) for k in range(200)}
+
+
+def test_merges_of_nothing(spark, scratch):
+    path, empty = os.path.join(scratch, "t"), spark.createDataFrame([], "k long, v int")
+    assert merge_by_key(spark, path, empty, "k").collect() == []
+    assert merge_by_key(spark, path, spark.createDataFrame([(1, 2)], empty.schema), "k").count() == 1
+    assert merge_by_key(spark, path, empty, "k").count() == 1
+    assert merge_by_key(spark, path, empty, "k", delete_missing=True).count() == 0
+
+
+def test_several_tasks_read_a_csv_file_without_quoted_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeffk,v\r\n" + "".join(f'{i},"a ""b"""\r\n' for i in range(20000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        whole, shared = read_csv(spark, path), read_csv(spark, path, multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert shared.columns == ["k", "v"] and sorted(shared.collect()) == sorted(whole.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
