@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
-from orderlens.plans import (cohorts, etl, feed, history, models, offers, reports, returning, revenue, rfm, scenarios,
+from orderlens.plans import (cohorts, etl, feed, history, marketing, models, offers, reports, returning, revenue, rfm, scenarios,
                              segments)
 from orderlens.plans.shop import Shop
 from orderlens.plans.shop import order_lines as _order_lines
@@ -168,6 +168,18 @@ def win_back_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return offers.win_back_offers(shop, _segments(shop))
 
 
+def customer_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return one row of facts for each person: segment, spend, orders, home state and favourite category."""
+    shop = _shop(spark, base_dir, with_products=True)
+    return marketing.store_customer_profile(shop, _segments(shop), out_dir or work_dir(spark, "customer_profile"))
+
+
+def win_back_campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the mailing list of the At Risk campaign with its offers, and the list of people held back."""
+    shop = _shop(spark, base_dir, with_products=True)
+    return marketing.win_back_campaign_run(shop, _segments(shop), out_dir or work_dir(spark, "win_back_campaign"))
+
+
 # --- categories, states and revenue -----------------------------------------
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,6 +192,11 @@ def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.daily_revenue(_shop(spark, base_dir))
 
 
+def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cent between the raw order lines and the revenue in the report."""
+    return revenue.revenue_reconciliation(_shop(spark, base_dir))
+
+
 def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered orders and revenue per purchase month and category."""
     return revenue.category_monthly_revenue(_shop(spark, base_dir, with_products=True))
@@ -282,6 +299,11 @@ def repeat_rate_by_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return returning.repeat_rate_by_delay(_shop(spark, base_dir))
 
 
+def second_order_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What people buy in their second order, given the category of their first."""
+    return returning.second_order_categories(_shop(spark, base_dir, with_products=True))
+
+
 # --- campaign models --------------------------------------------------------
 
 def retention_model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,6 +379,11 @@ def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.segment_migration(_shop(spark, base_dir))
 
 
+def segment_return_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many people of each segment came back within 90 days by themselves, at every month start."""
+    return history.segment_return_rates(_shop(spark, base_dir))
+
+
 # --- loading, cleaning and checks -------------------------------------------
 
 def _raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import MONEY, month_start
+from orderlens.functions.expressions import MONEY, exact_percent, month_start
 from orderlens.plans import sql_fragments as sq
 from orderlens.operators.tiles import exact_tiles_by_group
 from orderlens.plans.rfm import PERSON, rfm_segmentation, score_orders, segment_label
@@ -82,6 +82,33 @@ def monthly_segment_snapshots(shop: Shop, first: dt.date = dt.date(2021, 2, 1),
         F.count(F.lit(1)).alias("persons"), F.sum("monetary").cast(MONEY).alias("monetary"))
 
 
+def segment_return_rates(shop: Shop, first: dt.date = dt.date(2021, 2, 1), last: dt.date = dt.date(2023, 4, 1),
+                         days: int = 90) -> DataFrame:
+    """How many people of each segment bought again by themselves within ``days`` days, at every month start.
+
+    ``as_of, rfm_segment, persons, returned_persons, return_rate, return_revenue``: segments as they stood on each date, then
+    delivered orders from that date on. This is what a campaign's success must be measured against. Lines without
+    an amount count as 0.
+    """
+    metrics = metrics_as_of_each(materialize(monthly_activity(shop)), first, last)
+    scored = exact_tiles_by_group(metrics, "as_of", PERSON, score_orders()[:2])
+    value = F.coalesce("line_value", F.lit(0))
+    orders = (shop.delivered_orders().where(F.col("ts").isNotNull())
+              .join(shop.valued_lines().groupBy("order_id").agg(F.sum(value).alias("_value")), "order_id")
+              .join(shop.customer_keys().select("customer_id", PERSON), "customer_id"))
+    per_day = orders.groupBy(PERSON, F.to_date("ts").alias("day")).agg(F.sum("_value").alias("_value"))
+    # A purchase is a return for each month start at most days - 1 days before it.
+    start = F.greatest(F.lit(first), F.add_months(F.trunc(F.date_sub("day", days), "month"), 1))
+    stop = F.least(F.lit(last), F.trunc("day", "month"))
+    returns = (per_day.where(start <= stop).select(PERSON, "_value", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
+               .groupBy("as_of", PERSON).agg(F.sum("_value").alias("_value")))
+    rated = scored.withColumn("rfm_segment", segment_label()).join(returns, ["as_of", PERSON], "left")
+    return rated.groupBy("as_of", "rfm_segment").agg(
+        F.count("*").alias("persons"), F.count("_value").alias("returned_persons"),
+        F.coalesce(F.sum("_value"), F.lit(0)).cast(MONEY).alias("return_revenue")).select(
+        "as_of", "rfm_segment", "persons", "returned_persons", exact_percent("returned_persons", "persons").alias("return_rate"), "return_revenue")
+
+
 def segment_migration(shop: Shop, as_of: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
     """Buyers moving from their segment at ``as_of`` (or ``new``) to their current one (or ``gone``)."""
     before = rfm_segmentation(shop, as_of=as_of).select(PERSON, F.col("rfm_segment").alias("_from"))
@@ -92,7 +119,7 @@ def segment_migration(shop: Shop, as_of: dt.date = dt.date(2023, 1, 1)) -> DataF
         F.count(F.lit(1)).alias("persons"))
 
 
-MONTHLY_SEGMENT_SNAPSHOTS_SQL = f"""
+_SEGMENTS_AS_OF_EACH_SQL = f"""
 WITH dates AS (SELECT CAST(d AS DATE) AS as_of
                FROM range(DATE '2021-02-01', DATE '2023-07-02', INTERVAL 1 MONTH) t(d)),
 o AS (SELECT order_id, customer_id, order_status, {sq.ts('order_purchase_timestamp')} AS ts FROM shop_orders),
@@ -106,8 +133,21 @@ m AS (
 s AS (SELECT *,
   ntile(4) OVER (PARTITION BY as_of ORDER BY recency_days ASC NULLS LAST, customer_unique_id) AS r,
   ntile(4) OVER (PARTITION BY as_of ORDER BY frequency ASC NULLS LAST, customer_unique_id) AS f
-  FROM m)
-SELECT as_of, CASE WHEN r >= 3 AND f >= 3 THEN 'Champions' WHEN r >= 3 THEN 'Potential Loyalists'
-                   WHEN f >= 3 THEN 'At Risk' WHEN r = 2 THEN 'Needs Attention' ELSE 'Hibernating' END AS rfm_segment,
-       CAST(count(*) AS BIGINT) AS persons, CAST(sum(monetary) AS DECIMAL(18,2)) AS monetary
-FROM s GROUP BY 1, 2"""
+  FROM m),
+placed AS (SELECT *, CASE WHEN r >= 3 AND f >= 3 THEN 'Champions' WHEN r >= 3 THEN 'Potential Loyalists'
+                          WHEN f >= 3 THEN 'At Risk' WHEN r = 2 THEN 'Needs Attention' ELSE 'Hibernating' END AS rfm_segment FROM s)
+"""
+
+MONTHLY_SEGMENT_SNAPSHOTS_SQL = _SEGMENTS_AS_OF_EACH_SQL + """
+SELECT as_of, rfm_segment, CAST(count(*) AS BIGINT) AS persons, CAST(sum(monetary) AS DECIMAL(18,2)) AS monetary
+FROM placed GROUP BY 1, 2"""
+
+SEGMENT_RETURN_RATES_SQL = _SEGMENTS_AS_OF_EACH_SQL + f""",
+returns AS (
+  SELECT d.as_of, c.customer_unique_id, sum(coalesce({sq.value('i')}, 0)) AS amount
+  FROM dates d JOIN o ON o.ts >= CAST(d.as_of AS TIMESTAMP) AND o.ts < CAST(d.as_of + 90 AS TIMESTAMP)
+  JOIN order_items i ON o.order_id = i.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' GROUP BY 1, 2)
+SELECT as_of, rfm_segment, count(*) AS persons, count(amount) AS returned_persons,
+       {sq.percent('count(amount)', 'count(*)')} AS return_rate, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS return_revenue
+FROM placed LEFT JOIN returns USING (as_of, customer_unique_id) WHERE as_of <= DATE '2023-04-01' GROUP BY 1, 2"""

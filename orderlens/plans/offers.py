@@ -82,6 +82,22 @@ def cross_sell_offers(shop: Shop, k: int = 3) -> DataFrame:
         PERSON, F.col("rank").cast("int").alias("offer_rank"), F.col("other").alias("product_id"), "score")
 
 
+def category_spend(shop: Shop) -> DataFrame:
+    """``customer_unique_id, product_category_name, product_id, spent``: what each person spent on each product.
+
+    Products without an English category do not count; a line without a value counts as 0.
+    """
+    categories = translate_categories(shop.products.select("product_id", "product_category_name"), shop.categories)
+    lines = join_splitting_hot_keys(purchases(shop), categories.where("product_category_name IS NOT NULL"), "product_id", keys=shop.hot_products)
+    return lines.groupBy(PERSON, "product_category_name", "product_id").agg(F.coalesce(F.sum("line_value"), F.lit(0)).alias("spent"))
+
+
+def favourite_category(spent: DataFrame) -> DataFrame:
+    """``customer_unique_id, product_category_name, owned``: the category each person spent most on, and their products in it."""
+    per_category = spent.groupBy(PERSON, "product_category_name").agg(F.sum("spent").alias("spent"), F.count("*").alias("owned"))
+    return top_k_per_group(per_category, [PERSON], [F.desc("spent"), "product_category_name"], 1).select(PERSON, "product_category_name", "owned")
+
+
 def win_back_offers(shop: Shop, segments: DataFrame, segment: str = "At Risk", k: int = 3) -> DataFrame:
     """``customer_unique_id, offer_rank, product_id, product_category_name, buyers``: products to feature in a win-back mail.
 
@@ -89,16 +105,13 @@ def win_back_offers(shop: Shop, segments: DataFrame, segment: str = "At Risk", k
     most on. Products without an English category do not count; a line without a value counts as 0. Each
     category keeps one ranked list, and a person reads only as far as their own products can push the offers down.
     """
-    categories = translate_categories(shop.products.select("product_id", "product_category_name"), shop.categories)
-    lines = join_splitting_hot_keys(purchases(shop), categories.where("product_category_name IS NOT NULL"), "product_id", keys=shop.hot_products)
     category = "product_category_name"
-    spent = materialize(lines.groupBy(PERSON, category, "product_id").agg(F.coalesce(F.sum("line_value"), F.lit(0)).alias("spent")))
+    spent = materialize(category_spend(shop))
     listed = spent.groupBy(category, "product_id").agg(F.count("*").alias("buyers"))
 
     audience = segments.where(F.col("rfm_segment") == segment).select(PERSON)
     theirs = spent.join(audience, PERSON)
-    per_category = theirs.groupBy(PERSON, category).agg(F.sum("spent").alias("spent"), F.count("*").alias("owned"))
-    favourite = materialize(top_k_per_group(per_category, [PERSON], [F.desc("spent"), category], 1).select(PERSON, category, "owned"))
+    favourite = materialize(favourite_category(theirs))
     longest = (favourite.agg(F.max("owned")).first()[0] or 0) + k
     ranked = top_k_per_group(listed, [category], [F.desc("buyers"), "product_id"], longest, "place")
     offers = (favourite.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + k)))

@@ -10,6 +10,7 @@ from orderlens.operators.ranking import top_k_per_group
 from orderlens.plans import sql_fragments as sq
 from orderlens.plans.rfm import PERSON
 from orderlens.plans.shop import Shop
+from orderlens.session import materialize
 
 
 def _latest_date(shop: Shop) -> DataFrame:
@@ -60,6 +61,35 @@ def repeat_rate_by_delay(shop: Shop, within_days: int = 90) -> DataFrame:
         "return_rate", exact_percent("returned_persons", "persons"))
 
 
+def second_order_categories(shop: Shop) -> DataFrame:
+    """``first_category, second_category, persons, share, usual_share``: what people buy next, by what they bought first.
+
+    ``share`` is the percentage of people with the first category who then bought the second; ``usual_share`` is that of
+    all people, so a pair with a higher share belongs together. People count if both orders hold a product that the
+    shop lists. People with the same categories are counted together before pairs are formed.
+    """
+    orders = shop.activity().groupBy(PERSON, "order_id").agg(F.min("ts").alias("ts"))
+    first_two = top_k_per_group(orders, [PERSON], ["ts", "order_id"], 2).select(PERSON, "order_id", "rank")
+    bought = first_two.join(shop.items.select("order_id", "product_id").distinct(), "order_id")
+    per_person = shop.with_category(bought).groupBy(PERSON).agg(*(
+        F.array_sort(F.collect_set(F.when(F.col("rank") == rank, F.col("product_category_name")))).alias(name)
+        for rank, name in ((1, "first"), (2, "second"))))
+    habits = materialize(per_person.where("size(first) > 0 AND size(second) > 0").groupBy("first", "second").agg(F.count("*").alias("persons")))
+    everyone = habits.agg(F.sum("persons").alias("everyone"))
+
+    def people(of: DataFrame, *by: str, name: str) -> DataFrame:
+        return of.groupBy(*by).agg(F.sum("persons").alias(name))
+
+    firsts = habits.select(F.explode("first").alias("first_category"), "second", "persons")
+    seconds = habits.select(F.explode("second").alias("second_category"), "persons")
+    pairs = people(firsts.select("first_category", F.explode("second").alias("second_category"), "persons"),
+                   "first_category", "second_category", name="persons")
+    return (pairs.join(people(firsts, "first_category", name="before"), "first_category")
+            .join(people(seconds, "second_category", name="usual"), "second_category").crossJoin(F.broadcast(everyone))
+            .select("first_category", "second_category", "persons", exact_percent("persons", "before").alias("share"),
+                    exact_percent("usual", "everyone").alias("usual_share")))
+
+
 _ORDERS_SQL = f"""
 WITH parsed AS (
     SELECT DISTINCT order_id, customer_id, {sq.ts("order_purchase_timestamp")} AS ts,
@@ -95,3 +125,19 @@ SELECT CAST(days_late AS INT) AS days_late, count(*) AS persons, count(*) FILTER
        {sq.percent("count(*) FILTER (WHERE again)", "count(*)")} AS return_rate
 FROM firsts GROUP BY days_late
 """
+
+SECOND_ORDER_CATEGORIES_SQL = _ORDERS_SQL + f"""
+bought AS (
+    SELECT DISTINCT person, place, coalesce(g.product_category_name_english, 'unknown') AS category
+    FROM placed o JOIN order_items i ON o.order_id = i.order_id JOIN products p ON i.product_id = p.product_id
+    LEFT JOIN product_category g ON p.product_category_name = g.product_category_name WHERE place <= 2),
+counted AS (SELECT * FROM bought WHERE person IN (SELECT person FROM bought GROUP BY person HAVING count(DISTINCT place) = 2)),
+firsts AS (SELECT category, count(*) AS n FROM counted WHERE place = 1 GROUP BY category),
+seconds AS (SELECT category, count(*) AS n FROM counted WHERE place = 2 GROUP BY category),
+pairs AS (
+    SELECT a.category AS first_category, b.category AS second_category, count(*) AS persons
+    FROM counted a JOIN counted b ON a.person = b.person WHERE a.place = 1 AND b.place = 2 GROUP BY 1, 2)
+SELECT first_category, second_category, persons, {sq.percent("persons", "f.n")} AS share,
+       {sq.percent("s.n", "(SELECT count(DISTINCT person) FROM counted)")} AS usual_share
+FROM pairs JOIN firsts f ON f.category = first_category JOIN seconds s ON s.category = second_category
+"""

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import MONEY, exact_percent, month_start, parse_timestamp
+from orderlens.functions.expressions import MONEY, exact_percent, line_value, money, month_start, parse_timestamp
 from orderlens.operators.ranking import top_k_per_group, with_shares
 from orderlens.plans import sql_fragments as sq
-from orderlens.plans.shop import Shop
+from orderlens.plans.shop import DELIVERED, Shop
 
 PERSON = "customer_unique_id"
 
@@ -37,6 +37,39 @@ def monthly_revenue(shop: Shop) -> DataFrame:
                                        F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
+# Reasons why a line is missing in the report, in the order they are looked for.
+LOSSES = ("no order", "not delivered", "no customer", "missing amount")
+
+
+def revenue_reconciliation(shop: Shop) -> DataFrame:
+    """``step, lines, amount``: the way from all order lines to the revenue of the buyer metrics, in seven steps.
+
+    A line is one (order, line number), however often its row repeats; a missing price or freight counts as 0. Each
+    lost line is listed under the first reason that applies, as a negative amount. ``counted again`` is what repeated
+    rows add, and the first six steps add up to ``report``.
+    """
+    customers = shop.customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
+    orders = (shop.orders.groupBy("order_id", "customer_id", "order_status").agg(F.count("*").alias("order_rows"))
+              .join(customers, "customer_id", "left"))
+    part = [F.coalesce(money(c), F.lit(0)) for c in ("price", "freight_value")]
+    lines = shop.items.groupBy("order_id", "order_item_id").agg(
+        F.count("*").alias("line_rows"), F.max(part[0] + part[1]).alias("amount"), F.max(line_value()).isNull().alias("incomplete"))
+    found = lines.join(orders, "order_id", "left").select(
+        "amount", (F.col("line_rows") * F.col("order_rows") * F.col("customer_rows")).alias("times"),
+        F.when(F.col("order_rows").isNull(), LOSSES[0])
+        .when(~F.col("order_status").eqNullSafe(DELIVERED), LOSSES[1])
+        .when(F.col("customer_rows").isNull(), LOSSES[2])
+        .when(F.col("incomplete"), LOSSES[3]).alias("loss"))
+    # Lines without an amount are in the metrics' joins but add nothing to them, so they are no part of the report.
+    kept = F.col("loss").isNull()
+    steps = {"all lines": (F.lit(True), F.lit(1)), **{loss: (F.col("loss") == loss, F.lit(-1)) for loss in LOSSES},
+             "counted again": (kept, F.col("times") - 1), "report": (kept, F.col("times"))}
+    sums = found.agg(*(F.struct(F.lit(step).alias("step"), F.coalesce(F.sum(F.when(of, n)), F.lit(0)).cast("long").alias("lines"),
+                                F.coalesce(F.sum(F.when(of, n * F.col("amount"))), F.lit(0)).cast(MONEY).alias("amount")).alias(step)
+                       for step, (of, n) in steps.items()))
+    return sums.select(F.inline(F.array(*(F.col(f"`{step}`") for step in steps))))
+
+
 def seller_concentration(shop: Shop, top_percent: int = 1) -> DataFrame:
     """Per purchase month: how much delivered revenue the ``top_percent`` % of sellers with most revenue hold.
 
@@ -250,3 +283,30 @@ SELECT m.month, m.sellers, CAST((m.sellers + 99) // 100 AS BIGINT) AS top_seller
        CAST(t.top AS DECIMAL(18,2)) AS top_revenue,
        CASE WHEN m.revenue > 0 THEN {sq.percent('t.top', 'm.revenue')} END AS top_share
 FROM m JOIN t ON m.month = t.month"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH lines AS (
+    SELECT order_id, order_item_id, count(*) AS copies,
+           any_value(coalesce(CAST(price AS DECIMAL(18,2)), 0) + coalesce(CAST(freight_value AS DECIMAL(18,2)), 0)) AS amount,
+           bool_or(price IS NULL OR freight_value IS NULL) AS incomplete
+    FROM order_items GROUP BY order_id, order_item_id),
+judged AS (
+    SELECT l.*, CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id) THEN 'no order'
+                     WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id AND o.order_status = 'delivered') THEN 'not delivered'
+                     WHEN NOT EXISTS (SELECT 1 FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+                                      WHERE o.order_id = l.order_id) THEN 'no customer'
+                     WHEN incomplete THEN 'missing amount' ELSE 'kept' END AS fate
+    FROM lines l),
+report AS (
+    SELECT count(*) AS lines, coalesce(sum({sq.value()}), 0) AS amount
+    FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+    WHERE o.order_status = 'delivered' AND i.price IS NOT NULL AND i.freight_value IS NOT NULL),
+steps AS (
+    SELECT 'all lines' AS step, count(*) AS lines, coalesce(sum(amount), 0) AS amount FROM judged
+    UNION ALL SELECT s.step, -count(fate), -coalesce(sum(amount), 0)
+    FROM (VALUES ('no order'), ('not delivered'), ('no customer'), ('missing amount')) s(step) LEFT JOIN judged ON fate = s.step GROUP BY s.step
+    UNION ALL SELECT 'counted again', (SELECT lines FROM report) - count(*), (SELECT amount FROM report) - coalesce(sum(amount), 0)
+    FROM judged WHERE fate = 'kept'
+    UNION ALL SELECT 'report', lines, amount FROM report)
+SELECT step, CAST(lines AS BIGINT) AS lines, CAST(amount AS DECIMAL(18,2)) AS amount FROM steps
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir, duck_over
 from orderlens import jobs
-from orderlens.plans import cohorts, etl, history, offers, reports, returning, revenue, rfm, scenarios, segments
+from orderlens.plans import cohorts, etl, history, marketing, offers, reports, returning, revenue, rfm, scenarios, segments
 from orderlens.plans import shop as shop_plans
 from util import rows_of, rows_of_sql
 
@@ -72,6 +72,10 @@ CASES = [
     (jobs.win_back_offers, offers.WIN_BACK_OFFERS_SQL),
     (jobs.second_order_timing, returning.SECOND_ORDER_TIMING_SQL),
     (jobs.repeat_rate_by_delay, returning.REPEAT_RATE_BY_DELAY_SQL),
+    (jobs.second_order_categories, returning.SECOND_ORDER_CATEGORIES_SQL),
+    (jobs.segment_return_rates, history.SEGMENT_RETURN_RATES_SQL),
+    (jobs.revenue_reconciliation, revenue.REVENUE_RECONCILIATION_SQL),
+    (jobs.customer_profile, marketing.CUSTOMER_PROFILE_SQL),
 ]
 
 
