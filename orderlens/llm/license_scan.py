@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.common import let
 
-SUBJECT = "(?:(?:this|the) (?:\\w+ ){1,3}(?:is|are) )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |an? )?"
+# What stands before a license's name: a sentence, a machine-readable tag, or a heading.
+SUBJECT = ("(?:(?:(?:(?:this|the|all|our) (?:\\w+ ){1,3}|(?:text|content|code|source code|documentation|data) )(?:is|are) )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |an? )?"
+           "|(?:spdx license identifier|license) )")
+# What may follow any known sentence.
+POINTER = "(?: see (?:\\w+ ){1,8}for (?:more |full )?(?:details|information))?"
 GNU = "(?:\\w+ ){1,8}(?:is|are) free software you can redistribute (?:it|them) and or modify (?:it|them) under the terms of the gnu "
 FSF = "(?: as published by the free software foundation)?"
 LATER = " either version {} of the license or at your option any later version"
@@ -21,10 +25,10 @@ LATER = " either version {} of the license or at your option any later version"
 # They are regular expressions in which a blank stands for any gap between words; the longer stand before the shorter.
 SENTENCES = {
     "licensed under the apache license version 2 0(?: the license)?": "apache-2",
-    SUBJECT + "apache license(?: version)? 2 0(?: the license| license)?": "apache-2",
+    SUBJECT + "apache(?: software)?(?: license)?(?: version)?(?: v)? ?2(?: 0)?(?: the license| license)?": "apache-2",
     "you may not use this (?:file|work|software) except in compliance with the license": "comply",
     "you may obtain a copy of the license at": "obtain",
-    SUBJECT + "(?:mit|expat) license": "mit",
+    SUBJECT + "(?:mit|expat)(?: license)?": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy(?: of this software and associated documentation files the "
     "software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
     "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to "
@@ -34,7 +38,15 @@ SENTENCES = {
     "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that "
     "the above copyright notice and this permission notice appear in all copies": "isc",
     "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted": "0bsd",
-    SUBJECT + "isc license": "isc",
+    SUBJECT + "isc(?: license)?": "isc",
+    SUBJECT + "0bsd(?: license)?": "0bsd",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    SUBJECT + "unlicense": "unlicense",
+    SUBJECT + "(?:gnu )?lgpl ?v?2 1(?: only)?(?: license)?": "lgpl-2.1",
+    SUBJECT + "(?:gnu )?lgpl ?v?2 1 or(?: any)? later(?: version)?": "lgpl-2.1-later",
+    # $1 and $2 stand for what the groups of the sentence hold.
+    SUBJECT + "(?:gnu )?((?:l|a)?gpl) ?v?([23])(?: 0)?(?: only)?(?: license)?": "$1-$2",
+    SUBJECT + "(?:gnu )?((?:l|a)?gpl) ?v?([23])(?: 0)? or(?: any)? later(?: version)?": "$1-$2-later",
     **{GNU + kind + "general public license" + FSF + LATER.format(version): f"{name}-{version[0] if version != '2 1' else '2.1'}-later"
        for kind, name, versions in (("", "gpl", "23"), ("lesser ", "lgpl", ("2 1", "3")), ("library ", "lgpl", "2"), ("affero ", "agpl", "3"))
        for version in versions},
@@ -44,10 +56,11 @@ SENTENCES = {
     "either version 3 of the license or at your option any later version": "version-3-later",
     "either version 2 of the license or at your option any later version": "version-2-later",
     "this source code form is subject to the terms of the mozilla public license v(?:ersion)? 2 0": "mpl-2",
-    SUBJECT + "mozilla public license(?: v| version)? 2 0": "mpl-2",
+    SUBJECT + "(?:mozilla public license|mpl)(?: v| version)? ?2 0": "mpl-2",
     "to the extent possible under law (?:\\w+ ){1,12}waived all copyright and related or neighboring rights to (?:\\w+ ?){1,12}": "cc0",
     SUBJECT + "(?:cc0|creative commons zero)(?: v?1 0)?(?: universal)?(?: license)?": "cc0",
-    **{SUBJECT + f"(?:cc {short}|creative commons attribution{long}) 4 0(?: international)?(?: license)?": f"cc-{short.replace(' ', '-')}-4"
+    **{SUBJECT + f"(?:cc {short}|creative commons attribution{long}) ([1-4]) ([05])(?: international| unported| generic)?(?: license)?":
+       f"cc-{short.replace(' ', '-')}-$1.$2"
        for short, long in (("by nc sa", " noncommercial sharealike"), ("by nc nd", " noncommercial noderivatives"), ("by nc", " noncommercial"),
                            ("by nd", " noderivatives"), ("by sa", " sharealike"), ("by", ""))},
     "redistribution and use in source and binary forms with or without modification are permitted"
@@ -85,12 +98,10 @@ RULES = [
     (("isc",), "ISC"),
     (("0bsd",), "0BSD"),
     (("cc0",), "CC0-1.0"),
-    (("cc-by-nc-sa-4",), "CC-BY-NC-SA-4.0"),
-    (("cc-by-nc-nd-4",), "CC-BY-NC-ND-4.0"),
-    (("cc-by-nc-4",), "CC-BY-NC-4.0"),
-    (("cc-by-nd-4",), "CC-BY-ND-4.0"),
-    (("cc-by-sa-4",), "CC-BY-SA-4.0"),
-    (("cc-by-4",), "CC-BY-4.0"),
+    (("unlicense",), "Unlicense"),
+    (("lgpl-2",), "LGPL-2.0-only"),
+    *(((f"cc-{kind}-{version}",), f"CC-{kind.upper()}-{version}") for kind in ("by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by")
+      for version in ("4.0", "3.0", "2.5", "2.0", "1.0")),
     (("bsd-3",), "BSD-3-Clause"),
     (("bsd-2",), "BSD-2-Clause"),
     (("redistribution",), "BSD-2-Clause"),
@@ -101,13 +112,14 @@ RULES = [
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     # A line for every piece between line breaks and ends of sentences. Sentences may run over several lines.
-    pieces = F.regexp_replace(text, "[\\r\\n]+|(?<=[.;:!?])\\s+(?=\\p{Lu})|(?<=[;:])\\s+", "\n")
+    later = F.regexp_replace(text, "(?<=GPL-[23]\\.[01])\\+", " or later")
+    pieces = F.regexp_replace(later, "[\\r\\n]+|(?<=[.;:!?])\\s+(?=\\p{Lu})|(?<=[;:])\\s+", "\n")
     plain = F.regexp_replace(F.regexp_replace(F.lower(pieces), "[^a-z0-9\n]+", " "), " *\n[ \n]*", "\n")
     for sentence, name in SENTENCES.items():
-        pattern = sentence.replace(" ?", "\\s?").replace(" ", "\\s")
-        plain = F.regexp_replace(plain, f"(?m)^ ?(?:\\w\\s)?(?:{pattern}) ?$", f"<{name}>")
+        pattern, pointer = (part.replace(" ?", "\\s?").replace(" ", "\\s") for part in (sentence, POINTER))
+        plain = F.regexp_replace(plain, f"(?m)^ ?(?:\\w\\s)?(?:{pattern}){pointer} ?$", f"<{name}>")
     # Every known sentence has one of these words.
-    likely = text.rlike("(?i)licen[sc]e|released under|available under|distributed under|permission|copyright|redistribut|rights reserved|free software")
+    likely = text.rlike("(?i)licen[sc]e|released under|available under|distributed under|permission|copyright|redistribut|rights reserved|free software|public domain")
     return F.when(likely, F.regexp_extract_all(plain, F.lit("<([^>]+)>"), 1)).otherwise(F.array().cast("array<string>"))
 
 

@@ -137,6 +137,22 @@ NOTICES = {
 }
 
 
+def test_short_notices_and_tags(spark):
+    # Common one-line notices, and made-up sentences that only mention a license.
+    notices = {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT", "// SPDX-License-Identifier: MIT": "MIT",
+        "Licensed under MIT.": "MIT", "## License\n\nMIT\n": "MIT", "/* SPDX-License-Identifier: GPL-2.0 */": "GPL-2.0-only",
+        "# SPDX-License-Identifier: GPL-3.0+": "GPL-3.0-or-later", "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Text is available under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Licensed under CC BY 2.5": "CC-BY-2.5",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Released under the GPLv3.": "GPL-3.0-only",
+        "The MIT License is short and old.": None, "He asked whether it is licensed under MIT rules or others.": None, "We compare the license MIT chose.": None}
+    docs = spark.createDataFrame([(f"{text} ", f"Some code here.\n{text}\nMore text.") for text in notices], "doc_id string, text string")
+    got = {r.doc_id.strip(): r.licenses for r in license_scan.scan(docs).collect()}
+    assert got == {text.strip(): [name] for text, name in notices.items() if name}
+
+
 def test_standard_texts_wrapped_and_unwrapped(spark):
     def wrapped(text, width, lead):
         return "\n".join(lead + line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""])
