@@ -83,3 +83,11 @@ def test_neighbours_are_the_same_in_ranges_of_any_size(spark):
         got = {r.page_id: r.text for r in page_text.main_text(pages, size).collect()}
         # The first page of a section lies next to the last of the section before; the very first has its menu from the page after.
         assert got == {s * 100 + i: f"Menu of {s} " * (i == 0 and s > 0) + f"Story {s} {i}" for s in range(6) for i in range(20)}
+
+
+def test_comments_sidebars_and_notices_inside_an_article_go():
+    # An invented page: marks as blogs use them, and sections that are named after their headings.
+    page = """<article><h2 id="comments">On comments</h2><section id="search-results">one</section><div id="cookie-recipes">two</div>
+        <div class="post-content">three</div><section id="comments"><p>First!</p></section><div id="comments" class="comments-area">Me too</div>
+        <div class="sidebar-widget">Links</div><div id="cookie-banner">We use cookies</div><ol class="comment-list"><li>Hi</ol></article>"""
+    assert page_text.page_lines(page) == (["On comments", "one", "two", "three"], [])
