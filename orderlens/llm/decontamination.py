@@ -29,6 +29,8 @@ LITERAL, NUMERIC, NAME, UNIT = range(4)
 KINDS = np.array([0, *(xxhash.xxh3_64_intdigest(k) for k in ("number", "name", "unit"))], np.uint64)
 # Bits and probes of the filter that tells which windows a benchmark can hold, at 2 MB whatever its size.
 FILTER_BITS, PROBES = 1 << 24, 4
+# Items with fewer words are found only where they fill whole sentences or lines, because their words may follow each other anywhere.
+FEWEST_WORDS = 5
 
 
 class Templates:
@@ -50,6 +52,21 @@ class Templates:
         self.seen[word] = found
         return found
 
+    def sentences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of a text's words as they stand, and whether a sentence or line ends with each."""
+        hashes, ends = [], []
+        for line in text.splitlines():
+            for word in line.split():
+                found, _, end = self.seen.get(word) or self.word(word)
+                if found:
+                    hashes.append(found)
+                    ends.append(end)
+                elif end and ends:
+                    ends[-1] = True
+            if ends:
+                ends[-1] = True
+        return np.array(hashes, np.uint64), np.array(ends, bool)
+
     def tokens(self, text: str, names: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Template hashes and kinds of a text's tokens, and the words.
 
@@ -108,16 +125,19 @@ def windows(texts: DataFrame, key: str, size: int, literals: int, held: np.ndarr
 
 def plain_windows(texts: DataFrame, key: str, size: int, sizes: list[int] | None = None, held: np.ndarray | None = None) -> DataFrame:
     """Windows of words as they stand, in the form that ``windows`` has: of each of ``sizes``, or else of
-    ``size`` words or the whole of a shorter text. With ``held``, only those that the filter may hold."""
+    ``size`` words or the whole of a shorter text. With ``held``, only those that the filter may hold; those of fewer
+    than ``FEWEST_WORDS`` words also have to be whole sentences or lines."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for batch in batches:
             keys, places, found, lengths = [], [], [], []
             for name, text in zip(batch[key].to_pylist(), batch["text"].to_pylist(), strict=True):
-                hashes = np.array([h for w in (text or "").split() if (h := (templates.seen.get(w) or templates.word(w))[0])], np.uint64)
+                hashes, ends = templates.sentences(text or "")
                 for n in sizes or [min(size, len(hashes))] * (len(hashes) > 0):
                     runs = (window_hashes(hashes, n) + np.uint64(n)) * MIX
                     at = np.arange(len(runs)) if held is None else np.flatnonzero(has_bits(held, runs, PROBES))
+                    if held is not None and n < FEWEST_WORDS:
+                        at = at[ends[at + n - 1] & ((at == 0) | ends[at - 1])]
                     keys += [name] * len(at)
                     places += at.tolist()
                     lengths += [n] * len(at)
@@ -140,7 +160,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, literals:
     item became several, only its windows with the item's own values count.
 
     An item without such a part, because it is short or full of values, matches by ``size`` of its words in
-    a row as they stand, or by all of them if it has fewer.
+    a row as they stand, or by all of them if it has fewer. An item of fewer than ``FEWEST_WORDS`` words counts only where it
+    fills whole sentences or lines: "Yes." is no leak in "Yes we walked".
 
     A filter of fixed size over the benchmark's windows drops nearly all document windows where
     they arise; the join decides. Case, white space and punctuation make no difference. Null and

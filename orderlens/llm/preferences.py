@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 
 def render(turn: Column) -> Column:
-    """A turn as training text."""
-    return F.concat(F.lit("<|"), turn.role, F.lit("|>\n"), turn.text, F.lit("<|end|>\n"))
+    """A turn as training text. Marks inside roles and texts get a blank, so that no turn can pass for two."""
+    role, text = (F.replace(part, F.lit("<|"), F.lit("< |")) for part in (turn.role, turn.text))
+    return F.concat(F.lit("<|"), F.replace(role, F.lit("|>"), F.lit("| >")), F.lit("|>\n"), text, F.lit("<|end|>\n"))
 
 
 def format_pairs(turns: DataFrame) -> DataFrame:

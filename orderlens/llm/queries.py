@@ -16,8 +16,8 @@ from orderlens.llm.common import remainder
 
 URL_RULES = (url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
              url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow"))
-# Words in host names that label an address as unwanted.
-UNWANTED_HOSTS = "adult|ads|bets|casino|pills|porn|spam|track|viagra|warez|xxx"
+# Parts of host names that label an address as unwanted.
+UNWANTED_HOSTS = "(?:^|[.-])(?:adult|ads|bets|casino|pills|porn|spam|track|viagra|warez|xxx)(?:[.-]|$)"
 # The share of the training set that each source gets.
 SOURCE_WEIGHTS = {"src0": 0.1, "src1": 0.1, mixing.OTHER: 0.8}
 

@@ -110,14 +110,15 @@ def judge(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame, rows_per_
                              F.lit(0.0).alias("unwanted_score"))
 
     # At most one row for each address of the sample, so small enough for every task.
-    endings = stored(sample.groupBy("suffix").agg(((F.count_if("unwanted") + 1) / (F.count("*") + 2)).alias("suffix_share")), "url_suffixes")
+    endings = stored(sample.groupBy("suffix").agg(F.count_if("unwanted").alias("_bad"), F.count("*").alias("_all")), "url_suffixes")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
 
-    def vectors(rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(endings), "suffix", "left").fillna(0.5, ["suffix_share"])
-        return assembler.transform(joined)
+    def vectors(rows: DataFrame, own: Column = F.lit(0), one: int = 0) -> DataFrame:
+        share = (F.coalesce("_bad", F.lit(0)) - own + 1) / (F.coalesce("_all", F.lit(0)) - one + 2)
+        return assembler.transform(rows.join(F.broadcast(endings), "suffix", "left").withColumn("suffix_share", share))
 
-    train = vectors(sample).select("features", F.col("unwanted").cast("double").alias("label"))
+    # An example's own label is left out of its ending's share, or a rare ending would give it away.
+    train = vectors(sample, F.col("unwanted").cast("int"), 1).select("features", F.col("unwanted").cast("double").alias("label"))
     model = GBTClassifier(maxIter=15, maxDepth=3, seed=7).fit(train.coalesce(4))
     # The other columns wait under names that no feature has.
     wide = parted.select("url", "host", "path", "_rule", *(F.col(c).alias(f"_{i}") for i, c in enumerate(plain)))
