@@ -87,12 +87,12 @@ def exact_percent(part: Column | str, whole: Column | str, out_type: str = PERCE
     """``100 x part / whole`` rounded half away from zero to two places, computed exactly.
 
     ``part`` and ``whole`` must be exact numbers (integers or decimals with at
-    most two places). Null when ``whole`` is zero.
+    most two places). Null when ``whole`` is zero, or when ``out_type`` cannot hold the result.
     """
     p = _unscaled(_col(part), 2)
     w = _unscaled(_col(whole), 2)
     hundredths = half_away_ratio(p * 10000, w)
-    return (hundredths.cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(out_type)
+    return (hundredths.cast("decimal(38,0)") * F.lit(Decimal("0.01"))).try_cast(out_type)
 
 
 def rounded_cents_ratio(amount: Column | str, count: Column | str) -> Column:

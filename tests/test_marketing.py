@@ -2,7 +2,8 @@
 
 from decimal import Decimal
 
-from orderlens.plans import history, marketing, returning, revenue
+from orderlens.functions.expressions import exact_percent
+from orderlens.plans import history, marketing, models, returning, revenue, rfm
 from orderlens.sources.publish import read_published
 from test_offers_and_returns import made_up_purchases, shop_of
 
@@ -67,3 +68,15 @@ def test_profiles_of_people_with_and_without_orders(spark, scratch):
     rows = {r[0]: [v if v is None else str(v) for v in r[1:]] for r in read_published(spark, scratch, "customer_profile").collect()}
     assert rows == {"a": ["Champions", "8.00", "2", "2022-01-01 10:00:00", "2022-01-03 10:00:00", "SP", "alpha"],
                     "b": [None, None, "0", None, None, None, None]}
+
+
+def test_models_of_an_empty_shop_give_no_rows(spark):
+    shop = shop_of(spark, [], [])
+    assert models.rfm_kmeans_clusters(rfm.rfm_metrics(shop)).count() == 0
+    assert models.repeat_purchase_model(shop)[0].count() == 0 and models.clv_forecast(shop)[0].count() == 0
+
+
+def test_a_share_that_its_type_cannot_hold_is_null(spark):
+    # Refunds can bring a total near zero.
+    shares = spark.createDataFrame([(2000, 1), (1, 3)], "part long, whole long").select(exact_percent("part", "whole"))
+    assert [r[0] for r in shares.collect()] == [None, Decimal("33.33")]
