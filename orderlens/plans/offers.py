@@ -19,7 +19,7 @@ from orderlens.session import materialize
 
 # Products of one set that are paired with each other in one row's work.
 BLOCK = 64
-# Partners of each product that are looked at first, to find how good an offer must be.
+# Partners of one product, most frequent first, that are looked at together.
 FIRST_LOOK = 10
 
 
@@ -42,44 +42,71 @@ def bought_together(sets: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id", "other").agg(F.sum("persons").alias("persons"))
 
 
-def level(number):
-    """The number of binary digits of a positive whole number."""
-    return F.length(F.bin(number))
+def numbered_products(shop: Shop) -> DataFrame:
+    """``product_id, number``: whole numbers in the order of the product ids, which take less room than the ids."""
+    return materialize(shop.items.select("product_id").distinct().repartitionByRange("product_id").sortWithinPartitions("product_id")
+                       .withColumn("number", F.monotonically_increasing_id()))
+
+
+def with_leader(owned: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``owned`` (``set, size, product_id``) with ``leader``: the product of the set that has the most partners.
+
+    Products that nobody bought together with another one are left out.
+    """
+    listed = pairs.groupBy("product_id").agg(F.count("*").alias("partners"))
+    most = Window.partitionBy("set").orderBy(F.desc("partners"), "product_id")
+    return owned.join(listed, "product_id").withColumn("leader", F.first("product_id").over(most)).drop("partners")
+
+
+def beside_others(owned: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``set, leader, other, score``: the score of all partners of a set's products, its leader's part not included.
+
+    The longest list of partners is never read here, so a very popular product costs nothing.
+    """
+    parts = owned.where("product_id != leader").join(pairs, "product_id")
+    return parts.groupBy("set", "leader", "other").agg(F.sum("persons").alias("score"))
+
+
+def beside_leaders(owned: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """``set, other, score``: the leader's most frequent partners, at least ``k`` of which the set lacks."""
+    leaders = owned.where("product_id = leader").select("set", "leader", (F.col("size") + k - 1).alias("wanted"))
+    longest = leaders.agg(F.max("wanted")).first()[0] or k
+    ranked = top_k_per_group(pairs, ["product_id"], [F.desc("persons"), "other"], longest)
+    looks = ranked.groupBy(F.col("product_id").alias("leader"), F.expr(f"(rank - 1) div {FIRST_LOOK}").alias("look")).agg(
+        F.collect_list(F.struct("rank", "other", F.col("persons").alias("score"))).alias("partners"))
+    asked = leaders.withColumn("look", F.explode(F.expr(f"sequence(0L, (wanted - 1) div {FIRST_LOOK})")))
+    return (asked.join(looks, ["leader", "look"]).select("set", "wanted", F.inline("partners")).where("rank <= wanted")
+            .select("set", "other", "score"))
 
 
 def cross_sell_offers(shop: Shop, k: int = 3) -> DataFrame:
     """``customer_unique_id, offer_rank, product_id, score``: the ``k`` best products that each buyer lacks.
 
     The score of a product adds up, over the buyer's own products, how many people bought both. Counts are exact
-    and no product or person is left out. To avoid scoring everything ever bought beside a popular product, a first
-    look at each product's most frequent partners gives a score that ``k`` offers reach. An offer that good
-    has at least its even share of it with one of the buyer's products, so only such partners are scored in full.
+    and no product or person is left out. Of the buyer's products, the one with the most partners leads. Partners of the
+    others are all scored. A product that was only bought beside the leader scores what it has there, so the
+    first few of the leader's partners are enough.
     """
-    people = materialize(purchases(shop).groupBy(PERSON).agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    numbers = numbered_products(shop)
+    bought = join_splitting_hot_keys(purchases(shop).select(PERSON, "product_id"), numbers, "product_id", keys=shop.hot_products)
+    people = materialize(bought.groupBy(PERSON).agg(F.array_sort(F.collect_set("number")).alias("products"))
                          .withColumn("set_id", F.md5(F.to_json("products"))))
-    sets = materialize(people.groupBy("set_id").agg(F.first("products").alias("products"), F.count("*").alias("persons")))
-    pairs = materialize(bought_together(sets).withColumn("level", level("persons")))
-    owned = sets.select("set_id", F.size("products").alias("size"), F.explode("products").alias("product_id"))
-    have = owned.select("set_id", F.col("product_id").alias("other"))
-    best = [F.desc("score"), "other"]
-
-    def scored(parts: DataFrame) -> DataFrame:
-        total = parts.groupBy("set_id", "other").agg(F.sum("persons").alias("score"))
-        return top_k_per_group(total, ["set_id"], best, k)
-
-    partners = top_k_per_group(pairs, ["product_id"], [F.desc("persons"), "other"], FIRST_LOOK)
-    seen = scored(owned.join(partners, "product_id").join(have, ["set_id", "other"], "left_anti"))
-    # With fewer than k offers in the first look, any partner may be one.
-    reached = seen.groupBy("set_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(1).alias("reached"))
-    highest = pairs.groupBy("product_id").agg(F.max("level").alias("highest"))
-    share = F.ceil(F.coalesce("reached", F.lit(1)) / F.col("size")).cast("long")
-    wanted = (owned.join(reached, "set_id", "left").join(highest, "product_id").withColumn("share", share).where(level("share") <= F.col("highest"))
-              .select("set_id", "product_id", "share", F.explode(F.sequence(level("share"), "highest")).alias("level")))
-    candidates = (wanted.join(pairs, ["product_id", "level"]).where("persons >= share").select("set_id", "other").distinct()
-                  .join(have, ["set_id", "other"], "left_anti"))
-    offers = scored(candidates.join(owned, "set_id").join(pairs, ["product_id", "other"]))
-    return join_splitting_hot_keys(people.select(PERSON, "set_id"), offers, "set_id").select(
-        PERSON, F.col("rank").cast("int").alias("offer_rank"), F.col("other").alias("product_id"), "score")
+    sets = materialize(people.groupBy("set_id").agg(F.first("products").alias("products"), F.count("*").alias("persons"))
+                       .withColumn("set", F.monotonically_increasing_id()))
+    pairs = materialize(bought_together(sets))
+    have = sets.select("set", F.size("products").alias("size"), F.explode("products").alias("product_id"))
+    owned = materialize(with_leader(have, pairs))
+
+    led = pairs.select(F.col("product_id").alias("leader"), "other", "persons")
+    scored = beside_others(owned, pairs).join(led, ["leader", "other"], "left").select(
+        "set", "other", (F.col("score") + F.coalesce("persons", F.lit(0))).alias("score"))
+    # Where a product is in both, the full score is the higher one.
+    candidates = (scored.unionByName(beside_leaders(owned, pairs, k)).groupBy("set", "other").agg(F.max("score").alias("score"))
+                  .join(have.select("set", F.col("product_id").alias("other")), ["set", "other"], "left_anti"))
+    best = materialize(top_k_per_group(candidates, ["set"], [F.desc("score"), "other"], k))
+    named = join_splitting_hot_keys(best.withColumnRenamed("other", "number"), numbers, "number")
+    offers = named.join(sets.select("set", "set_id"), "set").select("set_id", F.col("rank").cast("int").alias("offer_rank"), "product_id", "score")
+    return join_splitting_hot_keys(people.select(PERSON, "set_id"), offers, "set_id").select(PERSON, "offer_rank", "product_id", "score")
 
 
 def category_spend(shop: Shop) -> DataFrame:

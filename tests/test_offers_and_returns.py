@@ -67,6 +67,18 @@ def test_cross_sell_offers_equal_a_count_over_all_people(spark, monkeypatch, blo
     assert len(got) == len(want) and set(got) == want
 
 
+def test_long_lists_of_partners_are_not_scored(spark):
+    # Invented sets: product 0 beside each of 300 others, and one buyer of products 0 to 40.
+    sets = spark.createDataFrame([(i, [0, i], 2) for i in range(1, 301)] + [(0, list(range(41)), 1)], "set long, products array<long>, persons long")
+    pairs = offers.bought_together(sets)
+    owned = offers.with_leader(sets.selectExpr("set", "size(products) AS size", "explode(products) AS product_id"), pairs)
+    assert {r.leader for r in owned.collect()} == {0}
+    # Products 1 to 40 have 40 partners each, the others one; product 0 has 300.
+    assert offers.beside_others(owned, pairs).count() == 40 * 40 + 260 + 41
+    # Sets of two ask for four partners of product 0, the large one for 43.
+    assert offers.beside_leaders(owned, pairs, 3).count() == 300 * 4 + 43
+
+
 def test_win_back_offers_come_from_the_favourite_category(spark):
     orders, items = made_up_purchases(9)
     category = {f"p{i:02d}": [None, "a", "b", "c", "unlisted"][i % 5] for i in range(40)} | {"p00": "a"}
