@@ -3,6 +3,8 @@
 ``NTILE`` over a whole table moves every row into one task. Here Spark sorts the rows in ranges over all tasks.
 A row's position is its place in its range plus the sizes of the ranges before, and the tile follows from the
 position. Several orderings share one sort, and groups of any size are tiled within it.
+
+Values that repeat a lot, such as days or counts, need no sort: counting them shows which rows end the tiles.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from orderlens.session import materialize
 
 # Holds whole numbers and amounts in cents exactly.
 VALUE = "decimal(38,6)"
+# Neighbours in the order of ties are counted together, 2 ** BLOCK_BITS of them at most.
+BLOCK_BITS = 15
 
 
 @dataclass(frozen=True)
@@ -26,9 +30,9 @@ class TileOrder:
     column: str
     descending: bool = False
 
-    def sort_key(self) -> Column:
-        """A struct whose ascending order is this ordering."""
-        value, last = F.col(self.column).cast(VALUE), F.col(self.column).isNull().cast("int")
+    def sort_key(self, kind: str = VALUE) -> Column:
+        """A struct whose ascending order is this ordering, with values of type ``kind``."""
+        value, last = F.col(self.column).cast(kind), F.col(self.column).isNull().cast("int")
         return F.struct(-last if self.descending else last, -value if self.descending else value)
 
 
@@ -69,3 +73,34 @@ def exact_tiles_by_group(df: DataFrame, group_col: str, id_col: str, orders: lis
 def exact_tiles(df: DataFrame, id_col: str, orders: list[TileOrder], k: int = 4) -> DataFrame:
     """``df`` with a tile from 1 to ``k`` for each ordering over all rows, ties by the unique ``id_col``."""
     return exact_tiles_by_group(df.withColumn("_all", F.lit(0)), "_all", id_col, orders, k).drop("_all")
+
+
+def exact_tiles_of_counts(df: DataFrame, group_col: str, at_col: str, orders: list[TileOrder], k: int = 4) -> DataFrame:
+    """``df`` with the tiles of ``exact_tiles_by_group``, for orderings by days, counts and other whole numbers that repeat a lot.
+
+    ``at_col`` decides ties: a whole number, unique within a group, from ``monotonically_increasing_id`` over sorted rows.
+    Rows stay where they are and only counts are shuffled. ``df`` is read three times and must give the same rows each time.
+    """
+    keys = [F.struct(F.lit(i).alias("ordering"), order.sort_key("long").alias("key")) for i, order in enumerate(orders)]
+    rows = df.select(F.struct(group_col).alias("group"), F.col(at_col).alias("at"), F.shiftright(at_col, BLOCK_BITS).alias("block"),
+                     F.inline(F.array(*keys)))
+    cell = ["group", "ordering", "key", "block"]
+    whole = Window.partitionBy("group", "ordering")
+    counts = rows.groupBy(*cell).agg(F.count("*").alias("size")).select(
+        *cell, F.sum("size").over(whole).alias("rows"), (F.sum("size").over(whole.orderBy("key", "block")) - F.col("size")).alias("before"), "size")
+    # The last row of each tile but the highest: the cell it is in, and its place there.
+    last = F.expr(f"tile * (rows div {k}) + least(tile, rows % {k}) - before")
+    ends = (counts.withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(k - 1)))).withColumn("place", last)
+            .where("place BETWEEN 1 AND size").select(*cell, "tile", "place"))
+    within = Window.partitionBy("group", "ordering", "tile").orderBy("at")
+    cuts = rows.join(F.broadcast(ends), cell).withColumn("n", F.row_number().over(within)).where("n = place")
+    names = {(i, t): f"_end_{i}_{t}" for i in range(len(orders)) for t in range(1, k)}
+    by_group = cuts.groupBy(F.col("group").alias("_group")).agg(*(
+        F.max(F.when((F.col("ordering") == i) & (F.col("tile") == t), F.struct("key", "at"))).alias(name) for (i, t), name in names.items()))
+
+    def tile_of(i: int, order: TileOrder) -> Column:
+        row = F.struct(order.sort_key("long").alias("key"), F.col(at_col).alias("at"))
+        return sum(((F.col(names[i, t]) < row).cast("int") for t in range(1, k)), F.lit(1)).alias(order.name)
+
+    found = df.withColumn("_group", F.struct(group_col)).join(F.broadcast(by_group), "_group")
+    return found.select(*df.columns, *(tile_of(i, order) for i, order in enumerate(orders)))

@@ -1,8 +1,8 @@
 """Segments as they stood in the past: monthly snapshots and migration between two dates.
 
-Snapshots share one materialized table of per-(person, month) delivered
-activity; running totals per person turn it into metrics for every date in one
-pass, and exact tiles are computed within each date.
+Snapshots share one materialized table of each person's totals after every
+month with a delivered order. It is repeated for the dates only while it is read, so
+what is shuffled and stored grows with the orders, not with persons times dates.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, exact_percent, month_start
 from orderlens.plans import sql_fragments as sq
-from orderlens.operators.tiles import exact_tiles_by_group
+from orderlens.operators.tiles import exact_tiles_of_counts
 from orderlens.plans.rfm import PERSON, rfm_segmentation, score_orders, segment_label
 from orderlens.plans.shop import Shop
 from orderlens.session import materialize
@@ -29,41 +29,47 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def monthly_activity(shop: Shop) -> DataFrame:
-    """Per (person, month): latest delivered purchase, delivered orders and spend (valid times only)."""
+def delivered_purchases(shop: Shop) -> DataFrame:
+    """``customer_unique_id, order_id, ts, _value``: delivered orders with a valid time, a line and a customer row."""
     orders = shop.delivered_orders().where(F.col("ts").isNotNull())
     per_order = shop.valued_lines().groupBy("order_id").agg(F.sum("line_value").alias("_value"))
-    joined = (orders.join(per_order, "order_id")
-              .join(shop.customer_keys().select("customer_id", PERSON), "customer_id"))
-    return joined.groupBy(PERSON, month_start("ts").alias("month")).agg(
-        F.max("ts").alias("_last"), F.count_distinct("order_id").alias("_orders"), F.sum("_value").alias("_value"))
+    return (orders.join(per_order, "order_id").join(shop.customer_keys().select("customer_id", PERSON), "customer_id")
+            .select(PERSON, "order_id", "ts", "_value"))
+
 
+def monthly_activity(purchases: DataFrame) -> DataFrame:
+    """Per (person, month): latest purchase, orders and spend."""
+    return purchases.groupBy(PERSON, month_start("ts").alias("month")).agg(
+        F.max("ts").alias("_last"), F.count_distinct("order_id").alias("_orders"), F.sum("_value").alias("_value"))
 
-def metrics_as_of_each(activity: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Buyer metrics as of every month start from ``first`` to ``last``, in one pass.
 
-    Running totals over each person's active months (a window over at most one
-    row per month of that person) give their state after each month; that row
-    is then repeated only for the dates it is current for (after its month, up
-    to the person's next active month). The output has one row per (date,
-    person with an earlier order), which is the result's own size.
-    """
+def states_after_months(activity: DataFrame) -> DataFrame:
+    """Each person's totals after every active month, and their next active month (null: none)."""
     w = Window.partitionBy(PERSON).orderBy("month")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = activity.select(
+    return activity.select(
         PERSON, "month",
         F.max("_last").over(running).alias("_last"),
         F.sum("_orders").over(running).alias("frequency"),
-        F.sum("_value").over(running).alias("monetary"),
+        F.sum("_value").over(running).cast(MONEY).alias("monetary"),
         F.lead("month").over(w).alias("_next"))
+
+
+def segments_as_of_each(states: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Buyers with metrics and ``rfm_segment`` as of every month start from ``first`` to ``last``.
+
+    A state is repeated for the dates it is current for: after its month, up to the person's next
+    active month. There is one row per (``as_of``, person with an earlier order), with all other columns of ``states``.
+    """
     start = F.greatest(F.add_months("month", 1), F.lit(first))
     stop = F.least(F.coalesce("_next", F.lit(last)), F.lit(last))
-    dated = states.where(start <= stop).withColumn(
-        "as_of", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))))
-    return dated.select(
-        "as_of", PERSON,
-        F.datediff("as_of", F.to_date("_last")).cast("int").alias("recency_days"),
-        F.col("frequency").cast("bigint"), F.col("monetary").cast(MONEY))
+    # Equal values are ordered by person.
+    placed = materialize(states.withColumns({"_start": start, "_stop": stop}).where("_start <= _stop").drop("_next")
+                         .repartitionByRange(PERSON).sortWithinPartitions(PERSON, "month").withColumn("_at", F.monotonically_increasing_id()))
+    dated = placed.withColumn("as_of", F.explode(F.sequence("_start", "_stop", F.expr("INTERVAL 1 MONTH")))).withColumn(
+        "recency_days", F.datediff("as_of", F.to_date("_last")).cast("int"))
+    scored = exact_tiles_of_counts(dated, "as_of", "_at", score_orders()[:2])
+    return scored.withColumn("rfm_segment", segment_label()).drop("month", "_last", "_start", "_stop", "_at")
 
 
 def monthly_segment_snapshots(shop: Shop, first: dt.date = dt.date(2021, 2, 1),
@@ -75,9 +81,7 @@ def monthly_segment_snapshots(shop: Shop, first: dt.date = dt.date(2021, 2, 1),
     computed as one plan: metrics for all dates at once, then exact tiles
     within each date.
     """
-    metrics = metrics_as_of_each(materialize(monthly_activity(shop)), first, last)
-    scored = exact_tiles_by_group(metrics, "as_of", PERSON, score_orders()[:2])
-    seg = scored.withColumn("rfm_segment", segment_label())
+    seg = segments_as_of_each(states_after_months(monthly_activity(delivered_purchases(shop))), first, last)
     return seg.groupBy("as_of", "rfm_segment").agg(
         F.count(F.lit(1)).alias("persons"), F.sum("monetary").cast(MONEY).alias("monetary"))
 
@@ -90,19 +94,14 @@ def segment_return_rates(shop: Shop, first: dt.date = dt.date(2021, 2, 1), last:
     delivered orders from that date on. This is what a campaign's success must be measured against. Lines without
     an amount count as 0.
     """
-    metrics = metrics_as_of_each(materialize(monthly_activity(shop)), first, last)
-    scored = exact_tiles_by_group(metrics, "as_of", PERSON, score_orders()[:2])
-    value = F.coalesce("line_value", F.lit(0))
-    orders = (shop.delivered_orders().where(F.col("ts").isNotNull())
-              .join(shop.valued_lines().groupBy("order_id").agg(F.sum(value).alias("_value")), "order_id")
-              .join(shop.customer_keys().select("customer_id", PERSON), "customer_id"))
-    per_day = orders.groupBy(PERSON, F.to_date("ts").alias("day")).agg(F.sum("_value").alias("_value"))
+    purchases = delivered_purchases(shop)
+    per_day = purchases.groupBy(PERSON, F.to_date("ts").alias("day")).agg(F.sum(F.coalesce("_value", F.lit(0))).alias("_value"))
     # A purchase is a return for each month start at most days - 1 days before it.
     start = F.greatest(F.lit(first), F.add_months(F.trunc(F.date_sub("day", days), "month"), 1))
     stop = F.least(F.lit(last), F.trunc("day", "month"))
     returns = (per_day.where(start <= stop).select(PERSON, "_value", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
                .groupBy("as_of", PERSON).agg(F.sum("_value").alias("_value")))
-    rated = scored.withColumn("rfm_segment", segment_label()).join(returns, ["as_of", PERSON], "left")
+    rated = segments_as_of_each(states_after_months(monthly_activity(purchases)), first, last).join(returns, ["as_of", PERSON], "left")
     return rated.groupBy("as_of", "rfm_segment").agg(
         F.count("*").alias("persons"), F.count("_value").alias("returned_persons"),
         F.coalesce(F.sum("_value"), F.lit(0)).cast(MONEY).alias("return_revenue")).select(

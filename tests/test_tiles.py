@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.tiles import TileOrder, exact_tiles, exact_tiles_by_group, tile
+from orderlens.operators import tiles
+from orderlens.operators.tiles import TileOrder, exact_tiles, exact_tiles_by_group, exact_tiles_of_counts, tile
+from orderlens.session import materialize
 
 ORDERS = [TileOrder("t_int", "a"), TileOrder("t_dec", "b"), TileOrder("t_desc", "a", descending=True)]
 
@@ -105,3 +107,18 @@ def test_larger_groups(spark):
     pick = ["g", "id", "t_int", "t_dec", "t_desc"]
     assert got.select(*pick).exceptAll(df.withColumns(cols).select(*pick)).count() == 0
     assert got.count() == df.count()
+
+
+@pytest.mark.parametrize("bits", [0, 3, 15])
+def test_tiles_of_counts_match_ntile_and_move_no_rows(spark, monkeypatch, bits):
+    monkeypatch.setattr(tiles, "BLOCK_BITS", bits)
+    df = make(spark, 300, seed=bits).withColumn("g", F.when(F.col("id") > "id2", F.ascii(F.substring("id", 3, 1)) % 5))
+    df = materialize(df.repartitionByRange("id").sortWithinPartitions("id").withColumn("at", F.monotonically_increasing_id()))
+    orders = [TileOrder("t_up", "a"), TileOrder("t_down", "a", descending=True)]
+    got = exact_tiles_of_counts(df, "g", "at", orders)
+    wanted = {o.name: F.ntile(4).over(Window.partitionBy("g").orderBy(F.desc_nulls_first("a") if o.descending else F.asc_nulls_last("a"), "id"))
+              for o in orders}
+    assert sorted(got.select("id", *wanted).collect()) == sorted(df.select("id", *[c.alias(n) for n, c in wanted.items()]).collect())
+    # The rows themselves pass no shuffle: the outer join reads them next to the broadcast cuts.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
