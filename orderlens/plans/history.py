@@ -94,14 +94,17 @@ def segment_return_rates(shop: Shop, first: dt.date = dt.date(2021, 2, 1), last:
     delivered orders from that date on. This is what a campaign's success must be measured against. Lines without
     an amount count as 0.
     """
-    purchases = delivered_purchases(shop)
+    purchases = materialize(delivered_purchases(shop))
     per_day = purchases.groupBy(PERSON, F.to_date("ts").alias("day")).agg(F.sum(F.coalesce("_value", F.lit(0))).alias("_value"))
     # A purchase is a return for each month start at most days - 1 days before it.
     start = F.greatest(F.lit(first), F.add_months(F.trunc(F.date_sub("day", days), "month"), 1))
     stop = F.least(F.lit(last), F.trunc("day", "month"))
-    returns = (per_day.where(start <= stop).select(PERSON, "_value", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
-               .groupBy("as_of", PERSON).agg(F.sum("_value").alias("_value")))
-    rated = segments_as_of_each(states_after_months(monthly_activity(purchases)), first, last).join(returns, ["as_of", PERSON], "left")
+    returns = (per_day.where(start <= stop).select(PERSON, "_value", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).alias("date"))
+               .groupBy(PERSON, "date").agg(F.sum("_value").alias("_value")))
+    # One row per person, with at most one entry for each date.
+    by_date = returns.groupBy(PERSON).agg(F.map_from_entries(F.collect_list(F.struct("date", "_value"))).alias("_returns"))
+    states = states_after_months(monthly_activity(purchases)).join(by_date, PERSON, "left")
+    rated = segments_as_of_each(states, first, last).withColumn("_value", F.try_element_at("_returns", "as_of"))
     return rated.groupBy("as_of", "rfm_segment").agg(
         F.count("*").alias("persons"), F.count("_value").alias("returned_persons"),
         F.coalesce(F.sum("_value"), F.lit(0)).cast(MONEY).alias("return_revenue")).select(

@@ -45,6 +45,13 @@ def test_returns_count_from_the_date_on_for_ninety_days(spark):
     assert sum(r.returned_persons for r in rows) == 2 and sum(r.return_revenue for r in rows) == 5
 
 
+def test_segments_of_past_dates_move_no_row_for_each_person_and_date(spark):
+    orders, items = made_up_purchases(5)
+    plan = history.segment_return_rates(shop_of(spark, orders, items))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line or "rangepartitioning" in line]
+    assert shuffles and not any("customer_unique_id" in line for line in shuffles) and "SortMergeJoin" not in plan
+
+
 def test_campaign_lists_hold_everybody_once(spark, scratch):
     orders, items = made_up_purchases(3)
     shop = shop_of(spark, orders, items, [(f"p{i:02d}", "abc"[i % 3]) for i in range(40)])
