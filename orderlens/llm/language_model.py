@@ -302,10 +302,10 @@ def score(docs: DataFrame, model: PairModel, pairs: DataFrame) -> DataFrame:
     def by_row(row: np.ndarray, n_known: np.ndarray, base: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Each text's row number from the first of its request, and the sums of its pairs: one line for each value.
 
-        The model's own part keeps 24 bits, which halves what is sent; it is off by less than a millionth each time.
+        The model's own part is rounded to 32 binary places, so that it packs well; it is off by less than 2e-10 each time.
         """
         rows, at = np.unique(row, return_inverse=True)
-        return np.stack([rows.astype(np.float64), *(np.bincount(at, v) for v in (n_known, base)), np.bincount(at, own).astype(np.float32)])
+        return np.stack([rows.astype(np.float64), *(np.bincount(at, v) for v in (n_known, base)), np.round(np.bincount(at, own) * 2**32) / 2**32])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the answers to the texts of their request; rows arrive request by request."""
