@@ -91,3 +91,20 @@ def test_comments_sidebars_and_notices_inside_an_article_go():
         <div class="post-content">three</div><section id="comments"><p>First!</p></section><div id="comments" class="comments-area">Me too</div>
         <div class="sidebar-widget">Links</div><div id="cookie-banner">We use cookies</div><ol class="comment-list"><li>Hi</ol></article>"""
     assert page_text.page_lines(page) == (["On comments", "one", "two", "three"], [])
+
+
+def test_boxes_inside_articles_go_if_the_nearest_page_has_them(spark):
+    # Invented pages; no mark tells which box belongs to the site.
+    page = """<article><h1>Story {0}</h1><div class="c1"><p>It is told on day {0} by {0}.<p>As we say here.<div><p>Write to us<ul><li>by post</ul></div></div>
+        <p>The end.</p><ul><li>Part {0}<li>More</ul><div>Site of H</div></article>"""
+    rows = [(i, f"http://h.org/a/{i}", page.format("one two three four".split()[i] * 5)) for i in range(4)]
+    # Copies under another title, and the only page of a host.
+    copy = "<article><h1>{}</h1><div><p>The same long text on both pages.</div></article>"
+    rows += [(10, "http://c.org/1", copy.format("A")), (11, "http://c.org/2", copy.format("B")), (12, "http://lone.org/", page.format("x"))]
+    pages = spark.createDataFrame(rows + rows[:1], "page_id int, url string, html string")
+    for size in (None, 2):
+        got = sorted((r.page_id, r.text) for r in page_text.main_text(pages, size).collect())
+        texts = [(i, f"Story {w} It is told on day {w} by {w}. As we say here. The end. Part {w} More")
+                 for i, w in enumerate(w * 5 for w in "one two three four".split())]
+        assert got == [texts[0], *texts, (10, "A The same long text on both pages."), (11, "B The same long text on both pages."),
+                       (12, "Story x It is told on day x by x. As we say here. Write to us by post The end. Part x More Site of H")]
