@@ -12,15 +12,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import MIX, stored, window_hashes, word_hashes
+from orderlens.llm.common import MIX, bit_positions, collect_filter, has_bits, stored, window_hashes, word_hashes
 from orderlens.llm.components import connected
 
 # Shingles that one comparing task holds of either side.
 BLOCK_SHINGLES = 500_000
+# Size of the filter over candidates, and how many bits each of them sets.
+FILTER_BITS, PROBES = 1 << 26, 2
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -98,6 +101,25 @@ def similar_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return out
 
 
+def only_candidates(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` is in ``nodes``, and few others.
+
+    What goes here need not be shuffled for the join that decides.
+    """
+    def place_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"position": bit_positions(batch["key"].to_numpy().view(np.uint64), PROBES, FILTER_BITS)
+                                   .ravel().astype(np.int64)})
+
+    held = collect_filter(nodes.select(F.xxhash64("node").alias("key")).mapInArrow(place_bits, "position long"), FILTER_BITS)
+
+    @F.pandas_udf("boolean")
+    def may_be_in(keys: pd.Series) -> pd.Series:
+        return pd.Series(has_bits(held, keys.to_numpy().view(np.uint64), PROBES))
+
+    return texts.where(may_be_in(F.xxhash64("node")))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: int = 12, rows: int = 3) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more, directly or through others.
 
@@ -110,6 +132,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: i
     each. Classes that meet in tables led by one document, the one with the smallest id, form a
     comparison group. Groups above ``BLOCK_SHINGLES`` are dealt out in blocks, each with the leader,
     so near copies of the leader cost one comparison each; only the others are then held against all blocks.
+    Only the texts of documents that met another are sent to a comparison.
 
     Null or empty texts have no shingles and link with nothing. Rows that repeat an id
     each get a row in the result; they share the group. A null id gets a null
@@ -145,7 +168,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, tables: i
         return pa.table({"leader": table["leader"][:len(found)], "a": pa.array([x for x, _ in found], pa.int64()),
                          "b": pa.array([x for _, x in found], pa.int64())})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
+    texts = only_candidates(docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text")),
+                            met.select(F.explode(F.array("leader", "node")).alias("node")))
 
     def compared(tasks: DataFrame) -> DataFrame:
         return tasks.join(texts, "node").groupBy("leader", "low", "high").applyInArrow(confirm, "leader long, a long, b long")

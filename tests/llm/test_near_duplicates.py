@@ -56,6 +56,15 @@ def test_one_of_each_group_stays_and_repeated_rows_go(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4]
 
 
+def test_only_texts_of_candidates_are_sent_to_comparisons(spark):
+    texts = spark.range(-5_000, 15_000).selectExpr("nullif(id, 7) AS node", "'text' AS text")
+    nodes = spark.range(-5_000, 15_000, 10).selectExpr("id AS node")
+    wanted = {r.node for r in nodes.collect()}
+    sent = {r.node for r in nd.only_candidates(texts, nodes).collect()}
+    assert wanted <= sent and len(sent) < 1.01 * len(wanted)
+    assert nd.only_candidates(texts, nodes.limit(0)).count() == 0
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
